@@ -1,6 +1,7 @@
 """The source tables of one run."""
 
 from collections.abc import Mapping
+from contextvars import Context
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,10 +28,15 @@ class Catalog:
         """Whether the table is known to fit a broadcast. A table of unknown size is not."""
         return False
 
+    def verify(self, name: str) -> None:
+        """Refuse the table if a column is missing or has the wrong type."""
+        check_schema(name, self[name].schema)
+
     @cached_property
     def tree(self) -> OrgTree:
         """The organisation tree, expanded on first use."""
-        return OrgTree.expand(self["org_unit"])
+        # An empty context keeps the tree out of any scratch scope, which it must outlive.
+        return Context().run(OrgTree.expand, self["org_unit"])
 
 
 class ParquetCatalog(Catalog):

@@ -6,13 +6,18 @@ executors that made it, and Spark plans the next steps with its true size.
 
 import tempfile
 import uuid
-from functools import cache
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shelflists.sources import files
+from shelflists.sources.files import TemporaryFolder
+
+_application_folders: dict[str, TemporaryFolder] = {}
+_scope_folder: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,14 +32,29 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-@cache
-def _scratch_folder(spark: SparkSession, parent: str) -> str:
-    return files.make_temporary_folder(spark, parent, "shelflists-scratch")
+def _application_folder(spark: SparkSession) -> TemporaryFolder:
+    parent = shared_folder(spark)
+    if parent not in _application_folders:
+        _application_folders[parent] = TemporaryFolder(spark, parent)
+    return _application_folders[parent]
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path for data that is needed only until the application exits."""
-    return f"{_scratch_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+    """An unused path for data that lasts until its scratch scope or the application ends."""
+    folder = _scope_folder.get() or _application_folder(spark)
+    return f"{folder.path}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables of a block when it ends, as a long-running job must."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    outer = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        folder.remove()
 
 
 def output_path(spark: SparkSession, label: str) -> str:

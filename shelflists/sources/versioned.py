@@ -109,7 +109,8 @@ class VersionedTable:
         if self._part is not None:
             changes, seen = materialize_measured(changes, "batch", parts=F.collect_set(self._part))
             touched = list(seen["parts"])
-        self.replace(combine(self.read(touched).unionByName(changes)), touched, batch)
+        together = self.read(touched).unionByName(changes, allowMissingColumns=True)
+        self.replace(combine(together), touched, batch)
 
     def unused_folders(self) -> list[str]:
         """Data folders that the current version doesn't need, for a retention job to expire."""
