@@ -1,11 +1,13 @@
 """The first k rows of every group."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelflists.operators.joins import SALT, salt
+from shelflists.sources.scratch import materialize
 
 
 def highest_first(measure: str) -> list[Column]:
@@ -29,3 +31,17 @@ def top_k(rows: DataFrame, groups: Sequence[str], order: Sequence[Column], k: in
     pieces = rows.withColumn(SALT, salt(rows.sparkSession))
     finalists = first_k(pieces, [*groups, SALT], order, k).drop(SALT, "rank")
     return first_k(finalists, groups, order, k)
+
+
+def numbered(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Add each row's ``position`` from 1 in a total order, without a single-task sort.
+
+    The rows are cut into ranges; a position is the rank within a range plus the rows before it.
+    """
+    ranges = rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id())
+    ranges = materialize(ranges, "ranges")
+    sizes = dict(ranges.groupBy("range").count().collect())
+    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
+    before = F.lit(list(starts)).cast("array<long>")[F.col("range")]
+    within = F.row_number().over(Window.partitionBy("range").orderBy(*order))
+    return ranges.withColumn("position", before + within).drop("range")
