@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 from contextvars import Context
-from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +20,8 @@ class Catalog:
             check_schema(name, table.schema)
         self.spark = spark
         self._tables = {name: table.select(*SCHEMAS[name].names) for name, table in tables.items()}
+        self._tree: OrgTree | None = None
+        self._tree_lock = Lock()
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._tables[name]
@@ -32,11 +34,14 @@ class Catalog:
         """Refuse the table if a column is missing or has the wrong type."""
         check_schema(name, self[name].schema)
 
-    @cached_property
+    @property
     def tree(self) -> OrgTree:
         """The organisation tree, expanded on first use."""
-        # An empty context keeps the tree out of any scratch scope, which it must outlive.
-        return Context().run(OrgTree.expand, self["org_unit"])
+        with self._tree_lock:
+            if self._tree is None:
+                # An empty context keeps the tree out of any scratch scope, which it must outlive.
+                self._tree = Context().run(OrgTree.expand, self["org_unit"])
+            return self._tree
 
 
 class ParquetCatalog(Catalog):

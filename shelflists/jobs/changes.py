@@ -11,14 +11,15 @@ from shelflists.plans.lists import ListContents
 def audit(contents: ListContents, stored: DataFrame) -> DataFrame:
     """Every managed list's ``status``, its new titles (``n_items``) and its ``old_rows``."""
     old = stored.groupBy("bucket").agg(F.count("*").alias("old_rows"))
-    return contents.outcomes().join(old, "bucket", "left").fillna(0, ["old_rows"])
+    outcomes = contents.outcomes().select("bucket", "list_type", "status", "n_items")
+    return outcomes.join(old, "bucket", "left").fillna(0, ["old_rows"])
 
 
 def title_changes(contents: ListContents, stored: DataFrame) -> DataFrame:
     """For each refreshed list, the titles ``added``, ``removed`` or ``kept``, with ``old_rows``."""
     old = lookup(
         stored_titles(stored).where(F.col("record").isNotNull()),
-        contents.refreshed().select("bucket"),
+        contents.refreshed.select("bucket"),
         "bucket",
         "left_semi",
         small=contents.catalog.is_small("record_bucket"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflists.operators.joins import fits_broadcast, lookup, salt_count
-from shelflists.operators.ranking import first_k, top_k
+from shelflists.operators.ranking import first_k, salted_top_k, top_k
 from shelflists.sources.scratch import materialize, materialize_counted
 
 # Borrowers with more distinct titles than this never have their titles paired directly.
@@ -122,7 +122,7 @@ class _HeavyBorrowers:
         # Ties go to the higher title, so only a kind's highest titles can ever be listed. One
         # more than k is kept because a title is not its own partner.
         related = top_k(related, ["kind"], [F.desc("borrowers"), F.desc("other_kind")], k + 1)
-        leaders = top_k(self._kinds, ["kind"], [F.desc("record")], k + 1)
+        leaders = salted_top_k(self._kinds, ["kind"], [F.desc("record")], k + 1)
         leaders = leaders.select("kind", "record").toDF("other_kind", "other_record")
         offers = lookup(related.drop("rank"), leaders, "other_kind", small=self._small)
         offers = first_k(offers, ["kind"], [F.desc("borrowers"), F.desc("other_record")], k + 1)

@@ -22,17 +22,28 @@ def first_k(rows: DataFrame, groups: Sequence[str], order: Sequence[Column], k:
     return ranked.withColumn("rank", F.col("rank").cast("long"))
 
 
-def top_k(rows: DataFrame, groups: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:
-    """The first ``k`` rows of each group with their ``rank``, for groups of any size.
+def salted_top_k(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[Column], k: int
+) -> DataFrame:
+    """The first ``k`` rows of each group of a raw table, however large the table and the group.
 
-    Each group is ranked in pieces first, so its final task sees only ``k`` rows per piece. For
-    ``k`` up to 1000, Spark also trims every partition before the first shuffle.
+    Each group is ranked in pieces first, so its final task sees only ``k`` rows per piece.
     """
     pieces = rows.withColumn(SALT, salt(rows.sparkSession))
     finalists = first_k(pieces, [*groups, SALT], order, k).drop(SALT, "rank")
     return first_k(finalists, groups, order, k)
 
 
+def top_k(rows: DataFrame, groups: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:
+    """The first ``k`` rows of each group of a shuffle's output, however large the group.
+
+    The shuffle has already cut every group into pieces, and Spark trims each piece to ``k`` rows
+    where it lies. It does so only up to a limit on ``k``; beyond that the groups are salted.
+    """
+    limit = rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")
+    return (first_k if k <= int(limit) else salted_top_k)(rows, groups, order, k)
+
+
 def numbered(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     """Add each row's ``position`` from 1 in a total order, without a single-task sort.
 

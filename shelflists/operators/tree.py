@@ -6,10 +6,12 @@ A *system* is a unit that has children.
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelflists.functions.availability import or_false
 from shelflists.operators.joins import broadcast_if, fits_broadcast
 from shelflists.sources.scratch import materialize_measured
 
@@ -22,26 +24,27 @@ def _lengthen(paths: DataFrame) -> DataFrame:
 
     ``beyond`` is the next unit upward. It becomes null once the walk ends or meets itself.
     """
-    legs = paths.select("org_id", "scopes", "beyond")
-    walk = paths.withColumnsRenamed({"scopes": "scopes_0", "beyond": "beyond_0"})
-    for leg in range(1, _PATHS_PER_PASS):
-        start = f"beyond_{leg - 1}"
-        walk = walk.join(legs.toDF(start, f"scopes_{leg}", f"beyond_{leg}"), start, "left")
-    pieces = F.array(*(f"scopes_{leg}" for leg in range(_PATHS_PER_PASS)))
-    beyond = F.col(f"beyond_{_PATHS_PER_PASS - 1}")
-    return (
-        walk.withColumn("scopes", F.array_distinct(F.flatten(F.array_compact(pieces))))
-        .withColumn("beyond", F.when(~F.array_contains("scopes", beyond), beyond))
-        .select(*paths.columns)
+    legs = [f"leg_{number}" for number in range(_PATHS_PER_PASS)]
+    joins = (f"LEFT JOIN {{paths}} {b} ON {b}.org_id = {a}.beyond" for a, b in pairwise(legs))
+    pieces = (f"coalesce({leg}.scopes, array())" for leg in legs)
+    walk = paths.sparkSession.sql(
+        f"""
+        SELECT leg_0.org_id, leg_0.parent_ou, leg_0.is_system, {legs[-1]}.beyond,
+               array_distinct(concat({", ".join(pieces)})) AS scopes
+        FROM {{paths}} leg_0 {" ".join(joins)}
+        """,
+        paths=paths,
     )
+    beyond = F.col("beyond")
+    return walk.withColumn("beyond", F.when(~F.array_contains("scopes", beyond), beyond))
 
 
 @dataclass(frozen=True)
 class OrgTree:
     """Every unit's line of ancestors. Cycles, missing parents and several roots are allowed.
 
-    ``lineage`` has ``org_id``, ``is_system`` and ``scopes``: the unit itself and then its
-    ancestors, nearest first. ``small`` tells whether it was measured to fit a broadcast.
+    ``lineage`` has ``org_id``, ``parent_ou``, ``is_system`` and ``scopes``: the unit itself and
+    then its ancestors, nearest first. ``small`` tells whether it was measured to fit a broadcast.
     """
 
     lineage: DataFrame
@@ -51,10 +54,11 @@ class OrgTree:
     @classmethod
     def expand(cls, org_unit: DataFrame) -> "OrgTree":
         """Follow all parent links at once, however long the chains are."""
-        parents = org_unit.select(F.col("parent_ou").alias("id"), F.lit(True).alias("is_parent"))
-        paths = org_unit.join(parents.distinct(), "id", "left").select(
+        has_children = F.col("id").isin(org_unit.select("parent_ou"))
+        paths = org_unit.select(
             F.col("id").alias("org_id"),
-            F.col("is_parent").isNotNull().alias("is_system"),
+            "parent_ou",
+            or_false(has_children).alias("is_system"),
             F.array("id").alias("scopes"),
             F.col("parent_ou").alias("beyond"),
         )
@@ -83,6 +87,11 @@ class OrgTree:
         wanted = self.lineage.select("org_id", *columns.values()).toDF(library, *columns)
         return rows.join(broadcast_if(self.small, wanted), library, "left")
 
+    def flag_in_scope(self, rows: DataFrame, library: str, flag: str) -> DataFrame:
+        """Add a flag that tells whether the row's library is in the row's ``scope_id``."""
+        inside = or_false(F.array_contains(flag, F.col("scope_id")))
+        return self.attach(rows, library, **{flag: "scopes"}).withColumn(flag, inside)
+
     def in_scopes(self, rows: DataFrame, library: str) -> DataFrame:
         """Repeat each row for every ``scope_id`` that its library is in."""
         return self._spread(rows, library, self.lineage)

@@ -1,15 +1,15 @@
 """From list types to the new contents of every list."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property, partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflists.catalog import Catalog
-from shelflists.operators.joins import fits_broadcast, lookup
+from shelflists.operators.joins import fits_broadcast, lookup, salt_count
 from shelflists.operators.replacing import append_items, clear_lists
 from shelflists.plans.list_types import ListType, NewTitles, RecentReturns, TopLoans, of_family
 from shelflists.plans.new_titles import rank_new_titles
@@ -17,6 +17,7 @@ from shelflists.plans.recent_returns import rank_recent_returns
 from shelflists.plans.routing import route
 from shelflists.plans.scoping import RANKING, max_rankings
 from shelflists.plans.top_loans import rank_top_loans
+from shelflists.session import in_parallel
 from shelflists.sources.scratch import materialize
 
 
@@ -33,9 +34,19 @@ def rank_titles(catalog: Catalog, types: Sequence[ListType], as_of: datetime | N
         RecentReturns: rank_recent_returns,
         TopLoans: partial(rank_top_loans, as_of=as_of),
     }
-    rankings = [
-        plan(catalog, members) for kind, plan in plans.items() if (members := of_family(types, kind))
+    families = [
+        partial(plan, catalog, members)
+        for kind, plan in plans.items()
+        if (members := of_family(types, kind))
     ]
+    return side_by_side(catalog.spark, families)
+
+
+def side_by_side(spark: SparkSession, families: Sequence[Callable[[], DataFrame]]) -> DataFrame:
+    """The rankings of several families together. Each takes many steps, so they run at once."""
+    if len(families) == 1:
+        return families[0]()
+    rankings = in_parallel(spark, lambda family: materialize(family(), "titles"), families)
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rankings)
 
 
@@ -63,12 +74,17 @@ class ListContents:
         most_titles = sum(max_rankings(self.catalog, each) * each.places for each in self.types)
         return fits_broadcast(self.titles, most_titles)
 
+    def _hand_out(self, lists: DataFrame) -> DataFrame:
+        # Every list turns into many rows, so even a small table of lists needs all tasks.
+        spread = lists.repartition(salt_count(self.catalog.spark), "bucket")
+        return lookup(spread, self.titles, RANKING, small=self._small)
+
     def items(self) -> DataFrame:
         """The ranked titles once for every ``bucket`` that shows them."""
-        return lookup(self._routes, self.titles, RANKING, small=self._small)
+        return self._hand_out(self._routes)
 
     def outcomes(self) -> DataFrame:
-        """``bucket``, ``list_type``, ``status`` and ``n_items`` of every managed list."""
+        """Every managed ``bucket`` with its ranking, its ``status`` and its ``n_items``."""
         sizes = self.titles.groupBy(*RANKING).agg(F.count("*").alias("n_items"))
         status = (
             F.when(F.col("scope_id").isNull(), "no_scope")
@@ -76,14 +92,14 @@ class ListContents:
             .otherwise("refreshed")
         )
         lists = lookup(self._routes, sizes, RANKING, "left", small=self._small)
-        lists = lists.select("bucket", "list_type", status.alias("status"), "n_items")
-        return lists.fillna(0, ["n_items"])
+        return lists.withColumn("status", status).fillna(0, ["n_items"])
 
+    @cached_property
     def refreshed(self) -> DataFrame:
         """The outcomes of the lists that got at least one title."""
-        return self.outcomes().where(F.col("n_items") > 0)
+        return materialize(self.outcomes().where(F.col("n_items") > 0), "refreshed")
 
     def applied_to(self, stored: DataFrame) -> DataFrame:
         """The next state of ``bucket_item``. A list without new titles keeps what it has."""
-        kept = clear_lists(stored, self.refreshed(), small=self.catalog.is_small("record_bucket"))
-        return append_items(kept, self.items())
+        kept = clear_lists(stored, self.refreshed, small=self.catalog.is_small("record_bucket"))
+        return append_items(kept, self._hand_out(self.refreshed))

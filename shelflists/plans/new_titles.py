@@ -21,15 +21,17 @@ from shelflists.operators.holdings import (
     top_call_numbers,
 )
 from shelflists.operators.joins import bounded, restrict
-from shelflists.operators.ranking import first_k, highest_first, top_k
+from shelflists.operators.ranking import first_k, highest_first, salted_top_k
 from shelflists.plans.list_types import NewTitles
 from shelflists.plans.scoping import (
     RANKING,
+    check_shelf_owner,
     fill_places,
     for_each_scope,
     for_each_type,
     most_places,
     per_type,
+    type_names,
     with_acceptance,
 )
 from shelflists.sources.scratch import materialize, materialize_counted
@@ -43,14 +45,14 @@ def pool_candidates(catalog: Catalog, types: Sequence[NewTitles], copies: DataFr
     """Each copy once for every ranking whose pool it may enter."""
     tested = with_acceptance(catalog, copies.where(is_eligible_copy()), types)
     typed = for_each_type(tested, types).where("accepted")
-    scoped = for_each_scope(catalog, typed, types).where("accepted")
-    return scoped.select(*RANKING, "id", "call_number", "create_date")
+    scoped = check_shelf_owner(catalog, for_each_scope(catalog, typed, types), types)
+    return scoped.where("accepted").select(*RANKING, "id", "call_number", "create_date")
 
 
 def newest_copies(candidates: DataFrame, types: Sequence[NewTitles]) -> DataFrame:
     """The pool of each ranking. A copy without a date counts as the newest."""
     order = [F.desc_nulls_first("create_date"), F.desc("id")]
-    ranked = top_k(candidates, RANKING, order, max(list_type.pool for list_type in types))
+    ranked = salted_top_k(candidates, RANKING, order, max(list_type.pool for list_type in types))
     return ranked.where(F.col("rank") <= per_type(types, lambda list_type: list_type.pool))
 
 
@@ -75,17 +77,8 @@ class PooledTitles:
 
     @cached_property
     def _holdings(self) -> DataFrame:
-        """The highest call number of each pooled title at each library that owns one."""
-        call_numbers = catalogued_call_numbers(self.catalog)
-        pooled = restrict(call_numbers, self.copies, "record", self.size)
-        return pooled.groupBy("record", "owning_lib").agg(F.max("call_number").alias("call_number"))
-
-    @cached_property
-    def _holding_days(self) -> DataFrame:
-        """The day of each library's newest copy on a pooled title's highest call number."""
-        latest = bounded(top_call_numbers(self._holdings), self.size)
-        copies = self.catalog["item_copy"].join(latest, "call_number")
-        return latest_copy_days(copies, "record", "circ_lib")
+        """All call numbers of the pooled titles."""
+        return restrict(catalogued_call_numbers(self.catalog), self.copies, "record", self.size)
 
     def with_record_facts(self, rows: DataFrame, **facts: Column) -> DataFrame:
         """Add facts about each title's ``record_entry``; they are null if it has none."""
@@ -100,16 +93,16 @@ class PooledTitles:
         held = owners.select("scope_id", "record", F.lit(True).alias("held")).distinct()
         return rows.join(held, ["scope_id", "record"], "left").withColumn("held", or_false("held"))
 
-    def with_day_anywhere(self, rows: DataFrame) -> DataFrame:
-        """Add ``day_anywhere``: the day of the newest copy on the title's highest call number."""
-        days = self._holding_days.groupBy("record").agg(F.max("day").alias("day_anywhere"))
-        return rows.join(bounded(days, self.size), "record", "left")
+    def with_holding_day(self, rows: DataFrame, types: Sequence[NewTitles]) -> DataFrame:
+        """Add ``holding_day``: the day of the newest copy on the title's highest call number.
 
-    def with_day_in_scope(self, rows: DataFrame) -> DataFrame:
-        """Add ``day_in_scope``: the same among the copies that are kept in the row's scope."""
-        kept = self.catalog.tree.in_scopes(self._holding_days, "circ_lib")
-        days = kept.groupBy("scope_id", "record").agg(F.max("day").alias("day_in_scope"))
-        return rows.join(days, ["scope_id", "record"], "left")
+        That call number may belong to any library, but only copies in the row's scope count.
+        """
+        latest = bounded(top_call_numbers(self._holdings), self.size)
+        copies = self.catalog["item_copy"].join(latest, "call_number")
+        typed = copies.withColumn("list_type", F.explode(type_names(types)))
+        days = latest_copy_days(for_each_scope(self.catalog, typed, types), *RANKING, "record")
+        return rows.join(days.withColumnRenamed("day", "holding_day"), [*RANKING, "record"], "left")
 
 
 def record_test(list_type: NewTitles) -> Column:
@@ -118,7 +111,7 @@ def record_test(list_type: NewTitles) -> Column:
     return right_year if list_type.serials else right_year & ~marc.is_serial()
 
 
-def _qualifying_titles(pooled: PooledTitles, types: Sequence[NewTitles]) -> DataFrame:
+def qualifying_titles(pooled: PooledTitles, types: Sequence[NewTitles]) -> DataFrame:
     """The pooled copies, with ``record`` set to null where the title fails its type's tests."""
     rows = pooled.copies
     tested = {
@@ -139,21 +132,12 @@ def _qualifying_titles(pooled: PooledTitles, types: Sequence[NewTitles]) -> Data
     return rows.withColumn("record", F.when(per_type(types, qualifies), F.col("record")))
 
 
-def _date_column(list_type: NewTitles) -> str:
-    if list_type.dated_by_pool:
-        return "day"
-    return "day_in_scope" if list_type.scoped else "day_anywhere"
-
-
 def dated_titles(pooled: PooledTitles, types: Sequence[NewTitles]) -> DataFrame:
     """The distinct titles of each pool that have a ``list_date``."""
-    titles = latest_copy_days(_qualifying_titles(pooled, types), *RANKING, "record")
-    needed = set(map(_date_column, types))
-    if "day_anywhere" in needed:
-        titles = pooled.with_day_anywhere(titles)
-    if "day_in_scope" in needed:
-        titles = pooled.with_day_in_scope(titles)
-    list_date = per_type(types, lambda list_type: F.col(_date_column(list_type)))
+    titles = latest_copy_days(qualifying_titles(pooled, types), *RANKING, "record")
+    if by_holding := [list_type for list_type in types if not list_type.dated_by_pool]:
+        titles = pooled.with_holding_day(titles, by_holding)
+    list_date = per_type(types, lambda each: F.col("day" if each.dated_by_pool else "holding_day"))
     dated = titles.select(*RANKING, "record", list_date.alias("list_date"))
     return dated.where(F.col("list_date").isNotNull())
 

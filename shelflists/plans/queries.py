@@ -36,7 +36,7 @@ EXAMPLE_SETTINGS = (
 )
 
 
-def lists_of_type(
+def _lists_of_type(
     spark: SparkSession, data_dir: str, list_type: ListType, as_of: datetime = AS_OF
 ) -> DataFrame:
     """``bucket``, ``rank``, ``record`` and the ranking measure, for all lists of one type."""
@@ -48,87 +48,93 @@ def lists_of_type(
 
 def new_titles_consortium(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest recently published, non-serial titles anywhere."""
-    return lists_of_type(spark, data_dir, builtin.NEW_IN_CONSORTIUM)
+    return _lists_of_type(spark, data_dir, builtin.NEW_IN_CONSORTIUM)
 
 
 def new_titles_system(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest recently published, non-serial titles in the owner's system."""
-    return lists_of_type(spark, data_dir, builtin.NEW_IN_SYSTEM)
+    return _lists_of_type(spark, data_dir, builtin.NEW_IN_SYSTEM)
 
 
 def new_titles_branch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest recently published, non-serial titles at the owner's branch."""
-    return lists_of_type(spark, data_dir, builtin.NEW_AT_BRANCH)
+    return _lists_of_type(spark, data_dir, builtin.NEW_AT_BRANCH)
 
 
 def new_young_adult_consortium(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest recently published titles on young-adult shelves anywhere."""
-    return lists_of_type(spark, data_dir, builtin.NEW_YOUNG_ADULT_IN_CONSORTIUM)
+    return _lists_of_type(spark, data_dir, builtin.NEW_YOUNG_ADULT_IN_CONSORTIUM)
 
 
 def new_young_adult_system(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest recently published titles on young-adult shelves in the owner's system."""
-    return lists_of_type(spark, data_dir, builtin.NEW_YOUNG_ADULT_IN_SYSTEM)
+    return _lists_of_type(spark, data_dir, builtin.NEW_YOUNG_ADULT_IN_SYSTEM)
 
 
 def new_kids_consortium(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest titles on children's shelves anywhere, whatever their publication year."""
-    return lists_of_type(spark, data_dir, builtin.NEW_KIDS_IN_CONSORTIUM)
+    return _lists_of_type(spark, data_dir, builtin.NEW_KIDS_IN_CONSORTIUM)
 
 
 def new_kids_system(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest recently published titles on children's shelves in the owner's system."""
-    return lists_of_type(spark, data_dir, builtin.NEW_KIDS_IN_SYSTEM)
+    return _lists_of_type(spark, data_dir, builtin.NEW_KIDS_IN_SYSTEM)
 
 
 def new_large_print_consortium(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest recently published titles on large-print shelves anywhere."""
-    return lists_of_type(spark, data_dir, builtin.NEW_LARGE_PRINT)
+    return _lists_of_type(spark, data_dir, builtin.NEW_LARGE_PRINT)
 
 
 def new_video_consortium(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest recently published video discs anywhere."""
-    return lists_of_type(spark, data_dir, builtin.NEW_VIDEO)
+    return _lists_of_type(spark, data_dir, builtin.NEW_VIDEO)
 
 
 def new_audiobooks_consortium(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest recently published audiobooks on CD anywhere."""
-    return lists_of_type(spark, data_dir, builtin.NEW_AUDIOBOOKS)
+    return _lists_of_type(spark, data_dir, builtin.NEW_AUDIOBOOKS)
 
 
 def recent_returns_consortium(spark: SparkSession, data_dir: str) -> DataFrame:
     """The titles among the latest returns anywhere."""
-    return lists_of_type(spark, data_dir, builtin.RETURNS_IN_CONSORTIUM)
+    return _lists_of_type(spark, data_dir, builtin.RETURNS_IN_CONSORTIUM)
 
 
 def recent_returns_system(spark: SparkSession, data_dir: str) -> DataFrame:
     """The titles among the latest returns of loans made in the owner's system."""
-    return lists_of_type(spark, data_dir, builtin.RETURNS_IN_SYSTEM)
+    return _lists_of_type(spark, data_dir, builtin.RETURNS_IN_SYSTEM)
 
 
-def top_loans_14d_consortium(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_loans_14d_consortium(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """The most borrowed titles of 14 days anywhere, without magazines."""
-    return lists_of_type(spark, data_dir, builtin.TOP_14_DAYS_IN_CONSORTIUM)
+    return _lists_of_type(spark, data_dir, builtin.TOP_14_DAYS_IN_CONSORTIUM, as_of)
 
 
-def top_loans_14d_system(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_loans_14d_system(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The most borrowed titles of 14 days in the owner's system, without magazines."""
-    return lists_of_type(spark, data_dir, builtin.TOP_14_DAYS_IN_SYSTEM)
+    return _lists_of_type(spark, data_dir, builtin.TOP_14_DAYS_IN_SYSTEM, as_of)
 
 
-def top_loans_90d_system(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_loans_90d_system(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The most borrowed titles of 90 days in the owner's system, without magazines."""
-    return lists_of_type(spark, data_dir, builtin.TOP_90_DAYS)
+    return _lists_of_type(spark, data_dir, builtin.TOP_90_DAYS, as_of)
 
 
-def top_loans_90d_video_system(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_loans_90d_video_system(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """The titles most borrowed from video shelves in 90 days in the owner's system."""
-    return lists_of_type(spark, data_dir, builtin.TOP_90_DAYS_VIDEO)
+    return _lists_of_type(spark, data_dir, builtin.TOP_90_DAYS_VIDEO, as_of)
 
 
-def top_loans_90d_nonvideo_system(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_loans_90d_nonvideo_system(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """The most borrowed titles of 90 days in the owner's system, without DVDs and magazines."""
-    return lists_of_type(spark, data_dir, builtin.TOP_90_DAYS_NO_VIDEO)
+    return _lists_of_type(spark, data_dir, builtin.TOP_90_DAYS_NO_VIDEO, as_of)
 
 
 def custom_list_types(

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from shelflists.catalog import Catalog
 from shelflists.operators.holdings import catalogued_call_numbers, with_record
 from shelflists.operators.joins import bounded, lookup, restrict
-from shelflists.operators.ranking import first_k, top_k
+from shelflists.operators.ranking import first_k, salted_top_k, top_k
 from shelflists.plans.list_types import RecentReturns
 from shelflists.plans.scoping import (
     RANKING,
+    check_shelf_owner,
     fill_places,
     for_each_scope,
     for_each_type,
@@ -55,6 +56,10 @@ def catalogued_returns(catalog: Catalog, returns: DataFrame) -> DataFrame:
     return lookup(returns, copies, "target_copy", small=catalog.is_small("item_copy"))
 
 
+def _latest_of_each_library(returns: DataFrame, count: int) -> DataFrame:
+    return salted_top_k(returns, ["circ_lib"], latest_first(), count).drop("rank")
+
+
 def latest_by_library(catalog: Catalog, loans: DataFrame, wanted: int) -> DataFrame:
     """Catalogued returns that include each library's ``wanted`` latest, and at most twice that.
 
@@ -63,12 +68,10 @@ def latest_by_library(catalog: Catalog, loans: DataFrame, wanted: int) -> DataFr
     """
     returns = returns_among(loans)
     if catalog.is_small("item_copy"):
-        catalogued = catalogued_returns(catalog, returns)
-        return top_k(catalogued, ["circ_lib"], latest_first(), wanted).drop("rank")
+        return _latest_of_each_library(catalogued_returns(catalog, returns), wanted)
 
     tried = _HEADROOM * wanted
-    latest = top_k(returns, ["circ_lib"], latest_first(), tried).drop("rank")
-    latest, size = materialize_counted(latest, "returns")
+    latest, size = materialize_counted(_latest_of_each_library(returns, tried), "returns")
     copies = restrict(_copy_details(catalog["item_copy"]), latest, "target_copy", size)
     copies = materialize(copies, "returned-copies")
     records = restrict(catalogued_call_numbers(catalog), copies, "call_number", size)
@@ -85,8 +88,8 @@ def latest_by_library(catalog: Catalog, loans: DataFrame, wanted: int) -> DataFr
         return found
     same_library = F.col("circ_lib").eqNullSafe(F.col("short_lib"))
     history = returns.join(bounded(short, size), same_library, "left_semi")
-    searched = top_k(catalogued_returns(catalog, history), ["circ_lib"], latest_first(), wanted)
-    return found.join(short, same_library, "left_anti").unionByName(searched.drop("rank"))
+    searched = _latest_of_each_library(catalogued_returns(catalog, history), wanted)
+    return found.join(short, same_library, "left_anti").unionByName(searched)
 
 
 def pool_candidates(
@@ -96,6 +99,7 @@ def pool_candidates(
     latest = latest_by_library(catalog, loans, max(list_type.pool for list_type in types))
     tested = with_acceptance(catalog, latest.withColumn("id", F.col("target_copy")), types)
     scoped = for_each_scope(catalog, for_each_type(tested, types), types)
+    scoped = check_shelf_owner(catalog, scoped, types)
     record = F.when(F.col("accepted"), F.col("record")).alias("record")
     return scoped.select(*RANKING, "target_copy", "checkin_scan_time", record)
 

@@ -35,10 +35,10 @@ def with_owner_units(catalog: Catalog, lists: DataFrame) -> DataFrame:
     """Add the owner's home unit as ``branch`` and its parent as ``system``, null if unknown."""
     homes = catalog["usr"].withColumnRenamed("id", "owner")
     housed = lookup(lists, homes, "owner", "left", small=catalog.is_small("usr"))
-    parents = catalog["org_unit"].select(F.col("id").alias("system"))
-    units = catalog["org_unit"].join(parents, F.col("parent_ou") == F.col("system"), "left")
-    units = units.select(F.col("id").alias("home_ou"), F.col("id").alias("branch"), "system")
-    return lookup(housed, units, "home_ou", "left", small=catalog.is_small("org_unit"))
+    placed = catalog.tree.attach(housed, "home_ou", scopes="scopes", parent="parent_ou")
+    known_parent = F.when(F.array_contains("scopes", F.col("parent")), F.col("parent"))
+    units = [F.get("scopes", 0).alias("branch"), known_parent.alias("system")]
+    return placed.select(*lists.columns, *units)
 
 
 def route(catalog: Catalog, types: Sequence[ListType]) -> DataFrame:

@@ -66,40 +66,44 @@ def with_acceptance(catalog: Catalog, copies: DataFrame, types: Sequence[ListTyp
     return shelved.withColumn("accepted", accepted).drop("shelf_fits")
 
 
+def type_names(types: Sequence[ListType]) -> Column:
+    """The names of the types, as an array."""
+    return F.lit([list_type.name for list_type in types])
+
+
 def for_each_type(rows: DataFrame, types: Sequence[ListType]) -> DataFrame:
     """Repeat each row per ``list_type``, reducing ``accepted`` to that type's outcome."""
     others = [column for column in rows.columns if column != "accepted"]
-    names = F.lit([list_type.name for list_type in types])
-    spread = rows.select(*others, F.posexplode("accepted").alias("position", "accepted"))
-    return spread.select(*others, "accepted", names[F.col("position")].alias("list_type"))
+    spread = rows.select(*others, F.posexplode("accepted").alias("list_type", "accepted"))
+    return spread.withColumn("list_type", type_names(types)[F.col("list_type")])
 
 
 def for_each_scope(catalog: Catalog, rows: DataFrame, types: Sequence[ListType]) -> DataFrame:
-    """Repeat each typed row per ``scope_id`` of its type's level that its ``circ_lib`` is in.
-
-    ``accepted`` turns false where the type wants a shelf owned in scope and ``shelf_lib`` is
-    outside it.
-    """
+    """Repeat each typed row per ``scope_id`` of its type's level that its ``circ_lib`` is in."""
     everywhere = F.lit(EVERYWHERE).cast("long")
     if not any(list_type.scoped for list_type in types):
         return rows.withColumn("scope_id", everywhere)
-
-    level = per_type(types, lambda list_type: list_type.level.value)
-    own_shelves = per_type(types, lambda list_type: list_type.scoped and list_type.own_shelves)
-    scopes = F.when(level == Level.CONSORTIUM.value, F.array(everywhere)).otherwise(F.col("scopes"))
-    is_system = F.col("is_system") | (F.col("scope_id") != F.col("circ_lib"))
-    shelf_in_scope = or_false(F.array_contains("shelf_scopes", F.col("scope_id")))
-
-    rows = catalog.tree.attach(rows, "circ_lib", scopes="scopes", is_system="is_system")
+    scoped = per_type(types, lambda list_type: list_type.scoped)
+    scopes = F.when(scoped, F.col("scopes")).otherwise(F.array(everywhere))
+    any_unit = per_type(types, lambda list_type: list_type.level != Level.SYSTEM)
     return (
-        catalog.tree.attach(rows, "shelf_lib", shelf_scopes="scopes")
+        catalog.tree.attach(rows, "circ_lib", scopes="scopes", is_system="is_system")
         .withColumn("scope_id", F.explode(scopes))
-        .where((level != Level.SYSTEM.value) | is_system)
-        .withColumn("accepted", F.col("accepted") & (~own_shelves | shelf_in_scope))
-        .drop("scopes", "is_system", "shelf_scopes")
+        .where((F.col("scope_id") != F.col("circ_lib")) | F.col("is_system") | any_unit)
+        .drop("scopes", "is_system")
     )
 
 
+def check_shelf_owner(catalog: Catalog, rows: DataFrame, types: Sequence[ListType]) -> DataFrame:
+    """Turn ``accepted`` false where the type wants its own shelves and ``shelf_lib`` is outside."""
+    if not any(list_type.scoped and list_type.own_shelves for list_type in types):
+        return rows
+    own_shelves = per_type(types, lambda list_type: list_type.scoped and list_type.own_shelves)
+    owned = catalog.tree.flag_in_scope(rows, "shelf_lib", "owned")
+    accepted = F.col("accepted") & (F.col("owned") | ~own_shelves)
+    return owned.withColumn("accepted", accepted).drop("owned")
+
+
 def fill_places(ranked: DataFrame, types: Sequence[ListType]) -> DataFrame:
     """Cut each ranking to its type's places, drop the null title, and close the gap in ``rank``.
 

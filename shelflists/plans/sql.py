@@ -99,17 +99,20 @@ def _top(scopes: str | None, after: str, copy_test: str, places: int = 100) -> s
     return _places(loan_counts(scopes, after, copy_test), "loans DESC, record", places)
 
 
+GENERAL_SHELF = f"shelf_name NOT IN ({_EXCLUDED_NAMES}, 'Periodicals')"
+
+
+def new_in_system(places: int) -> str:
+    """Each system's general ranking of new titles."""
+    shelf = f"shelf_name NOT IN ({_EXCLUDED_NAMES}, 'Adult Magazines', 'Young Adult Magazines')"
+    copy_test = f"shelf_open AND {_OWN_SHELF} AND {shelf}"
+    return _new("system_scope", copy_test, f"{_HELD} AND {_RECENT_BOOK}", places=places)
+
+
 # The ranked titles of every scope, by list type.
 RANKINGS = {
-    "allnewitems": _new(
-        None, f"shelf_open AND shelf_name NOT IN ({_EXCLUDED_NAMES}, 'Periodicals')", _RECENT_BOOK
-    ),
-    "newitems": _new(
-        "system_scope",
-        f"""shelf_open AND {_OWN_SHELF} AND shelf_name NOT IN
-            ({_EXCLUDED_NAMES}, 'Adult Magazines', 'Young Adult Magazines')""",
-        f"{_HELD} AND {_RECENT_BOOK}",
-    ),
+    "allnewitems": _new(None, f"shelf_open AND {GENERAL_SHELF}", _RECENT_BOOK),
+    "newitems": new_in_system(places=100),
     "allnewyoungadult": _new(None, f"shelf_open AND {YOUNG_ADULT_SHELF}", _RECENT_BOOK),
     "newyoungadult": _new(
         "system_scope",

@@ -13,6 +13,7 @@ from shelflists.operators.ranking import highest_first, top_k
 from shelflists.plans.list_types import TopLoans
 from shelflists.plans.scoping import (
     RANKING,
+    check_shelf_owner,
     fill_places,
     for_each_scope,
     for_each_type,
@@ -55,7 +56,8 @@ def count_loans(
         .withColumn("loans", per_type(types, lambda list_type: F.col(f"loans_{list_type.days}")))
         .where(F.col("accepted") & (F.col("loans") > 0))
     )
-    return sum_counts(for_each_scope(catalog, typed, types).where("accepted"))
+    scoped = check_shelf_owner(catalog, for_each_scope(catalog, typed, types), types)
+    return sum_counts(scoped.where("accepted"))
 
 
 def rank_counts(types: Sequence[TopLoans], counts: DataFrame) -> DataFrame:

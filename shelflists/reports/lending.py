@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from shelflists.catalog import Catalog
 from shelflists.defaults import LIST_PLACES, LONG_WINDOW_DAYS, SHORT_WINDOW_DAYS
-from shelflists.functions.availability import or_false
 from shelflists.functions.times import closing_day, started_within
 from shelflists.operators.holdings import (
     browsable_copies,
@@ -36,12 +35,6 @@ def _per_copy_and_library(loans: DataFrame) -> DataFrame:
     return loans.groupBy("target_copy", "circ_lib").agg(F.count("*").alias("loans"))
 
 
-def _with_shelf_in_scope(catalog: Catalog, scoped: DataFrame) -> DataFrame:
-    placed = catalog.tree.attach(scoped, "shelf_lib", shelf_scopes="scopes")
-    in_scope = or_false(F.array_contains("shelf_scopes", F.col("scope_id")))
-    return placed.withColumn("shelf_in_scope", in_scope)
-
-
 def title_loan_counts(catalog: Catalog, as_of: datetime) -> DataFrame:
     """Every title's loans of 14 and 90 days in every scope, by the most-borrowed lists' rules."""
     per_copy = (
@@ -54,8 +47,9 @@ def title_loan_counts(catalog: Catalog, as_of: datetime) -> DataFrame:
     )
     copies = counted_copies(catalog, [TOP_90_DAYS]).where(F.col("record").isNotNull())
     titled = with_copy(catalog, per_copy, copies, "record", "shelf_lib")
+    scoped = catalog.tree.in_scopes(titled, "circ_lib")
     return (
-        _with_shelf_in_scope(catalog, catalog.tree.in_scopes(titled, "circ_lib"))
+        catalog.tree.flag_in_scope(scoped, "shelf_lib", "shelf_in_scope")
         .where("shelf_in_scope")
         .groupBy("scope_id", "record")
         .agg(*_sums("loans_14d", "loans_90d"))
@@ -68,8 +62,9 @@ def loans_lost_to_scope(catalog: Catalog) -> DataFrame:
     copies = with_shelf(catalog, copies, shelf_lib=F.col("owning_lib"))
     per_copy = _per_copy_and_library(catalog["circulation"])
     titled = with_copy(catalog, per_copy, copies, "record", "shelf_lib")
+    scoped = catalog.tree.in_systems(titled, "circ_lib")
     return (
-        _with_shelf_in_scope(catalog, catalog.tree.in_systems(titled, "circ_lib"))
+        catalog.tree.flag_in_scope(scoped, "shelf_lib", "shelf_in_scope")
         .where(~F.col("shelf_in_scope"))
         .groupBy("scope_id", "shelf_lib")
         .agg(*_sums("loans"), F.count_distinct("record").alias("titles"))

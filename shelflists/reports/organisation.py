@@ -18,7 +18,7 @@ def tree_check(catalog: Catalog) -> DataFrame:
     ``under_cycle``. Only the first two have a ``top_id``, a ``depth`` and a ``path``.
     """
     tree = catalog.tree
-    tops = catalog["org_unit"].toDF("top_id", "above_top")
+    tops = tree.lineage.select("org_id", "parent_ou").toDF("top_id", "above_top")
     units = tree.lineage.withColumn("top_id", F.element_at("scopes", -1))
     above_top = F.col("above_top")
     status = (

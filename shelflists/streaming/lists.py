@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -12,8 +12,7 @@ from shelflists.jobs.store import ListStore
 from shelflists.plans import new_titles, recent_returns, top_loans
 from shelflists.plans.builtin import BRANCH_TYPES, LOAN_TYPES
 from shelflists.plans.list_types import NewTitles, RecentReturns, TopLoans, of_family
-from shelflists.plans.lists import ListContents
-from shelflists.sources.scratch import materialize
+from shelflists.plans.lists import ListContents, side_by_side
 from shelflists.sources.versioned import Batch, VersionedTable
 from shelflists.streaming.job import StreamJob, each_batch
 
@@ -48,20 +47,27 @@ class LoanLists(StreamJob):
         return self._store.read()
 
     def _absorb(self, loans: DataFrame, batch: Batch) -> None:
-        rankings = []
-        if returned := of_family(self._types, RecentReturns):
-            candidates = recent_returns.pool_candidates(self._catalog, returned, loans)
-            keep_latest = partial(recent_returns.latest_returns, types=returned)
-            self._pools.merge(candidates, keep_latest, batch)
-            rankings.append(recent_returns.rank_pools(returned, self._pools.read()))
-        if top := of_family(self._types, TopLoans):
-            counts = top_loans.count_loans(self._catalog, top, loans, self._as_of)
-            self._counts.merge(counts, top_loans.sum_counts, batch)
-            rankings.append(top_loans.rank_counts(top, self._counts.read()).drop("loans"))
-        titles = materialize(reduce(DataFrame.unionByName, rankings), "titles")
+        families = [
+            partial(absorb, members, loans, batch)
+            for kind, absorb in ((RecentReturns, self._rank_returns), (TopLoans, self._rank_loans))
+            if (members := of_family(self._types, kind))
+        ]
+        titles = side_by_side(self._catalog.spark, families)
         contents = ListContents(self._catalog, self._types, titles)
         self._store.table.replace(contents.applied_to(self._catalog["bucket_item"]), batch=batch)
 
+    def _rank_returns(
+        self, types: Sequence[RecentReturns], loans: DataFrame, batch: Batch
+    ) -> DataFrame:
+        candidates = recent_returns.pool_candidates(self._catalog, types, loans)
+        self._pools.merge(candidates, partial(recent_returns.latest_returns, types=types), batch)
+        return recent_returns.rank_pools(types, self._pools.read())
+
+    def _rank_loans(self, types: Sequence[TopLoans], loans: DataFrame, batch: Batch) -> DataFrame:
+        counts = top_loans.count_loans(self._catalog, types, loans, self._as_of)
+        self._counts.merge(counts, top_loans.sum_counts, batch)
+        return top_loans.rank_counts(types, self._counts.read())
+
 
 class NewTitleLists(StreamJob):
     """Keeps new-title lists current as copies are catalogued. The state is only the pools."""
