@@ -9,9 +9,13 @@ _DOCUMENT_SCHEMA = """
     notice array<struct<
         _type: string, patron: string, item: array<struct<_due: string, title: string>>
     >>,
+    parsed_to_end boolean,
     _corrupt_record string
 """
 
+# The parser stops quietly at a stray closing tag. This element shows that it got past the text.
+_END_MARK = "<parsed_to_end>true</parsed_to_end>"
+
 
 def parse_notices(outputs: DataFrame) -> DataFrame:
     """One row per item of every notice in each template's document of each day.
@@ -27,8 +31,10 @@ def parse_notices(outputs: DataFrame) -> DataFrame:
     ``notice_no`` counts from 1 within an output and ``item_no`` within a notice; both are 0
     where there is none.
     """
-    document = F.from_xml(envelope("data"), _DOCUMENT_SCHEMA, {"mode": "PERMISSIVE"})
-    malformed = F.col("document._corrupt_record").isNotNull()
+    text = envelope(F.concat("data", F.lit(_END_MARK)))
+    document = F.from_xml(text, _DOCUMENT_SCHEMA, {"mode": "PERMISSIVE"})
+    cut_short = F.col("document.parsed_to_end").isNull()
+    malformed = F.col("document._corrupt_record").isNotNull() | cut_short
     notices = F.posexplode_outer(F.when(~malformed, F.col("document.notice")))
     status = (
         F.when(malformed, "malformed")

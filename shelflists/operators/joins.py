@@ -1,9 +1,10 @@
 """Joins that broadcast only behind a size check and spread out hot keys otherwise."""
 
+import math
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SALT = "_salt"
@@ -14,6 +15,9 @@ HOT_KEY_ROWS = 50_000
 _HOT_KEY_SAMPLE = 0.01
 _MAX_HOT_KEYS = 1000
 
+# Pieces go to tasks by hash, so it takes many small ones to load the tasks evenly.
+_PIECES_PER_TASK = 128
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes; negative if broadcasts are turned off."""
@@ -46,18 +50,16 @@ def restrict(table: DataFrame, wanted: DataFrame, key: str, max_rows: int) -> Da
     return table.join(bounded(wanted.select(key), max_rows), key, "left_semi")
 
 
-def salt_count(spark: SparkSession) -> int:
-    """Into how many pieces a hot group is split: one per shuffle partition."""
+def task_count(spark: SparkSession) -> int:
+    """How many tasks a shuffle spreads its rows over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def salt(spark: SparkSession) -> Column:
-    """Splits any large group, even one of identical rows, by the partition that a row is in."""
-    return F.spark_partition_id() % salt_count(spark)
-
+def hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
+    """The hashes of the heaviest keys, each with the number of pieces to split it into.
 
-def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
-    """Hashes of the heaviest keys. They steer how a join is spread, never what it returns."""
+    They come from a sample, and steer how a join is spread but never what it returns.
+    """
     counts = (
         rows.select(F.xxhash64(*on).alias("key"))
         .sample(_HOT_KEY_SAMPLE, seed=0)
@@ -65,21 +67,26 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
         .count()
         .where(F.col("count") >= HOT_KEY_ROWS * _HOT_KEY_SAMPLE)
     )
-    return [row.key for row in counts.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]
+    sampled = dict(counts.orderBy(F.desc("count")).take(_MAX_HOT_KEYS))
+    per_piece = max(1, sum(sampled.values()) / (_PIECES_PER_TASK * task_count(rows.sparkSession)))
+    return {key: math.ceil(count / per_piece) for key, count in sampled.items()}
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, hot: Sequence[int]
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, hot: Mapping[int, int]
 ) -> DataFrame:
-    """Join with the rows of each hot key spread over all tasks, and their matches copied there."""
+    """Join with the rows of each hot key split into pieces, and its matches copied to each."""
     if not hot:
         return rows.join(table, list(on), how)
-    spark = rows.sparkSession
-    is_hot = F.xxhash64(*on).isin(*hot)
-    last_salt = F.when(is_hot, salt_count(spark) - 1).otherwise(0)
-    spread = rows.withColumn(SALT, F.when(is_hot, salt(spark)).otherwise(0))
-    copied = table.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
-    return spread.join(copied, [*on, SALT], how).drop(SALT)
+    key = F.xxhash64(*on)
+    pieces_by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    pieces = F.when(key.isin(*hot), pieces_by_key.cast("map<long,int>")[key]).otherwise(1)
+    # The partition splits even identical rows, and one more column splits the rows within it.
+    # Neither depends on row order, so a retried task sends every row where it went before.
+    other_columns = [column for column in rows.columns if column not in on]
+    salt = F.pmod(F.hash(F.spark_partition_id(), *other_columns[:1]), pieces)
+    copied = table.withColumn(SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return rows.withColumn(SALT, salt).join(copied, [*on, SALT], how).drop(SALT)
 
 
 def lookup(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelflists.operators.joins import fits_broadcast, lookup, salt_count
+from shelflists.operators.joins import fits_broadcast, lookup, task_count
 from shelflists.operators.ranking import first_k, salted_top_k, top_k
 from shelflists.sources.scratch import materialize, materialize_counted
 
@@ -28,7 +28,7 @@ def shared_groups(memberships: DataFrame, group: str, member: str, max_rows: int
     return (
         blocks.toDF(group, "low_block", "lows")
         .join(blocks.toDF(group, "high_block", "highs"), group)
-        .repartition(salt_count(memberships.sparkSession), group, "low_block", "high_block")
+        .repartition(task_count(memberships.sparkSession), group, "low_block", "high_block")
         .select(F.explode("lows").alias("low"), "highs")
         .select("low", F.explode("highs").alias("high"))
         .where(F.col("low") <= F.col("high"))

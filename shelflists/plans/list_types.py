@@ -71,6 +71,11 @@ class NewTitles(ListType):
     serials: bool = False
     dated_by_pool: bool = False
 
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        if not all(isinstance(year, int) and 0 <= year <= 9999 for year in self.years):
+            raise ValueError(f"years must be numbers of up to four digits, not {self.years!r}")
+
 
 @dataclass(frozen=True, kw_only=True)
 class RecentReturns(ListType):

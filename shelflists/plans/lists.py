@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflists.catalog import Catalog
-from shelflists.operators.joins import fits_broadcast, lookup, salt_count
+from shelflists.operators.joins import fits_broadcast, lookup, task_count
 from shelflists.operators.replacing import append_items, clear_lists
 from shelflists.plans.list_types import ListType, NewTitles, RecentReturns, TopLoans, of_family
 from shelflists.plans.new_titles import rank_new_titles
@@ -76,7 +76,7 @@ class ListContents:
 
     def _hand_out(self, lists: DataFrame) -> DataFrame:
         # Every list turns into many rows, so even a small table of lists needs all tasks.
-        spread = lists.repartition(salt_count(self.catalog.spark), "bucket")
+        spread = lists.repartition(task_count(self.catalog.spark), "bucket")
         return lookup(spread, self.titles, RANKING, small=self._small)
 
     def items(self) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shelflists.sources.scratch import scratch_scope
-from shelflists.sources.versioned import Batch
+from shelflists.sources.versioned import Batch, VersionedTable
 
 
 class StreamJob(ABC):
@@ -47,3 +47,18 @@ def each_batch(stream: DataFrame, absorb: Callable[[DataFrame, Batch], None]) ->
             absorb(rows, Batch("stream", number))
 
     return stream.writeStream.outputMode("update").foreachBatch(run)
+
+
+def merge_into(
+    table: VersionedTable, updates: DataFrame, combine: Callable[[DataFrame], DataFrame]
+) -> DataStreamWriter:
+    """Merge the updated rows of a stateful stream into a table, batch by batch."""
+
+    def absorb(rows: DataFrame, batch: Batch) -> None:
+        if table.manifest().has(batch):
+            # Spark rebuilds its own state only while a batch is read, so a replay is read too.
+            rows.write.format("noop").mode("append").save()
+        else:
+            table.merge(rows, combine, batch)
+
+    return each_batch(updates, absorb)

@@ -10,12 +10,12 @@ from shelflists.functions.availability import is_real_copy
 from shelflists.functions.times import just_before, month_label
 from shelflists.operators.holdings import copy_records
 from shelflists.operators.joins import fits_broadcast, hot_keys, salted_join
-from shelflists.operators.ranking import first_k, highest_first, top_k
+from shelflists.operators.ranking import highest_first, top_k
 from shelflists.plans.list_types import RecentReturns
 from shelflists.plans.recent_returns import latest_by_library, latest_first
 from shelflists.sources.scratch import materialize_counted
 from shelflists.sources.versioned import Batch, VersionedTable
-from shelflists.streaming.job import StreamJob, each_batch
+from shelflists.streaming.job import StreamJob, each_batch, merge_into
 
 # Windows are aligned to 1 January 1970, a Thursday; this shift makes them end on Mondays.
 _MONDAY = "4 days"
@@ -78,23 +78,15 @@ class WeeklyCharts(StreamJob):
             .groupBy(F.to_date("window.end").alias("as_of"), "circ_lib", "record")
             .agg(F.count("*").alias("loans"))
         )
-        return each_batch(counts, self._absorb)
+        return merge_into(self._charts, counts, self._rank_newest_counts)
 
     def result(self) -> DataFrame:
         return self._charts.read()
 
-    def _absorb(self, changed: DataFrame, batch: Batch) -> None:
-        self._charts.merge(self._top(changed), self._newest_counts_ranked, batch)
-
-    def _top(self, counts: DataFrame) -> DataFrame:
-        return top_k(counts, ["as_of", "circ_lib"], highest_first("loans"), self._places)
-
-    def _newest_counts_ranked(self, entries: DataFrame) -> DataFrame:
-        # Both the old and the new entries are cut already, so a chart's rows are few.
+    def _rank_newest_counts(self, entries: DataFrame) -> DataFrame:
         chart = ["as_of", "circ_lib"]
-        counts = entries.repartition(*chart).groupBy(*chart, "record")
-        counts = counts.agg(F.max("loans").alias("loans"))
-        return first_k(counts, chart, highest_first("loans"), self._places)
+        counts = entries.groupBy(*chart, "record").agg(F.max("loans").alias("loans"))
+        return top_k(counts, chart, highest_first("loans"), self._places)
 
 
 class LoanIntake(StreamJob):
@@ -126,13 +118,10 @@ class LoanIntake(StreamJob):
                 F.count_if(~sighting & late).alias("n_late"),
             )
         )
-        return each_batch(counts, self._absorb)
+        return merge_into(self._intake, counts, self._newest_counts)
 
     def result(self) -> DataFrame:
         return self._intake.read()
 
-    def _absorb(self, changed: DataFrame, batch: Batch) -> None:
-        self._intake.merge(changed, self._newest_counts, batch)
-
     def _newest_counts(self, counts: DataFrame) -> DataFrame:
         return counts.groupBy(*self._KEY).agg(*(F.max(name).alias(name) for name in self._COUNTS))

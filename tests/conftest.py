@@ -4,7 +4,9 @@ import os
 
 import pytest
 
+from shelflists.operators import joins
 from shelflists.session import build_session
+from tests.library import Library, fill_with_hostile_rows
 from tests.support import session_settings
 
 
@@ -41,7 +43,27 @@ def large_dir():
 
 
 @pytest.fixture
-def no_broadcasts(spark):
-    """Makes every table count as large, so that the jobs take their cluster-scale paths."""
+def at_scale(spark, monkeypatch):
+    """Makes small tables take the paths meant for large ones: no broadcasts, and salted joins."""
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
+
+
+@pytest.fixture
+def library(spark, tmp_path):
+    return Library(spark, tmp_path)
+
+
+@pytest.fixture(scope="session")
+def hostile_dir(spark, tmp_path_factory):
+    hostile = Library(spark, tmp_path_factory.mktemp("hostile"))
+    fill_with_hostile_rows(hostile, seed=1)
+    return hostile.write()
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    empty = Library(spark, tmp_path_factory.mktemp("empty"))
+    empty.rows.clear()
+    return empty.write()

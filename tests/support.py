@@ -5,6 +5,9 @@ from collections import Counter
 from contextlib import contextmanager
 
 import duckdb
+import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from shelflists.sources.schemas import SCHEMAS
 
@@ -35,17 +38,17 @@ def as_bag(rows):
     return Counter(tuple(round(v, 9) if isinstance(v, float) else v for v in row) for row in rows)
 
 
-def bag(frame, *columns):
+def bag(result, *columns):
     """The rows of a DataFrame, or some columns of them, as a multiset."""
-    return as_bag(frame.select(*columns or frame.columns).collect())
+    return as_bag(result.select(*columns or result.columns).collect())
 
 
-def assert_matches_sql(frame, sql, folder):
+def assert_matches_sql(result, sql, folder):
     """The DataFrame has the columns, types and rows of the SQL. Returns the number of rows."""
     expected = run_sql(sql, folder)
-    assert frame.columns == expected.columns
-    assert [_SQL_TYPES[kind] for _, kind in frame.dtypes] == [str(kind) for kind in expected.types]
-    got, wanted = bag(frame), as_bag(expected.fetchall())
+    assert result.columns == expected.columns
+    assert [_SQL_TYPES[kind] for _, kind in result.dtypes] == [str(kind) for kind in expected.types]
+    got, wanted = bag(result), as_bag(expected.fetchall())
     extra, missing = list(got - wanted), list(wanted - got)
     assert not (extra or missing), f"extra {extra[:5]}, missing {missing[:5]}"
     return got.total()
@@ -65,3 +68,10 @@ def session_settings(spark, settings):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def frame(spark, rows, schema):
+    """A DataFrame of tuples. Going through Arrow avoids starting Python workers."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
