@@ -14,7 +14,7 @@ from shelflists.catalog import ParquetCatalog
 from shelflists.jobs import feed
 from shelflists.jobs.database_refresh import database_catalog, refresh_database
 from shelflists.jobs.prune import prune
-from shelflists.jobs.refresh import BRANCH_JOB, MAIN_JOB, RefreshJob, refresh
+from shelflists.jobs.refresh import BOTH_JOBS, BRANCH_JOB, MAIN_JOB, RefreshJob, refresh
 from shelflists.jobs.snapshot import take_snapshot
 from shelflists.jobs.store import ListStore
 from shelflists.notices.digests import daily_digests
@@ -22,6 +22,19 @@ from shelflists.plans.list_types import from_settings
 from shelflists.ready_made import QUERIES, STEPS
 from shelflists.session import build_session
 from shelflists.sources.database import Database
+from shelflists.streaming.inbox import inboxes_of
+from shelflists.streaming.lists import LoanLists, NewTitleLists
+from shelflists.streaming.loans import LatestReturns, LoanIntake, WeeklyCharts
+from shelflists.streaming.notices import NoticeOutputs
+
+_STREAM_JOBS = {
+    "loan-lists": LoanLists,
+    "new-title-lists": NewTitleLists,
+    "latest-returns": LatestReturns,
+    "weekly-charts": WeeklyCharts,
+    "loan-intake": LoanIntake,
+    "notice-outputs": NoticeOutputs,
+}
 
 
 def _location(text: str) -> str:
@@ -52,7 +65,7 @@ def _json_file(build: Callable[[Any], Any]) -> Callable[[str], Any]:
 
 _OPTIONS = {
     "source": {"type": _location, "help": "folder with one <table>.parquet per source table"},
-    "target": {"type": _location, "help": "folder of the stored lists"},
+    "target": {"type": _location, "help": "folder of the stored lists, or of a stream's state"},
     "log": {"type": _location, "help": "folder for the run's log"},
     "output": {"type": _location, "help": "new folder for the result"},
     "as-of": {"type": _wall_clock, "help": "local time that trailing windows count back from"},
@@ -69,29 +82,35 @@ _OPTIONS = {
     "resume": {"action": "store_true", "help": "finish a stopped run instead of starting anew"},
     "today": {"type": date.fromisoformat, "help": "today's date, as 2016-07-01"},
     "days-back": {"type": int, "default": 1, "help": "how many days before today"},
+    "job": {"choices": list(_STREAM_JOBS), "help": "the streaming job"},
+    "inbox": {"type": _location, "help": "folder whose <table> subfolders receive Parquet files"},
+    "every": {"help": "time between micro-batches, as '5 minutes'"},
 }
 
 
-def _main_job(args: Namespace) -> RefreshJob:
-    by_name = {list_type.name: list_type for list_type in (*MAIN_JOB.types, *args.list_types)}
-    return RefreshJob(MAIN_JOB.name, tuple(by_name.values()))
+def _with_own_types(job: RefreshJob, args: Namespace) -> RefreshJob:
+    by_name = {list_type.name: list_type for list_type in (*job.types, *args.list_types)}
+    return RefreshJob(job.name, tuple(by_name.values()))
+
+
+def _refresh_store(spark: SparkSession, job: RefreshJob, args: Namespace) -> None:
+    job, locations = _with_own_types(job, args), (args.source, args.target, args.log)
+    refresh(spark, job, *locations, args.as_of, shards=args.shards, resume=args.resume)
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Recompute the consortium and system lists."""
-    locations = (args.source, args.target, args.log)
-    refresh(spark, _main_job(args), *locations, args.as_of, shards=args.shards, resume=args.resume)
+    _refresh_store(spark, MAIN_JOB, args)
 
 
 def _refresh_branches(spark: SparkSession, args: Namespace) -> None:
     """Recompute the branches' new-title lists."""
-    locations = (args.source, args.target, args.log)
-    refresh(spark, BRANCH_JOB, *locations, shards=args.shards, resume=args.resume)
+    _refresh_store(spark, BRANCH_JOB, args)
 
 
 def _refresh_database(spark: SparkSession, args: Namespace) -> None:
     """Recompute all managed lists in a relational database."""
-    refresh_database(spark, [_main_job(args), BRANCH_JOB], args.connection, args.log, args.as_of)
+    refresh_database(spark, _with_own_types(BOTH_JOBS, args), args.connection, args.log, args.as_of)
 
 
 def _prune(spark: SparkSession, args: Namespace) -> None:
@@ -123,6 +142,20 @@ def _notices(spark: SparkSession, args: Namespace) -> None:
     documents.write.parquet(args.output)
 
 
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    """Run a streaming job: until it has caught up, or with --every for good."""
+    kind = _STREAM_JOBS[args.job]
+    if (kind is LoanLists) != (args.as_of is not None):
+        raise ValueError("loan-lists needs --as-of, and the other streaming jobs take none")
+    options = {"as_of": args.as_of} if args.as_of else {}
+    job = kind(ParquetCatalog(spark, args.source), args.target, **options)
+    streams = [inbox.stream() for inbox in inboxes_of(job, args.inbox)]
+    if args.every:
+        job.start(*streams, processingTime=args.every).awaitTermination()
+    else:
+        job.catch_up(*streams)
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query, and write its result as Parquet or show its first rows."""
     query = (QUERIES | STEPS)[args.name]
@@ -136,15 +169,19 @@ def _query(spark: SparkSession, args: Namespace) -> None:
         result.show()
 
 
+_LOCATIONS = ["source", "target", "log"]
+_REFRESH_OPTIONS = ["list-types", "shards", "resume"]
+
 # Each command with its function, its required options and its other options.
 _COMMANDS = {
-    "refresh": (_refresh, ["source", "target", "log", "as-of"], ["list-types", "shards", "resume"]),
-    "refresh-branches": (_refresh_branches, ["source", "target", "log"], ["shards", "resume"]),
+    "refresh": (_refresh, [*_LOCATIONS, "as-of"], _REFRESH_OPTIONS),
+    "refresh-branches": (_refresh_branches, _LOCATIONS, [*_REFRESH_OPTIONS, "as-of"]),
     "refresh-database": (_refresh_database, ["connection", "log", "as-of"], ["list-types"]),
     "prune": (_prune, ["source", "target"], []),
     "feed": (_feed, ["source", "target", "output"], []),
     "snapshot": (_snapshot, ["output"], ["source", "connection"]),
     "notices": (_notices, ["source", "today", "output"], ["days-back"]),
+    "stream": (_stream, ["job", "source", "inbox", "target"], ["as-of", "every"]),
     "query": (_query, ["source"], ["output", "as-of"]),
 }
 

@@ -15,6 +15,9 @@ _BEFORE_LEVEL = "(?s)<leader>.{7}"
 _BEFORE_YEAR = "(?s)<controlfield tag=.008.>.{7}"
 _BEFORE_AUDIENCE = "(?s)controlfield tag=.008.>[^<]{22}"
 
+# A run of letters and digits that is not the name of an entity such as &amp;.
+_WORD = r"(?U)(?<![&#\w])\w+"
+
 
 def bibliographic_level(marc: str = "marc") -> Column:
     """The level code in the first leader, null without one."""
@@ -52,5 +55,5 @@ def audience_code(marc: str = "marc") -> Column:
 def subfield_words(marc: str = "marc") -> Column:
     """The distinct lower-case words of all subfields, as an array."""
     subfields = F.regexp_extract_all(marc, F.lit("subfield code=[^>]*>([^<]*)"), 1)
-    text = F.regexp_replace(F.lower(F.array_join(subfields, " ")), r"&#?\w+;", " ")
-    return F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
+    text = F.lower(F.array_join(subfields, " "))
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(_WORD), 0))

@@ -18,6 +18,11 @@ def contains_any(text: Column, terms: Iterable[str]) -> Column:
     return reduce(operator.or_, (text.contains(term) for term in terms))
 
 
+def contains_any_case(text: Column, terms: Iterable[str]) -> Column:
+    """The text holds at least one of the terms, in upper, lower or mixed case."""
+    return text.rlike("(?iu)" + "|".join(map(re.escape, terms)))
+
+
 def similar_to(text: Column, pattern: str) -> Column:
     """The whole text fits a pattern made of ``%``, ``_``, groups and ``|``."""
     expression = "".join(_PATTERN_SYNTAX.get(char) or re.escape(char) for char in pattern)
@@ -60,7 +65,7 @@ class TextRule:
         if self.contains:
             conditions.append(contains_any(text, self.contains))
         if self.contains_any_case:
-            conditions.append(contains_any(F.lower(text), map(str.lower, self.contains_any_case)))
+            conditions.append(contains_any_case(text, self.contains_any_case))
         if self.lacks:
             conditions.append(~contains_any(text, self.lacks))
         if self.pattern is not None:

@@ -31,8 +31,9 @@ def month_start(time: Column | str) -> Column:
 
 
 def month_label(time: Column | str) -> Column:
-    """The time's month as text, such as ``2016-06``."""
-    return F.regexp_replace(month_start(time).cast("string"), "-01$", "")
+    """The time's month as a number, such as 201606."""
+    day = F.to_date(time)
+    return F.year(day) * 100 + F.month(day)
 
 
 def just_before(time: str) -> Column:

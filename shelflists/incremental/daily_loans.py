@@ -26,13 +26,10 @@ class DailyTitleLoans:
 
     def merge(self, loans: DataFrame, delivery: str) -> None:
         """Add a delivery of ``circulation`` rows. One whose name was seen before is skipped."""
-        per_copy = (
-            loans.where(F.col("xact_start").isNotNull())
-            .groupBy("target_copy", F.to_date("xact_start").alias("loan_day"))
-            .agg(F.count("*").alias("loans"))
-        )
+        dated = loans.select("target_copy", F.to_date("xact_start").alias("loan_day")).dropna()
+        per_copy = dated.groupBy("target_copy", "loan_day").agg(F.count("*").alias("loans"))
         counts = per_copy.join(self._records, "target_copy").drop("target_copy")
-        self.table.merge(counts, _add_up, Batch(delivery))
+        self.table.merge(counts, _add_up, Batch(delivery), self.table.parts_of(dated))
 
     def backfill(self, loans: DataFrame) -> None:
         """Merge a loan history month by month of ``create_time``, with the undated rows last."""

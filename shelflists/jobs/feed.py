@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from shelflists.catalog import Catalog
 from shelflists.functions.marc_xml import title_and_author
-from shelflists.operators.joins import bounded, lookup
+from shelflists.operators.joins import bounded, fits_broadcast, lookup
 from shelflists.plans.builtin import ALL_TYPES
 from shelflists.plans.list_types import ListType
 from shelflists.plans.routing import managed_items
-from shelflists.sources.scratch import materialize, materialize_counted
+from shelflists.sources.scratch import materialize_counted
 
 # Far more than a refresh puts on a list. A longer list continues on further pages.
 ENTRIES_PER_PAGE = 100_000
@@ -39,11 +39,14 @@ def write_feed(entries: DataFrame, folder: str, page_size: int = ENTRIES_PER_PAG
     A list of more than ``page_size`` entries is split into ``pages`` documents of about that
     size, so that no document grows without bound.
     """
-    entries = materialize(entries, "entries")
-    sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / page_size).alias("pages"))
+    entries, size = materialize_counted(entries, "entries")
+    lengths = entries.groupBy("bucket").agg(F.ceil(F.count("*") / page_size).alias("pages"))
+    oversized = lengths.where(F.col("pages") > 1)
+    small = fits_broadcast(oversized, size // page_size)
     page = F.pmod(F.xxhash64("record"), "pages") + 1
     documents = (
-        lookup(entries, sizes, "bucket", small=False)
+        lookup(entries, oversized, "bucket", "left", small=small)
+        .fillna(1, ["pages"])
         .groupBy("bucket", page.alias("page"), "pages")
         .agg(F.sort_array(F.collect_list(F.struct("record", "title", "author"))).alias("entries"))
     )

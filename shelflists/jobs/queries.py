@@ -15,7 +15,7 @@ from shelflists.defaults import AS_OF
 from shelflists.jobs import changes, feed, flat_tables, snapshot, validation
 from shelflists.jobs.database_refresh import refresh_database
 from shelflists.jobs.prune import prune
-from shelflists.jobs.refresh import BRANCH_JOB, MAIN_JOB, Refresh, Step, refresh
+from shelflists.jobs.refresh import BOTH_JOBS, BRANCH_JOB, MAIN_JOB, Refresh, Step, refresh
 from shelflists.jobs.store import ListStore
 from shelflists.plans.builtin import ALL_TYPES
 from shelflists.plans.lists import ListContents
@@ -71,8 +71,8 @@ def refresh_database_lists(
     output = output or output_path(spark, "database-refresh")
     catalog = ParquetCatalog(spark, data_dir)
     with nullcontext(database) if database else embedded_database(spark) as target:
-        in_parallel(spark, lambda table: target.create(table, catalog[table]), MAIN_JOB.tables)
-        stored = refresh_database(spark, [MAIN_JOB, BRANCH_JOB], target, f"{output}/log", as_of)
+        in_parallel(spark, lambda table: target.create(table, catalog[table]), BOTH_JOBS.tables)
+        stored = refresh_database(spark, BOTH_JOBS, target, f"{output}/log", as_of)
         return write_table(stored, f"{output}/bucket_item")
 
 

@@ -21,18 +21,18 @@ class ListStore:
             raise ValueError("a store needs at least one shard")
         self.path = path.rstrip("/")
         self.shards = [f"{number}-of-{shards}" for number in range(1, shards + 1)]
-        self._initial = initial
         self._shard = F.format_string(f"%d-of-{shards}", F.pmod(F.xxhash64("bucket"), shards) + 1)
         self.table = VersionedTable(
             initial.sparkSession,
             f"{self.path}/bucket_item",
             SCHEMAS["bucket_item"],
             part=self._shard if shards > 1 else None,
+            initial=initial,
         )
 
     def read(self) -> DataFrame:
         """The current rows of all lists."""
-        return self.table.read() if self.table.manifest().version else self._initial
+        return self.table.read()
 
     def in_shard(self, shard: str) -> Column:
         """The row's ``bucket`` belongs to the shard."""
@@ -40,7 +40,7 @@ class ListStore:
 
     def update(self, change: Callable[[DataFrame], DataFrame], batch: Batch | None = None) -> None:
         """Commit a change to all lists. It maps the current rows to the next ones."""
-        self.table.replace(change(self.read()), batch=batch)
+        self.table.update(change, batch=batch)
 
     def update_shard(
         self, shard: str, change: Callable[[DataFrame], DataFrame], batch: Batch
@@ -50,9 +50,7 @@ class ListStore:
             self.update(change, batch)
             return
         current = self.table.manifest()
-        if current.has(batch):
-            return
         if not current.version or current.parts.keys() - set(self.shards):
-            self.table.replace(self.read())
-        changed = change(self.table.read([shard])).where(self.in_shard(shard))
-        self.table.replace(changed, [shard], batch)
+            # The table is new or was divided differently, so it is laid out in these shards first.
+            self.update(lambda stored: stored)
+        self.table.update(lambda stored: change(stored).where(self.in_shard(shard)), [shard], batch)

@@ -42,14 +42,6 @@ def bounded(table: DataFrame, max_rows: int) -> DataFrame:
     return broadcast_if(fits_broadcast(table, max_rows), table)
 
 
-def restrict(table: DataFrame, wanted: DataFrame, key: str, max_rows: int) -> DataFrame:
-    """The rows of a large table whose key is in ``wanted``, which has at most ``max_rows`` rows.
-
-    If those keys fit a broadcast, the large table is filtered in place and never shuffled.
-    """
-    return table.join(bounded(wanted.select(key), max_rows), key, "left_semi")
-
-
 def task_count(spark: SparkSession) -> int:
     """How many tasks a shuffle spreads its rows over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -101,3 +93,13 @@ def lookup(
     if small:
         return rows.join(F.broadcast(table), keys, how)
     return salted_join(rows, table, keys, how, hot_keys(rows, keys))
+
+
+def restrict(table: DataFrame, wanted: DataFrame, key: str, max_rows: int) -> DataFrame:
+    """The rows of a large table whose key is in ``wanted``, which has at most ``max_rows`` rows.
+
+    If those keys fit a broadcast, the large table is filtered in place and never shuffled.
+    """
+    keys = wanted.select(key)
+    small = fits_broadcast(keys, max_rows)
+    return lookup(table, keys if small else keys.distinct(), key, "left_semi", small=small)

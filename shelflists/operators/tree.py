@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflists.functions.availability import or_false
-from shelflists.operators.joins import broadcast_if, fits_broadcast
+from shelflists.operators.joins import fits_broadcast, lookup
 from shelflists.sources.scratch import materialize_measured
 
 # Each pass joins this many known paths end to end, so n passes reach a depth of 10 ** n.
@@ -85,7 +85,7 @@ class OrgTree:
         They are null where the library is null or unknown.
         """
         wanted = self.lineage.select("org_id", *columns.values()).toDF(library, *columns)
-        return rows.join(broadcast_if(self.small, wanted), library, "left")
+        return lookup(rows, wanted, library, "left", small=self.small)
 
     def flag_in_scope(self, rows: DataFrame, library: str, flag: str) -> DataFrame:
         """Add a flag that tells whether the row's library is in the row's ``scope_id``."""
@@ -104,4 +104,4 @@ class OrgTree:
 
     def _spread(self, rows: DataFrame, library: str, lineage: DataFrame) -> DataFrame:
         members = lineage.select("org_id", F.explode("scopes")).toDF(library, "scope_id")
-        return rows.join(broadcast_if(self.small, members), library)
+        return lookup(rows, members, library, small=self.small)

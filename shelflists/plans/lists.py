@@ -99,6 +99,12 @@ class ListContents:
         """The outcomes of the lists that got at least one title."""
         return materialize(self.outcomes().where(F.col("n_items") > 0), "refreshed")
 
+    def by_ranking(self) -> tuple[DataFrame, DataFrame]:
+        """The refreshed lists and the titles in use, linked by a numeric ``ranking``."""
+        numbers = self.refreshed.groupBy(*RANKING).agg(F.min("bucket").alias("ranking"))
+        number = partial(lookup, table=numbers, on=RANKING, small=self._small)
+        return number(self.refreshed), number(self.titles)
+
     def applied_to(self, stored: DataFrame) -> DataFrame:
         """The next state of ``bucket_item``. A list without new titles keeps what it has."""
         kept = clear_lists(stored, self.refreshed, small=self.catalog.is_small("record_bucket"))

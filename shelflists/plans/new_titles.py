@@ -20,7 +20,7 @@ from shelflists.operators.holdings import (
     latest_copy_days,
     top_call_numbers,
 )
-from shelflists.operators.joins import bounded, restrict
+from shelflists.operators.joins import bounded, fits_broadcast, lookup, restrict
 from shelflists.operators.ranking import first_k, highest_first, salted_top_k
 from shelflists.plans.list_types import NewTitles
 from shelflists.plans.scoping import (
@@ -98,8 +98,9 @@ class PooledTitles:
 
         That call number may belong to any library, but only copies in the row's scope count.
         """
-        latest = bounded(top_call_numbers(self._holdings), self.size)
-        copies = self.catalog["item_copy"].join(latest, "call_number")
+        latest = top_call_numbers(self._holdings)
+        small = fits_broadcast(latest, self.size)
+        copies = lookup(self.catalog["item_copy"], latest, "call_number", small=small)
         typed = copies.withColumn("list_type", F.explode(type_names(types)))
         days = latest_copy_days(for_each_scope(self.catalog, typed, types), *RANKING, "record")
         return rows.join(days.withColumnRenamed("day", "holding_day"), [*RANKING, "record"], "left")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflists.catalog import Catalog
-from shelflists.operators.joins import broadcast_if, lookup
+from shelflists.operators.joins import lookup
 from shelflists.operators.replacing import stored_titles
 from shelflists.plans.list_types import Level, ListType
 from shelflists.plans.scoping import EVERYWHERE, per_type
@@ -63,7 +63,7 @@ def describe_routes(catalog: Catalog, types: Sequence[ListType]) -> DataFrame:
     scoped = per_type(types, lambda list_type: list_type.scoped)
     routes = route(catalog, types).withColumn("scope_id", F.when(scoped, F.col("scope_id")))
     sizes = catalog.tree.closure().groupBy("scope_id").agg(F.count("*").alias("scope_units"))
-    return routes.join(broadcast_if(catalog.tree.small, sizes), "scope_id", "left").select(
+    return lookup(routes, sizes, "scope_id", "left", small=catalog.tree.small).select(
         "bucket",
         "list_type",
         per_type(types, lambda list_type: list_type.family).alias("family"),

@@ -1,6 +1,5 @@
 """Counts and rankings of titles by their loans."""
 
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelflists.catalog import Catalog
 from shelflists.defaults import LIST_PLACES, LONG_WINDOW_DAYS, SHORT_WINDOW_DAYS
-from shelflists.functions.times import closing_day, started_within
+from shelflists.functions.times import started_within
 from shelflists.operators.holdings import (
     browsable_copies,
     eligible_copies,
@@ -18,8 +17,8 @@ from shelflists.operators.holdings import (
     with_record,
     with_shelf,
 )
-from shelflists.operators.ranking import first_k, highest_first, top_k
-from shelflists.plans.builtin import TOP_14_DAYS_IN_CONSORTIUM, TOP_90_DAYS
+from shelflists.operators.ranking import highest_first, top_k
+from shelflists.plans.builtin import TOP_90_DAYS
 from shelflists.plans.top_loans import counted_copies
 
 
@@ -71,32 +70,6 @@ def loans_lost_to_scope(catalog: Catalog) -> DataFrame:
     )
 
 
-def daily_history(catalog: Catalog, days: int = SHORT_WINDOW_DAYS) -> DataFrame:
-    """The consortium's most-borrowed list as of every midnight (``as_of``) that has one."""
-    chart = replace(TOP_14_DAYS_IN_CONSORTIUM, days=days)
-    per_copy = (
-        catalog["circulation"]
-        .where(F.col("xact_start").isNotNull())
-        .groupBy("target_copy", closing_day("xact_start").alias("day"))
-        .agg(F.count("*").alias("loans"))
-    )
-    # A title has one row per day here, so all its windows can be summed in one task and the
-    # row for each window is never shuffled.
-    windows = (
-        with_copy(catalog, per_copy, counted_copies(catalog, [chart]), "record")
-        .groupBy("record", "day")
-        .agg(*_sums("loans"))
-        .repartition("record")
-        .withColumn("offset", F.explode(F.lit(list(range(days)))))
-        .groupBy(F.date_add("day", "offset").alias("as_of"), "record")
-        .agg(*_sums("loans"))
-    )
-    placed = top_k(windows, ["as_of"], highest_first("loans"), chart.places)
-    shown = placed.where(F.col("record").isNotNull())
-    ranked = first_k(shown, ["as_of"], [F.asc("rank")], chart.places)
-    return ranked.select("as_of", "rank", "record", "loans")
-
-
 def movers(
     catalog: Catalog, as_of: datetime, days: int = SHORT_WINDOW_DAYS, places: int = LIST_PLACES
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from shelflists.reports import (
     arrivals,
     collection,
     estimates,
+    history,
     lending,
     organisation,
     stored_lists,
@@ -89,7 +90,7 @@ def loans_lost_to_scope(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_loans_daily_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The consortium's 14-day most-borrowed list for every day of the loan history."""
-    return lending.daily_history(ParquetCatalog(spark, data_dir))
+    return history.daily_history(ParquetCatalog(spark, data_dir))
 
 
 def top_loans_movers(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

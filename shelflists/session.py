@@ -16,6 +16,10 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Joins whose partitions turn out small enough use a hash table instead of two sorts.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Many steps multiply their input, so even small partitions are worth a task each.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # A refresh compiles more plan fragments than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column makes large plans slow to build.

@@ -2,11 +2,12 @@
 
 New rows go to a new folder, and a small numbered manifest then names the folders that make
 up the table. A writer that stops early leaves only files that no manifest names. Nothing is
-overwritten or deleted, so readers are never disturbed. A table has one writer at a time.
+overwritten or deleted, so readers are never disturbed.
 """
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
@@ -16,12 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelflists.sources import files
-from shelflists.sources.scratch import materialize_measured
 
 _PART = "part"
 _WHOLE_TABLE = "all"
 
 
+class ConcurrentWrite(RuntimeError):
+    """A change was refused because the version that it started from is no longer the latest."""
+
+
 class Batch(NamedTuple):
     """Identifies a change, so that it is applied once. Numbers rise within one source."""
 
@@ -46,19 +50,26 @@ class VersionedTable:
     """A table under ``path``.
 
     With ``part``, an expression that gives each row a short label such as its month, a
-    change rewrites only the parts that it touches.
+    change rewrites only the parts that it touches. Until its first version, which must then be
+    written whole, the table holds the ``initial`` rows.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, part: Column | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        part: Column | None = None,
+        initial: DataFrame | None = None,
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._part = None if part is None else part.cast("string")
+        self._part = part
+        self._initial = initial
 
     def manifest(self, version: int | None = None) -> Manifest:
-        """The current version or an earlier one. Version 0 is the empty table."""
+        """The current version or an earlier one. Version 0 is the table before any write."""
         version = self._latest_version() if version is None else version
         if version == 0:
             return Manifest()
@@ -66,51 +77,60 @@ class VersionedTable:
 
     def read(self, parts: Collection[str] | None = None, version: int | None = None) -> DataFrame:
         """The rows of the table, or of some of its parts."""
-        folders = [
-            f"{self.path}/data/{folder}"
-            for part, folder in self.manifest(version).parts.items()
-            if parts is None or part in parts
-        ]
-        if not folders:
-            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema)
-            return self.spark.range(0).select(*nulls).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return self._rows(self.manifest(version), parts)
 
-    def replace(
-        self, rows: DataFrame, parts: Collection[str] | None = None, batch: Batch | None = None
+    def update(
+        self,
+        change: Callable[[DataFrame], DataFrame],
+        parts: Collection[str] | None = None,
+        batch: Batch | None = None,
     ) -> None:
-        """Put the rows in place of the whole table, or of the parts that they belong to.
+        """Commit what ``change`` makes of the rows of the whole table, or of some parts.
 
         Does nothing if the batch has been applied before.
         """
-        current = self.manifest()
-        if batch and current.has(batch):
+        base = self.manifest()
+        if batch and base.has(batch):
             return
-        written = self._write(rows.select(*self.schema.names))
+        written = self._write(change(self._rows(base, parts)).select(*self.schema.names))
         if parts is not None:
             if strays := written.keys() - set(parts):
                 raise ValueError(f"rows belong to parts that aren't replaced: {sorted(strays)}")
-            written |= {part: path for part, path in current.parts.items() if part not in parts}
-        applied = current.applied | ({batch.source: batch.number} if batch else {})
-        new = Manifest(current.version + 1, written, applied)
-        files.publish_text(self.spark, self._manifest_path(new.version), json.dumps(asdict(new)))
+            written |= {part: path for part, path in base.parts.items() if part not in parts}
+        applied = base.applied | ({batch.source: batch.number} if batch else {})
+        self._publish(Manifest(base.version + 1, written, applied))
+
+    def replace(
+        self, rows: DataFrame, parts: Collection[str] | None = None, batch: Batch | None = None
+    ) -> None:
+        """Put the rows in place of the whole table, or of the parts that they belong to."""
+        self.update(lambda _: rows, parts, batch)
+
+    def parts_of(self, rows: DataFrame) -> list[str] | None:
+        """The parts that the rows belong to, or none if the table isn't divided."""
+        if self._part is None:
+            return None
+        return rows.agg(F.collect_set(self._part).cast("array<string>")).first()[0]
 
     def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: Batch
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        batch: Batch,
+        parts: Collection[str] | None = None,
     ) -> None:
         """Fold a batch of rows into the table, unless it has been applied before.
 
         ``combine`` gets the stored rows of the touched parts together with the changes, and
-        returns what those parts should hold.
+        returns what those parts should hold. Naming the ``parts`` saves a pass over the changes.
         """
         if self.manifest().has(batch):
             return
-        touched = None
-        if self._part is not None:
-            changes, seen = materialize_measured(changes, "batch", parts=F.collect_set(self._part))
-            touched = list(seen["parts"])
-        together = self.read(touched).unionByName(changes, allowMissingColumns=True)
-        self.replace(combine(together), touched, batch)
+        self.update(
+            lambda stored: combine(stored.unionByName(changes, allowMissingColumns=True)),
+            self.parts_of(changes) if parts is None else parts,
+            batch,
+        )
 
     def unused_folders(self) -> list[str]:
         """Data folders that the current version doesn't need, for a retention job to expire."""
@@ -118,6 +138,26 @@ class VersionedTable:
         names = files.names_in(self.spark, f"{self.path}/data")
         return [f"{self.path}/data/{name}" for name in names if name not in used]
 
+    def _rows(self, manifest: Manifest, parts: Collection[str] | None) -> DataFrame:
+        if manifest.version == 0 and self._initial is not None:
+            return self._initial
+        folders = [
+            f"{self.path}/data/{folder}"
+            for part, folder in manifest.parts.items()
+            if parts is None or part in parts
+        ]
+        if not folders:
+            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema)
+            return self.spark.range(0).select(*nulls).limit(0)
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def _publish(self, manifest: Manifest) -> None:
+        path = self._manifest_path(manifest.version)
+        try:
+            files.publish_text(self.spark, path, json.dumps(asdict(manifest)))
+        except FileExistsError as error:
+            raise ConcurrentWrite(f"another job changed {self.path} meanwhile") from error
+
     def _write(self, rows: DataFrame) -> dict[str, str]:
         name = uuid.uuid4().hex
         folder = f"{self.path}/data/{name}"
@@ -135,5 +175,11 @@ class VersionedTable:
         return f"{self.path}/versions/{version:010d}.json"
 
     def _latest_version(self) -> int:
-        names = files.names_in(self.spark, f"{self.path}/versions")
-        return max((int(name[:10]) for name in names if name.endswith(".json")), default=0)
+        # Versions have no gaps, so a search finds the last without listing a stream's thousands.
+        def missing(version: int) -> bool:
+            return not files.exists(self.spark, self._manifest_path(version))
+
+        beyond = 1
+        while not missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=missing)

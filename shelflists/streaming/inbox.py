@@ -1,14 +1,12 @@
 """Folders that table rows arrive in, and replaying a stored table through one."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflists.catalog import Catalog
 from shelflists.sources.schemas import SCHEMAS
-from shelflists.sources.scratch import scratch_path
+from shelflists.sources.scratch import scratch_path, scratch_scope
 from shelflists.streaming.job import StreamJob
 
 
@@ -31,16 +29,21 @@ class Inbox:
         rows.write.mode("append").parquet(self.folder)
 
 
-def replay(job: StreamJob, catalog: Catalog, tables: Sequence[str], batches: int = 3) -> DataFrame:
-    """Feed all rows of stored tables to a job in several batches, and return its result.
+def inboxes_of(job: StreamJob, folder: str) -> list[Inbox]:
+    """The job's inboxes: one subfolder per input table, named like the table."""
+    return [Inbox(job.catalog.spark, table, f"{folder}/{table}") for table in job.tables]
+
+
+def replay(job: StreamJob, batches: int = 3) -> DataFrame:
+    """Feed all stored rows of a job's input tables to it in batches, and return its result.
 
     The job stops after every batch and resumes from its checkpoint for the next.
     """
-    spark = catalog.spark
-    inboxes = [Inbox(spark, table, scratch_path(spark, table)) for table in tables]
-    for number in range(batches):
-        for inbox in inboxes:
-            rows = catalog[inbox.table]
-            inbox.deliver(rows.where(F.pmod(F.xxhash64(*rows.columns), batches) == number))
-        job.catch_up(*(inbox.stream() for inbox in inboxes))
+    with scratch_scope(job.catalog.spark):
+        inboxes = inboxes_of(job, scratch_path(job.catalog.spark, "inbox"))
+        for number in range(batches):
+            for inbox in inboxes:
+                rows = job.catalog[inbox.table]
+                inbox.deliver(rows.where(F.pmod(F.xxhash64(*rows.columns), batches) == number))
+            job.catch_up(*(inbox.stream() for inbox in inboxes))
     return job.result()

@@ -6,21 +6,55 @@ stop changes nothing.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shelflists.sources.scratch import scratch_scope
+from shelflists.catalog import Catalog
+from shelflists.sources.scratch import materialize, scratch_scope
 from shelflists.sources.versioned import Batch, VersionedTable
 
+# Without a watermark the state outgrows the heap, so it is kept in RocksDB.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in unset session settings for a block. A query keeps those that it starts with."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
 
 class StreamJob(ABC):
-    """A job that keeps its checkpoint, state and output under ``folder``, and resumes from it."""
+    """A job that keeps its checkpoint, state and output under ``folder``, and resumes from it.
+
+    ``tables`` names its input streams. It takes all other tables from the catalog.
+    """
 
-    def __init__(self, folder: str) -> None:
+    tables: ClassVar[tuple[str, ...]] = ("circulation",)
+
+    def __init__(self, catalog: Catalog, folder: str) -> None:
+        self.catalog = catalog
         self.folder = folder.rstrip("/")
 
+    def _table(self, name: str, schema: str, part: Column | None = None) -> VersionedTable:
+        return VersionedTable(self.catalog.spark, f"{self.folder}/{name}", schema, part)
+
     @abstractmethod
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
         """The job's processing of its input streams."""
@@ -32,7 +66,8 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start or resume with a trigger such as ``processingTime="5 minutes"``."""
         writer = self.writer(*streams).option("checkpointLocation", f"{self.folder}/checkpoint")
-        return writer.trigger(**trigger).start()
+        with _defaults(streams[0].sparkSession, _STATE_SETTINGS):
+            return writer.trigger(**trigger).start()
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process everything that has arrived, then stop."""
@@ -55,10 +90,7 @@ def merge_into(
     """Merge the updated rows of a stateful stream into a table, batch by batch."""
 
     def absorb(rows: DataFrame, batch: Batch) -> None:
-        if table.manifest().has(batch):
-            # Spark rebuilds its own state only while a batch is read, so a replay is read too.
-            rows.write.format("noop").mode("append").save()
-        else:
-            table.merge(rows, combine, batch)
+        # Spark updates its state as the batch is read, so read it once, even if it is a replay.
+        table.merge(materialize(rows, "updates"), combine, batch)
 
     return each_batch(updates, absorb)

@@ -13,15 +13,15 @@ from shelflists.plans import new_titles, recent_returns, top_loans
 from shelflists.plans.builtin import BRANCH_TYPES, LOAN_TYPES
 from shelflists.plans.list_types import NewTitles, RecentReturns, TopLoans, of_family
 from shelflists.plans.lists import ListContents, side_by_side
-from shelflists.sources.versioned import Batch, VersionedTable
+from shelflists.sources.versioned import Batch
 from shelflists.streaming.job import StreamJob, each_batch
 
 
 class LoanLists(StreamJob):
     """Keeps the stored recently-returned and most-borrowed lists current as loans arrive.
 
-    The state is each ranking's pool of returns or its loan counts. Every batch applies the
-    current titles to the original lists, so a list that loses all its titles gets its old ones back.
+    The state is each ranking's pool of returns or its loan counts. Every batch applies the current
+    titles to the original lists, so a list that loses all its titles gets its old ones back.
     """
 
     def __init__(
@@ -31,14 +31,12 @@ class LoanLists(StreamJob):
         as_of: datetime,
         types: Sequence[RecentReturns | TopLoans] = LOAN_TYPES,
     ) -> None:
-        super().__init__(folder)
-        self._catalog = catalog
+        super().__init__(catalog, folder)
         self._as_of = as_of
         self._types = types
         self._store = ListStore(self.folder, catalog["bucket_item"])
-        state = partial(VersionedTable, catalog.spark)
-        self._pools = state(f"{self.folder}/pools", recent_returns.POOL_SCHEMA)
-        self._counts = state(f"{self.folder}/counts", top_loans.COUNT_SCHEMA)
+        self._pools = self._table("pools", recent_returns.POOL_SCHEMA)
+        self._counts = self._table("counts", top_loans.COUNT_SCHEMA)
 
     def writer(self, loans: DataFrame) -> DataStreamWriter:
         return each_batch(loans, self._absorb)
@@ -52,19 +50,19 @@ class LoanLists(StreamJob):
             for kind, absorb in ((RecentReturns, self._rank_returns), (TopLoans, self._rank_loans))
             if (members := of_family(self._types, kind))
         ]
-        titles = side_by_side(self._catalog.spark, families)
-        contents = ListContents(self._catalog, self._types, titles)
-        self._store.table.replace(contents.applied_to(self._catalog["bucket_item"]), batch=batch)
+        titles = side_by_side(self.catalog.spark, families)
+        contents = ListContents(self.catalog, self._types, titles)
+        self._store.table.replace(contents.applied_to(self.catalog["bucket_item"]), batch=batch)
 
     def _rank_returns(
         self, types: Sequence[RecentReturns], loans: DataFrame, batch: Batch
     ) -> DataFrame:
-        candidates = recent_returns.pool_candidates(self._catalog, types, loans)
+        candidates = recent_returns.pool_candidates(self.catalog, types, loans)
         self._pools.merge(candidates, partial(recent_returns.latest_returns, types=types), batch)
         return recent_returns.rank_pools(types, self._pools.read())
 
     def _rank_loans(self, types: Sequence[TopLoans], loans: DataFrame, batch: Batch) -> DataFrame:
-        counts = top_loans.count_loans(self._catalog, types, loans, self._as_of)
+        counts = top_loans.count_loans(self.catalog, types, loans, self._as_of)
         self._counts.merge(counts, top_loans.sum_counts, batch)
         return top_loans.rank_counts(types, self._counts.read())
 
@@ -72,17 +70,17 @@ class LoanLists(StreamJob):
 class NewTitleLists(StreamJob):
     """Keeps new-title lists current as copies are catalogued. The state is only the pools."""
 
+    tables = ("item_copy",)
+
     def __init__(
         self, catalog: Catalog, folder: str, types: Sequence[NewTitles] = BRANCH_TYPES
     ) -> None:
         if not all(list_type.dated_by_pool for list_type in types):
             raise ValueError("only types that are dated by their pool can follow a stream")
-        super().__init__(folder)
-        self._catalog = catalog
+        super().__init__(catalog, folder)
         self._types = types
-        self._pools = VersionedTable(catalog.spark, f"{self.folder}/pools", new_titles.POOL_SCHEMA)
-        schema = "bucket long, rank long, record long, list_date date"
-        self._lists = VersionedTable(catalog.spark, f"{self.folder}/lists", schema)
+        self._pools = self._table("pools", new_titles.POOL_SCHEMA)
+        self._lists = self._table("lists", "bucket long, rank long, record long, list_date date")
 
     def writer(self, copies: DataFrame) -> DataStreamWriter:
         return each_batch(copies, self._absorb)
@@ -91,7 +89,7 @@ class NewTitleLists(StreamJob):
         return self._lists.read()
 
     def _absorb(self, copies: DataFrame, batch: Batch) -> None:
-        candidates = new_titles.pool_candidates(self._catalog, self._types, copies)
+        candidates = new_titles.pool_candidates(self.catalog, self._types, copies)
         self._pools.merge(candidates, partial(new_titles.newest_copies, types=self._types), batch)
-        titles = new_titles.rank_pools(self._catalog, self._types, self._pools.read())
-        self._lists.replace(ListContents(self._catalog, self._types, titles).items(), batch=batch)
+        titles = new_titles.rank_pools(self.catalog, self._types, self._pools.read())
+        self._lists.replace(ListContents(self.catalog, self._types, titles).items(), batch=batch)

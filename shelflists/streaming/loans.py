@@ -1,6 +1,6 @@
 """Live views of the loan stream: latest returns, weekly charts and intake quality."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -14,7 +14,7 @@ from shelflists.operators.ranking import highest_first, top_k
 from shelflists.plans.list_types import RecentReturns
 from shelflists.plans.recent_returns import latest_by_library, latest_first
 from shelflists.sources.scratch import materialize_counted
-from shelflists.sources.versioned import Batch, VersionedTable
+from shelflists.sources.versioned import Batch
 from shelflists.streaming.job import StreamJob, each_batch, merge_into
 
 # Windows are aligned to 1 January 1970, a Thursday; this shift makes them end on Mondays.
@@ -25,14 +25,13 @@ class LatestReturns(StreamJob):
     """Keeps every scope's latest returns of catalogued copies. The feed is its own state."""
 
     def __init__(self, catalog: Catalog, folder: str, slots: int = RecentReturns.pool) -> None:
-        super().__init__(folder)
-        self._catalog = catalog
+        super().__init__(catalog, folder)
         self._slots = slots
         schema = (
             "scope_id long, slot long, target_copy long, checkin_scan_time timestamp_ntz,"
             " record long"
         )
-        self._feed = VersionedTable(catalog.spark, f"{self.folder}/feed", schema)
+        self._feed = self._table("feed", schema)
 
     def writer(self, loans: DataFrame) -> DataStreamWriter:
         return each_batch(loans, self._absorb)
@@ -41,8 +40,8 @@ class LatestReturns(StreamJob):
         return self._feed.read()
 
     def _absorb(self, loans: DataFrame, batch: Batch) -> None:
-        latest = latest_by_library(self._catalog, loans, self._slots)
-        self._feed.merge(self._catalog.tree.in_scopes(latest, "circ_lib"), self._keep_latest, batch)
+        latest = latest_by_library(self.catalog, loans, self._slots)
+        self._feed.merge(self.catalog.tree.in_scopes(latest, "circ_lib"), self._keep_latest, batch)
 
     def _keep_latest(self, returns: DataFrame) -> DataFrame:
         ranked = top_k(returns, ["scope_id"], latest_first(), self._slots)
@@ -57,11 +56,10 @@ class WeeklyCharts(StreamJob):
     """
 
     def __init__(self, catalog: Catalog, folder: str, places: int = LIST_PLACES) -> None:
-        super().__init__(folder)
+        super().__init__(catalog, folder)
         self._places = places
         schema = "as_of date, circ_lib long, rank long, record long, loans long"
-        path = f"{self.folder}/charts"
-        self._charts = VersionedTable(catalog.spark, path, schema, part=month_label("as_of"))
+        self._charts = self._table("charts", schema, part=month_label("as_of"))
 
         # A stream cannot be sampled, so the stored loan history tells which copies are hot.
         records, size = materialize_counted(copy_records(catalog), "copy-records")
@@ -98,10 +96,10 @@ class LoanIntake(StreamJob):
     _KEY = ("circ_lib", "loan_day")
     _COUNTS = ("n_rows", "n_repeats", "n_late")
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(folder)
+    def __init__(self, catalog: Catalog, folder: str) -> None:
+        super().__init__(catalog, folder)
         schema = "circ_lib long, loan_day date, n_rows long, n_repeats long, n_late long"
-        self._intake = VersionedTable(spark, f"{self.folder}/intake", schema)
+        self._intake = self._table("intake", schema)
 
     def writer(self, loans: DataFrame) -> DataStreamWriter:
         rows = loans.dropna(subset=["circ_lib", "xact_start"])

@@ -1,6 +1,6 @@
 """Matching notice events with their rendered outputs as both arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelflists.notices.digests import matched_outputs
@@ -10,15 +10,12 @@ from shelflists.streaming.job import StreamJob
 class NoticeOutputs(StreamJob):
     """Appends each notice once per template and day, whichever half of it arrives first."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(folder)
-        self._spark = spark
-        self._path = f"{self.folder}/notices"
+    tables = ("trigger_event", "event_output")
 
     def writer(self, events: DataFrame, outputs: DataFrame) -> DataStreamWriter:
         notices = matched_outputs(events, outputs)
-        return notices.writeStream.format("parquet").option("path", self._path)
+        return notices.writeStream.format("parquet").option("path", f"{self.folder}/notices")
 
     def result(self) -> DataFrame:
         schema = "event_def long, run_day date, output_id long, data string"
-        return self._spark.read.schema(schema).parquet(self._path)
+        return self.catalog.spark.read.schema(schema).parquet(f"{self.folder}/notices")

@@ -22,8 +22,7 @@ def stream_refresh_lists(
 ) -> DataFrame:
     """Keep the stored recently-returned and most-borrowed lists current while loans arrive."""
     catalog = ParquetCatalog(spark, data_dir)
-    job = LoanLists(catalog, output or output_path(spark, "loan-lists"), as_of)
-    return replay(job, catalog, ["circulation"])
+    return replay(LoanLists(catalog, output or output_path(spark, "loan-lists"), as_of))
 
 
 def stream_new_titles_branch(
@@ -31,8 +30,7 @@ def stream_new_titles_branch(
 ) -> DataFrame:
     """Keep every branch's new-titles list current while newly catalogued copies arrive."""
     catalog = ParquetCatalog(spark, data_dir)
-    job = NewTitleLists(catalog, output or output_path(spark, "new-title-lists"))
-    return replay(job, catalog, ["item_copy"])
+    return replay(NewTitleLists(catalog, output or output_path(spark, "new-title-lists")))
 
 
 def stream_latest_returns(
@@ -40,26 +38,24 @@ def stream_latest_returns(
 ) -> DataFrame:
     """Keep a live feed of the 200 latest returns for every unit."""
     catalog = ParquetCatalog(spark, data_dir)
-    job = LatestReturns(catalog, output or output_path(spark, "latest-returns"))
-    return replay(job, catalog, ["circulation"])
+    return replay(LatestReturns(catalog, output or output_path(spark, "latest-returns")))
 
 
 def stream_top_loans(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep each library's weekly chart of the most borrowed titles over a sliding 14 days."""
     catalog = ParquetCatalog(spark, data_dir)
-    job = WeeklyCharts(catalog, output or output_path(spark, "weekly-charts"))
-    return replay(job, catalog, ["circulation"])
+    return replay(WeeklyCharts(catalog, output or output_path(spark, "weekly-charts")))
 
 
 def stream_loan_intake(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count each library's daily loan rows, double scans and rows too late for the next refresh."""
-    job = LoanIntake(spark, output or output_path(spark, "loan-intake"))
-    return replay(job, ParquetCatalog(spark, data_dir), ["circulation"])
+    catalog = ParquetCatalog(spark, data_dir)
+    return replay(LoanIntake(catalog, output or output_path(spark, "loan-intake")))
 
 
 def stream_notice_outputs(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Match notice events with their outputs, and emit each notice once per template and day."""
-    job = NoticeOutputs(spark, output or output_path(spark, "notice-outputs"))
-    return replay(job, ParquetCatalog(spark, data_dir), ["trigger_event", "event_output"])
+    catalog = ParquetCatalog(spark, data_dir)
+    return replay(NoticeOutputs(catalog, output or output_path(spark, "notice-outputs")))

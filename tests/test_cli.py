@@ -43,6 +43,19 @@ def test_a_night_of_jobs(spark, library, tmp_path):
     assert spark.read.parquet(str(tmp_path / "idle")).count() == 2
 
 
+def test_a_stream_keeps_lists_that_the_other_commands_can_read(spark, library, tmp_path):
+    library.loan(library.copy(1), checkin_scan_time=JUNE)
+    bucket = library.bucket("recentreturned", stored=[9])
+    catalog = library.catalog()
+    catalog["circulation"].write.parquet(str(tmp_path / "inbox/circulation"))
+    places = {"source": catalog.folder, "target": tmp_path / "lists"}
+
+    run("stream", job="loan-lists", **places, inbox=tmp_path / "inbox", as_of="2016-07-01")
+    run("feed", **places, output=tmp_path / "feed")
+    feed = spark.read.json(str(tmp_path / "feed")).selectExpr("bucket", "entries.record")
+    assert feed.collect() == [(bucket, [1])]
+
+
 @pytest.mark.usefixtures("spark")
 @pytest.mark.parametrize(
     ("arguments", "message"),
@@ -55,6 +68,7 @@ def test_a_night_of_jobs(spark, library, tmp_path):
         ("refresh-branches --source= --target=b --log=c", "cannot be empty"),
         ("refresh-database --connection=/no/such.json --log=c --as-of=2016-07-01", "such.json"),
         ("snapshot --output=a", "either --source or --connection"),
+        ("stream --job=loan-lists --source=a --inbox=b --target=c", "needs --as-of"),
         ("query nothing --source=a", "invalid choice"),
         ("query route_lists --source=a --as-of=2016-07-01", "takes no as-of time"),
     ],

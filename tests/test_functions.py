@@ -89,7 +89,7 @@ def test_times_ignore_daylight_saving(spark):
         times.closing_day("start"),
         times.closing_day("midnight"),
         times.month_label("start"),
-    ).first() == (21.5, date(2016, 3, 14), date(2016, 3, 14), "2016-03")
+    ).first() == (21.5, date(2016, 3, 14), date(2016, 3, 14), 201603)
 
 
 def test_zoned_times_are_refused():

@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
 from shelflists.sources import files, scratch
-from shelflists.sources.versioned import Batch, VersionedTable
+from shelflists.sources.versioned import Batch, ConcurrentWrite, VersionedTable
 from tests.support import as_bag, bag, frame
 
 SCHEMA = "month string, loans long"
@@ -48,6 +48,22 @@ def test_a_write_that_fails_midway_changes_nothing(spark, table):
     assert not table.manifest().has(Batch("feed"))
 
 
+def test_a_slower_writer_cannot_undo_a_faster_one(spark, table):
+    def overtaken(stored):
+        table.replace(frame(spark, [("may", 1)], SCHEMA))
+        return stored
+
+    with pytest.raises(ConcurrentWrite):
+        table.update(overtaken)
+    assert bag(table.read()) == as_bag([("may", 1)])
+
+
+def test_the_latest_version_is_found(table):
+    for version in range(10):
+        assert table.manifest().version == version
+        table.update(lambda stored: stored)
+
+
 def test_old_versions_are_reported_but_never_deleted(spark, table):
     for loans in (1, 2):
         table.replace(frame(spark, [("may", loans)], SCHEMA))

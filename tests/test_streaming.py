@@ -2,10 +2,12 @@
 
 from dataclasses import replace
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shelflists.catalog import Catalog
 from shelflists.plans import builtin
 from shelflists.sources.schemas import SCHEMAS
 from shelflists.sources.versioned import VersionedTable
@@ -37,7 +39,7 @@ def arrive(spark, tmp_path):
 @pytest.fixture
 def crash_and_resume(monkeypatch):
     """Kills a job between its first commit and Spark's record of the batch, and reruns it."""
-    commit = VersionedTable.replace
+    commit = VersionedTable.update
 
     def commit_and_crash(*args, **kwargs):
         commit(*args, **kwargs)
@@ -45,7 +47,7 @@ def crash_and_resume(monkeypatch):
 
     def run(job, stream):
         with monkeypatch.context() as patch:
-            patch.setattr(VersionedTable, "replace", commit_and_crash)
+            patch.setattr(VersionedTable, "update", commit_and_crash)
             with pytest.raises(StreamingQueryException, match="power cut"):
                 job.catch_up(stream)
         job.catch_up(stream)
@@ -82,8 +84,15 @@ def test_late_loans_lift_a_title_into_old_charts(library, folder, arrive, crash_
     )
 
 
+def test_state_is_kept_off_the_heap_without_changing_the_session(spark, folder, arrive):
+    settings = spark.conf.getAll
+    LoanIntake(Catalog(spark, {}), folder).catch_up(arrive("circulation", loan(1)))
+    assert list(Path(folder).glob("checkpoint/state/**/*.changelog"))
+    assert spark.conf.getAll == settings
+
+
 def test_double_scans_are_caught_across_batches(spark, folder, arrive, crash_and_resume):
-    job = LoanIntake(spark, folder)
+    job = LoanIntake(Catalog(spark, {}), folder)
     late = loan(1, created=AS_OF)
     job.catch_up(arrive("circulation", loan(None), late, loan(1, start=None)))
     crash_and_resume(job, arrive("circulation", loan(None), late, loan(1, created=JUNE)))
@@ -126,7 +135,7 @@ def test_a_newer_copy_pushes_a_title_off_a_list(library, folder, arrive, crash_a
 
 
 def test_a_notice_is_written_once_whichever_half_comes_first(spark, folder, arrive):
-    job = NoticeOutputs(spark, folder)
+    job = NoticeOutputs(Catalog(spark, {}), folder)
     job.catch_up(
         arrive("trigger_event", (7, 1, JUNE), (7, 3, JUNE), (None, 2, JUNE)),
         arrive("event_output", (2, None), (3, "c")),
