@@ -8,6 +8,7 @@ from datetime import date, datetime
 from pathlib import Path
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from shelflists.catalog import ParquetCatalog
@@ -27,6 +28,11 @@ from shelflists.streaming.lists import LoanLists, NewTitleLists
 from shelflists.streaming.loans import LatestReturns, LoanIntake, WeeklyCharts
 from shelflists.streaming.notices import NoticeOutputs
 
+_PATH_FAULTS = {
+    "PATH_NOT_FOUND": "{path} does not exist",
+    "PATH_ALREADY_EXISTS": "{outputPath} exists already; results go to new folders only",
+}
+
 _STREAM_JOBS = {
     "loan-lists": LoanLists,
     "new-title-lists": NewTitleLists,
@@ -209,3 +215,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         args.run(build_session(), args)
     except ValueError as error:
         parser.error(str(error))
+    except AnalysisException as error:
+        if error.getCondition() not in _PATH_FAULTS:
+            raise
+        parser.error(_PATH_FAULTS[error.getCondition()].format_map(error.getMessageParameters()))

@@ -8,17 +8,30 @@ KIDS_WORDS = ("Children", "CHILDREN", "JUV", "Juvenile", "YOUTH", "Youth")
 VIDEO_WORDS = ("DVD", "Video")
 MAGAZINE_WORDS = ("Magazines", "MAGAZINES", "PERIODICALS", "ADULTOS ESPANOL REVISTAS")
 
-# Whole names of the magazine and storage shelves that general new-title lists pass over.
-MAGAZINE_AND_STORAGE_SHELVES = (
+# Whole names of the magazine and storage shelves that the general new-title lists pass over.
+SKIPPED_IN_CONSORTIUM = (
     "Magazines",
     "MAGAZINES",
     "PERIODICALS",
+    "Periodicals",
     "ADULT MAGAZINES",
     "Stacks",
     "Storage",
     "CHILDREN'S MAGAZINES",
     "ADULTOS ESPANOL REVISTAS",
 )
+SKIPPED_IN_SYSTEM = (
+    "Magazines",
+    "MAGAZINES",
+    "PERIODICALS",
+    "ADULT MAGAZINES",
+    "Adult Magazines",
+    "Stacks",
+    "Storage",
+    "CHILDREN'S MAGAZINES",
+    "Young Adult Magazines",
+    "ADULTOS ESPANOL REVISTAS",
+)
 
 # Whole names of the shelves that are for children but hold magazines.
 KIDS_MAGAZINE_SHELVES = ("Juvenile Magazines", "CHILDREN'S MAGAZINES")
@@ -30,7 +43,5 @@ VIDEO = TextRule(contains=VIDEO_WORDS)
 MAGAZINE = TextRule(contains=MAGAZINE_WORDS)
 NO_MAGAZINE = TextRule(lacks=MAGAZINE_WORDS)
 NO_VIDEO_OR_MAGAZINE = TextRule(lacks=VIDEO_WORDS + MAGAZINE_WORDS)
-GENERAL_IN_CONSORTIUM = TextRule(none_of=(*MAGAZINE_AND_STORAGE_SHELVES, "Periodicals"))
-GENERAL_IN_SYSTEM = TextRule(
-    none_of=(*MAGAZINE_AND_STORAGE_SHELVES, "Adult Magazines", "Young Adult Magazines")
-)
+GENERAL_IN_CONSORTIUM = TextRule(none_of=SKIPPED_IN_CONSORTIUM)
+GENERAL_IN_SYSTEM = TextRule(none_of=SKIPPED_IN_SYSTEM)

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from shelflists.catalog import Catalog
 from shelflists.functions.marc_xml import title_and_author
-from shelflists.operators.joins import bounded, fits_broadcast, lookup
+from shelflists.operators.joins import fits_broadcast, lookup, restrict
 from shelflists.plans.builtin import ALL_TYPES
 from shelflists.plans.list_types import ListType
 from shelflists.plans.routing import managed_items
-from shelflists.sources.scratch import materialize_counted
+from shelflists.sources.scratch import materialize, materialize_counted
 
 # Far more than a refresh puts on a list. A longer list continues on further pages.
 ENTRIES_PER_PAGE = 100_000
@@ -21,14 +21,11 @@ def display_entries(
     catalog: Catalog, stored: DataFrame, types: Sequence[ListType] = ALL_TYPES
 ) -> DataFrame:
     """``bucket``, ``record``, ``title`` and ``author``. Each listed record is parsed once."""
-    items, size = materialize_counted(managed_items(catalog, types, stored), "listed")
-    listed = bounded(items.select("record").distinct(), size)
-    names = (
-        catalog["record_entry"]
-        .withColumnRenamed("id", "record")
-        .join(listed, "record", "left_semi")
-        .select("record", title_and_author().alias("names"))
-    )
+    items = materialize(managed_items(catalog, types, stored), "items")
+    listed, size = materialize_counted(items.select("record").distinct(), "listed")
+    entries = catalog["record_entry"].withColumnRenamed("id", "record")
+    entries = restrict(entries, listed, "record", size)
+    names = entries.select("record", title_and_author().alias("names"))
     named = lookup(items, names, "record", "left", small=False)
     return named.select("bucket", "record", "names.title", "names.author")
 

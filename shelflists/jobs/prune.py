@@ -8,7 +8,7 @@ from shelflists.catalog import Catalog
 from shelflists.jobs.store import ListStore
 from shelflists.operators.holdings import available_records
 from shelflists.operators.joins import lookup
-from shelflists.operators.replacing import STORED_TITLE, replace_nonempty
+from shelflists.operators.replacing import replace_nonempty, stored_titles
 from shelflists.plans.builtin import ALL_TYPES
 from shelflists.plans.list_types import ListType
 from shelflists.plans.routing import managed_items
@@ -22,11 +22,16 @@ def prune(catalog: Catalog, store: ListStore, types: Sequence[ListType] = ALL_TY
     """
 
     def without_unavailable(stored: DataFrame) -> DataFrame:
-        small = catalog.is_small("call_number")
-        available = lookup(stored, available_titles, STORED_TITLE, "left_semi", small=small)
-        survivors = materialize(managed_items(catalog, types, available), "survivors")
+        survivors = lookup(
+            managed_items(catalog, types, stored),
+            available_records(catalog),
+            "record",
+            "left_semi",
+            small=catalog.is_small("call_number"),
+            like=stored_titles(stored),
+        )
+        survivors = materialize(survivors, "survivors")
         return replace_nonempty(stored, survivors, small=catalog.is_small("record_bucket"))
 
-    available_titles = available_records(catalog).toDF(STORED_TITLE)
     store.update(without_unavailable)
     return store.read()

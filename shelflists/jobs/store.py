@@ -53,4 +53,4 @@ class ListStore:
         if not current.version or current.parts.keys() - set(self.shards):
             # The table is new or was divided differently, so it is laid out in these shards first.
             self.update(lambda stored: stored)
-        self.table.update(lambda stored: change(stored).where(self.in_shard(shard)), [shard], batch)
+        self.table.update(change, [shard], batch)

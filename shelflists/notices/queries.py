@@ -16,7 +16,7 @@ def notice_digest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def notice_digest_parts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same digests' bodies in ordered pieces of bounded size, for days of any volume."""
+    """The daily digests' bodies in ordered pieces of bounded size, for days of any volume."""
     catalog = ParquetCatalog(spark, data_dir)
     return digests.digest_parts(catalog["trigger_event"], catalog["event_output"])
 

@@ -15,6 +15,11 @@ def document(body: str) -> str:
                || '<file type=''notice''>' || {body} || '</file>'"""
 
 
+MATCHED_OUTPUTS = f"""{REQUESTS}
+SELECT event_def, run_day, id AS output_id, coalesce(data, '') AS data
+FROM requests JOIN event_output ON id = template_output
+"""
+
 NOTICE_DIGEST = f"""{REQUESTS}
 SELECT event_def, run_day, count(id) AS n_outputs, {document(BODY)} AS xml
 FROM requests LEFT JOIN event_output ON id = template_output

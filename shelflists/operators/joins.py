@@ -82,17 +82,24 @@ def salted_join(
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", *, small: bool
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    *,
+    small: bool,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Follow a link from ``rows``, where one value may dominate, to ``table``.
 
     ``small`` is the outcome of a size check on ``table``: it is broadcast if so, and met in a
-    salted shuffle if not. ``how`` is an inner, left, semi or anti join.
+    salted shuffle if not. ``how`` is an inner, left, semi or anti join. If ``rows`` are costly to
+    compute twice, ``like`` is a stored table with the same hot keys to sample instead.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if small:
         return rows.join(F.broadcast(table), keys, how)
-    return salted_join(rows, table, keys, how, hot_keys(rows, keys))
+    return salted_join(rows, table, keys, how, hot_keys(rows if like is None else like, keys))
 
 
 def restrict(table: DataFrame, wanted: DataFrame, key: str, max_rows: int) -> DataFrame:

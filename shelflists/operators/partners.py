@@ -57,76 +57,86 @@ def _ordinary_pairs(borrowed: DataFrame) -> DataFrame:
     )
 
 
+class _Stored:
+    """A materialized table, which knows whether it is small enough to broadcast."""
+
+    def __init__(self, rows: DataFrame, label: str) -> None:
+        self.rows, self.size = materialize_counted(rows, label)
+        self.small = fits_broadcast(self.rows, self.size)
+
+
 class _HeavyBorrowers:
     """What the very active borrowers add to the pair counts.
 
     Titles with the same set of heavy borrowers form one *kind*, named by its highest title, and
     counting is done between kinds. One borrower of a million titles thus makes a single kind.
+    Each kind also keeps its busiest borrower out of the pairing, to be added by a look-up.
     """
 
     def __init__(self, borrowed: DataFrame) -> None:
-        # Two 64-bit digests and the size identify a set without gathering it in one place.
-        digests = [F.bit_xor(F.xxhash64(F.lit(seed), "usr")) for seed in (1, 2)]
-        signature = ["size", "digest_1", "digest_2"]
-        signed = borrowed.groupBy("record").agg(F.count("*"), *digests).toDF("record", *signature)
-        signed, titles = materialize_counted(signed, "signatures")
-        self._small = fits_broadcast(signed, titles)
-
-        names = signed.groupBy(*signature).agg(F.max("record").alias("kind"))
-        kinds = lookup(signed, names, signature, small=self._small)
-        self._kinds = materialize(kinds.select("record", "kind", "size"), "kinds")
-        members = borrowed.withColumnRenamed("record", "kind")
-        members = lookup(members, names.select("kind"), "kind", "left_semi", small=self._small)
-        self._members, self._memberships = materialize_counted(members, "kind-members")
-
-    def _shared(self, kind_pairs: DataFrame) -> DataFrame:
-        """How many ``heavy`` borrowers each distinct ``low_kind`` and ``high_kind`` share."""
-        # Each pair tries the members of its smaller set against the larger one.
-        low, high = F.struct("low_size", "low_kind"), F.struct("high_size", "high_kind")
-        low, high = (end.cast("struct<size:long,kind:long>") for end in (low, high))
-        probes = kind_pairs.select(
-            "low_kind",
-            "high_kind",
-            F.least(low, high)["kind"].alias("kind"),
-            F.greatest(low, high)["kind"].alias("larger"),
-        ).distinct()
-        members = self._members.select("kind", "usr")
-        small = fits_broadcast(members, self._memberships)
-        tried = lookup(materialize(probes, "kind-pairs"), members, "kind", small=small)
-        larger = members.withColumnRenamed("kind", "larger")
-        common = lookup(tried, larger, ["larger", "usr"], "left_semi", small=small)
-        return common.groupBy("low_kind", "high_kind").agg(F.count("*").alias("heavy"))
+        """``borrowed`` has ``usr``, ``record`` and the borrower's number of ``titles``."""
+        borrowed = materialize(borrowed, "heavy-loans")
+
+        # Two 64-bit digests identify a set of borrowers without gathering it in one place.
+        digests = {f"digest_{n}": F.bit_xor(F.xxhash64(F.lit(n), "usr")) for n in (1, 2)}
+        signed = borrowed.groupBy("record").agg(
+            F.max(F.struct("titles", "usr")).alias("busiest"),
+            *(digest.alias(name) for name, digest in digests.items()),
+        )
+        signed = _Stored(signed, "signatures")
+        names = signed.rows.groupBy(*digests).agg(F.max("record").alias("kind"))
+        kinds = lookup(signed.rows, names, list(digests), small=signed.small)
+        self._kinds = _Stored(kinds.select("record", "kind", "busiest"), "kinds")
+
+        namesakes = self._kinds.rows.where(F.col("record") == F.col("kind"))
+        members = lookup(borrowed, namesakes, "record", small=self._kinds.small)
+        paired = (F.col("usr") != F.col("busiest.usr")).alias("paired")
+        self._members = _Stored(members.select("kind", "usr", paired), "kind-members")
+        met = shared_groups(self._members.rows.where("paired"), "usr", "kind", self._members.size)
+        self._met = _Stored(met, "kind-pairs")
+
+    def _with_busiest(self, pairs: DataFrame) -> DataFrame:
+        """Add the kinds of both titles, and count in a borrower that the pairing left out.
+
+        Of the two titles' busiest borrowers, only the less busy one can have borrowed both.
+        """
+        rows = pairs
+        for end in ("low", "high"):
+            kinds = self._kinds.rows.toDF(end, f"{end}_kind", f"{end}_busiest")
+            rows = lookup(rows, kinds, end, "left", small=self._kinds.small, like=pairs)
+        less_busy = F.least("low_busiest", "high_busiest")
+        other = F.when(less_busy == F.col("low_busiest"), F.col("high_kind"))
+        probe = {"usr": less_busy["usr"], "kind": other.otherwise(F.col("low_kind"))}
+        rows = materialize(rows.withColumns(probe), "title-pairs")
+        rows = lookup(rows, self._members.rows, list(probe), "left", small=self._members.small)
+        has_both = F.col("paired").isNotNull().cast("long")
+        return rows.withColumn("borrowers", F.col("borrowers") + has_both).drop(*probe)
 
     def added_to(self, pairs: DataFrame) -> DataFrame:
         """The pairs of ``low`` and ``high`` title with their heavy borrowers counted in."""
-        for end in ("low", "high"):
-            kinds = self._kinds.toDF(end, f"{end}_kind", f"{end}_size")
-            pairs = lookup(pairs, kinds, end, "left", small=self._small)
-        pairs = materialize(pairs, "title-pairs")
-        shared, size = materialize_counted(self._shared(pairs.dropna()), "shared")
-        on = ["low_kind", "high_kind"]
-        counted = lookup(pairs, shared, on, "left", small=fits_broadcast(shared, size))
-        borrowers = F.col("borrowers") + F.coalesce("heavy", F.lit(0))
-        return counted.select("low", "high", borrowers.alias("borrowers"))
+        kinds = ("low_kind", "high_kind")
+        in_order = {"first_kind": F.least(*kinds), "last_kind": F.greatest(*kinds)}
+        both_heavy = F.col("low_kind").isNotNull() & F.col("high_kind").isNotNull()
+        rows = self._with_busiest(pairs).withColumns(in_order)
+        met = self._met.rows.toDF(*in_order, "shared")
+        rows = lookup(rows, met, list(in_order), "left", small=self._met.small)
+        borrowers = F.col("borrowers") + F.coalesce(F.when(both_heavy, F.col("shared")), F.lit(0))
+        return rows.select("low", "high", borrowers.alias("borrowers"))
 
     def best_partners(self, k: int) -> DataFrame:
         """Each title's best ``k`` partners when only heavy borrowers are counted."""
-        # Kinds that share two borrowers still meet if each leaves out its most active one.
-        busiest = F.max_by("usr", F.struct("titles", "usr")).alias("usr")
-        left_out = self._members.groupBy("kind").agg(busiest)
-        others = self._members.join(left_out, ["kind", "usr"], "left_anti")
-        meeting = shared_groups(others, "usr", "kind", self._memberships)
-        counted = self.added_to(meeting.select("low", "high", F.lit(0).alias("borrowers")))
+        counted = self._with_busiest(self._met.rows.withColumnRenamed("shared", "borrowers"))
         related = _both_ways(counted.where(F.col("borrowers") > 1), "kind", "other_kind")
 
         # Ties go to the higher title, so only a kind's highest titles can ever be listed. One
         # more than k is kept because a title is not its own partner.
-        related = top_k(related, ["kind"], [F.desc("borrowers"), F.desc("other_kind")], k + 1)
-        leaders = salted_top_k(self._kinds, ["kind"], [F.desc("record")], k + 1)
+        keep = k + 1
+        related = salted_top_k(related, ["kind"], [F.desc("borrowers"), F.desc("other_kind")], keep)
+        leaders = salted_top_k(self._kinds.rows, ["kind"], [F.desc("record")], keep)
         leaders = leaders.select("kind", "record").toDF("other_kind", "other_record")
-        offers = lookup(related.drop("rank"), leaders, "other_kind", small=self._small)
-        offers = first_k(offers, ["kind"], [F.desc("borrowers"), F.desc("other_record")], k + 1)
-        partners = lookup(self._kinds, offers, "kind", small=False)
+        offers = lookup(related.drop("rank"), leaders, "other_kind", small=self._kinds.small)
+        offers = first_k(offers, ["kind"], [F.desc("borrowers"), F.desc("other_record")], keep)
+        partners = lookup(self._kinds.rows, offers, "kind", small=False)
         partners = partners.where(F.col("record") != F.col("other_record"))
         return partners.select("record", "other_record", "borrowers")
 

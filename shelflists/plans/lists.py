@@ -105,7 +105,11 @@ class ListContents:
         number = partial(lookup, table=numbers, on=RANKING, small=self._small)
         return number(self.refreshed), number(self.titles)
 
-    def applied_to(self, stored: DataFrame) -> DataFrame:
-        """The next state of ``bucket_item``. A list without new titles keeps what it has."""
-        kept = clear_lists(stored, self.refreshed, small=self.catalog.is_small("record_bucket"))
-        return append_items(kept, self._hand_out(self.refreshed))
+    def applied_to(self, stored: DataFrame, lists: DataFrame | None = None) -> DataFrame:
+        """The next state of ``bucket_item``. A list without new titles keeps what it has.
+
+        ``lists`` limits the change to some of the refreshed lists.
+        """
+        lists = self.refreshed if lists is None else lists
+        kept = clear_lists(stored, lists, small=self.catalog.is_small("record_bucket"))
+        return append_items(kept, self._hand_out(lists))

@@ -15,6 +15,7 @@ from shelflists.operators.replacing import stored_titles
 from shelflists.plans.builtin import ALL_TYPES
 from shelflists.plans.list_types import ListType
 from shelflists.plans.routing import is_managed, managed_lists, with_owner_units
+from shelflists.sources.scratch import materialize
 
 
 def list_check(catalog: Catalog) -> DataFrame:
@@ -86,9 +87,6 @@ def titles_on_shelf(
     lists = with_owner_units(catalog, managed_lists(catalog, types)).select("bucket", "branch")
     items = stored_titles(catalog["bucket_item"]).dropna()
     placed = lookup(items, lists.dropna(), "bucket", small=catalog.is_small("record_bucket"))
-    return (
-        lookup(placed, stock, ["branch", "record"], "left", small=False)
-        .select("bucket", "record", "copies", "on_shelf")
-        .fillna(0)
-        .distinct()
-    )
+    placed = materialize(placed.distinct(), "placed-items")
+    stocked = lookup(placed, stock, ["branch", "record"], "left", small=False)
+    return stocked.select("bucket", "record", "copies", "on_shelf").fillna(0)

@@ -22,6 +22,8 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # A refresh compiles more plan fragments than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Spark describes the whole plan anew after every stage, for a web page that is turned off.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every column makes large plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

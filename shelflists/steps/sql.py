@@ -1,7 +1,7 @@
 """The single stages in DuckDB SQL, for the tests to compare with."""
 
 from shelflists.jobs.sql import refreshed_lists, with_new_titles
-from shelflists.notices.sql import REQUESTS, document
+from shelflists.notices.sql import MATCHED_OUTPUTS, document
 from shelflists.operators.sql import (
     COMMON,
     KIDS_SHELF,
@@ -80,10 +80,7 @@ SEMI_LOAN_ELIGIBLE = f"""{COMMON}
 SELECT target_copy, l.circ_lib, xact_start FROM circulation l JOIN copies c ON c.id = target_copy
 WHERE eligible AND shelf_open AND NOT {MAGAZINE_SHELF}
 """
-SEMI_EVENT_OUTPUTS = f"""{REQUESTS}
-SELECT event_def, run_day, id AS output_id, coalesce(data, '') AS data
-FROM requests JOIN event_output ON id = template_output
-"""
+SEMI_EVENT_OUTPUTS = MATCHED_OUTPUTS
 
 _RETURN_POOLS = lists.return_pool("system_scope")
 

@@ -1,7 +1,7 @@
 """The final results of the streaming jobs in DuckDB SQL, for the tests to compare with."""
 
 from shelflists.jobs.sql import refreshed_lists
-from shelflists.notices.sql import REQUESTS
+from shelflists.notices.sql import MATCHED_OUTPUTS
 from shelflists.operators.sql import COMMON
 from shelflists.plans.sql import NEW_TITLES_BRANCH, RANKINGS
 
@@ -41,7 +41,4 @@ WHERE circ_lib IS NOT NULL AND xact_start IS NOT NULL
 GROUP BY ALL
 """
 
-STREAM_NOTICE_OUTPUTS = f"""{REQUESTS}
-SELECT event_def, run_day, id AS output_id, coalesce(data, '') AS data
-FROM requests JOIN event_output ON id = template_output
-"""
+STREAM_NOTICE_OUTPUTS = MATCHED_OUTPUTS

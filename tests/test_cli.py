@@ -67,6 +67,7 @@ def test_a_stream_keeps_lists_that_the_other_commands_can_read(spark, library, t
         ("refresh-branches --source=/no/such/folder --target=b --log=c", "lacks the tables"),
         ("refresh-branches --source= --target=b --log=c", "cannot be empty"),
         ("refresh-database --connection=/no/such.json --log=c --as-of=2016-07-01", "such.json"),
+        ("prune --source=/no/such/folder --target=b", "bucket_item.parquet does not exist"),
         ("snapshot --output=a", "either --source or --connection"),
         ("stream --job=loan-lists --source=a --inbox=b --target=c", "needs --as-of"),
         ("query nothing --source=a", "invalid choice"),
@@ -78,3 +79,10 @@ def test_bad_arguments_end_with_a_message(capsys, arguments, message):
         main(arguments.split())
     assert exit_status.value.code == 2
     assert message in capsys.readouterr().err
+
+
+def test_an_existing_output_is_left_alone(library, capsys):
+    folder = library.write()
+    with pytest.raises(SystemExit):
+        run("query shelf_classes", source=folder, output=folder)
+    assert "exists already" in capsys.readouterr().err

@@ -7,7 +7,7 @@ import pytest
 
 from shelflists.notices.digests import all_digests, daily_digests
 from shelflists.notices.queries import notice_digest_parse
-from shelflists.streaming.sql import STREAM_NOTICE_OUTPUTS
+from shelflists.notices.sql import MATCHED_OUTPUTS
 from tests.support import as_bag, bag, run_sql
 
 DAY = date(2016, 2, 29)
@@ -68,7 +68,7 @@ def test_a_broken_fragment_does_not_spoil_its_day(library):
 
 def test_parsing_agrees_with_a_plain_xml_parser(spark, data_dir):
     expected = []
-    for *key, data in run_sql(STREAM_NOTICE_OUTPUTS, data_dir).fetchall():
+    for *key, data in run_sql(MATCHED_OUTPUTS, data_dir).fetchall():
         try:
             notices = ElementTree.fromstring(document(data).encode())
         except ElementTree.ParseError:

@@ -134,6 +134,15 @@ def test_partners_do_not_depend_on_who_counts_as_heavy(spark, heavy_titles):
     assert bag(partners) == brute_force_partners(baskets, 4)
 
 
+@pytest.mark.usefixtures("at_scale")
+def test_partners_of_heavy_borrowers_without_broadcasts(spark):
+    rng = random.Random(1)
+    baskets = [rng.sample(range(200), rng.choice([2, 5, 40, 40, 150])) for _ in range(30)]
+    borrowed = [(usr, record) for usr, basket in enumerate(baskets) for record in basket]
+    partners = co_borrowed(frame(spark, borrowed, "usr long, record long"), 100, heavy_titles=10)
+    assert bag(partners) == brute_force_partners(baskets, 100)
+
+
 def test_partners_of_enormous_borrowers_need_no_pairs(spark):
     # Pairing the titles of these two borrowers would take five billion rows.
     borrowed = spark.range(100_000).selectExpr("id % 2 AS usr", "id div 2 AS record")

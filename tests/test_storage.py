@@ -91,12 +91,14 @@ def test_a_scratch_scope_removes_only_its_own_tables(spark):
     with scratch.scratch_scope(spark):
         path = scratch.scratch_path(spark, "passing")
         scratch.write_table(spark.range(3), path)
-        assert path.startswith(spark.conf.get("spark.checkpoint.dir"))
+        assert path.startswith(scratch.shared_folder(spark))
     assert not os.path.exists(path)
     assert lasting.count() == 3
 
 
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared/"}, sparkContext=context)
+    assert scratch.shared_folder(named) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match=r"spark\.checkpoint\.dir"):
         scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
