@@ -6,7 +6,6 @@ together (power iteration clustering; Lin and Cohen, 2010). Averaging through th
 the work linear, since titles are never compared in pairs. K-means then cuts the themes.
 """
 
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer, StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, Window
@@ -18,11 +17,12 @@ from shelflists.functions import marc
 from shelflists.functions.availability import is_real_record
 from shelflists.operators.holdings import borrowed_titles
 from shelflists.operators.joins import bounded, hot_keys, salted_join
-from shelflists.operators.ranking import highest_first, top_k
-from shelflists.sources.scratch import materialize, materialize_counted
+from shelflists.operators.ranking import highest_first, salted_top_k, top_k
+from shelflists.sources.scratch import materialize, materialize_counted, materialize_measured
 
 _AXES = [f"axis_{number}" for number in range(16)]
 _AVERAGING_PASSES = 3
+_LEAST_WEIGHT = 0.01
 _NAME_WORDS = 3
 
 
@@ -36,40 +36,46 @@ class _TraitGraph:
             borrowed_titles(catalog, catalog["circulation"]), allowMissingColumns=True
         )
         links = links.select("record", F.xxhash64("word", "usr").alias("trait"), "word")
-        self.links = materialize(links, "traits")
+        titles = F.approx_count_distinct("record")
+        self.links, measured = materialize_measured(links, "traits", titles=titles)
+        self._titles = measured["titles"]
         self._hot = {end: hot_keys(self.links, [end]) for end in ("record", "trait")}
 
     def join(self, table: DataFrame, end: str) -> DataFrame:
         """The links with the columns of a table that has one row per title or per trait."""
         return salted_join(self.links, table, [end], "inner", self._hot[end])
 
-    def average(self, points: DataFrame, source: str, target: str) -> DataFrame:
-        """Place every node of one end at the mean of its neighbours at the other end."""
-        means = (F.avg(axis).cast("float").alias(axis) for axis in _AXES)
-        return self.join(points, source).groupBy(target).agg(*means)
-
-
-def _assign(graph: _TraitGraph, themes: int, seed: int) -> DataFrame:
-    """The ``theme`` of every title that has a trait."""
-    random_bits = F.xxhash64("record", F.lit(seed))
-    start = (F.getbit(random_bits, F.lit(bit)).alias(axis) for bit, axis in enumerate(_AXES))
-    traits = graph.links.select("trait", *start).groupBy("trait").avg(*_AXES).toDF("trait", *_AXES)
-    points = graph.average(traits, "trait", "record")
-    for _ in range(1, _AVERAGING_PASSES):
-        points = graph.average(graph.average(points, "record", "trait"), "trait", "record")
+    def place_titles(self, seed: int) -> DataFrame:
+        """Every title's final point, with its number of ``borrowers``."""
+        # At full weight, best-sellers and stop words would pull all themes together.
+        title_weight = (1 / F.sqrt(F.count("*"))).alias("weight")
+        rarity = F.log(F.lit(self._titles) / F.count("*"))
+        trait_weight = F.greatest(rarity, F.lit(_LEAST_WEIGHT)).alias("weight")
+        means = [(F.sum(F.col(x) * F.col("weight")) / F.sum("weight")).alias(x) for x in _AXES]
+        borrowers = F.count_if(F.col("word").isNull()).alias("borrowers")
+        random_bits = F.xxhash64("record", F.lit(seed))
+        start = {axis: F.getbit(random_bits, F.lit(bit)) for bit, axis in enumerate(_AXES)}
+
+        titles = self.links.groupBy("record").agg(title_weight).withColumns(start)
+        for _ in range(_AVERAGING_PASSES):
+            traits = self.join(titles, "record").groupBy("trait").agg(trait_weight, *means)
+            placed = self.join(traits, "trait").groupBy("record")
+            titles = placed.agg(title_weight, borrowers, *means)
+        return titles
+
+
+def _assign(points: DataFrame, themes: int, seed: int) -> DataFrame:
+    """Add the ``theme`` that each title's point falls in."""
     points, n_titles = materialize_counted(points, "title-points")
-    if n_titles < 2:
-        return points.select("record", F.lit(1).cast("long").alias("theme"))
-    clustering = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=_AXES, outputCol="point"),
-            StandardScaler(inputCol="point", outputCol="centred", withMean=True),
-            Normalizer(inputCol="centred", outputCol="features"),
-            KMeans(k=themes, seed=seed, maxIter=10),
-        ]
+    if min(n_titles, themes) < 2:
+        return points.withColumn("theme", F.lit(1).cast("long"))
+    vectors = VectorAssembler(inputCols=_AXES, outputCol="point").transform(points)
+    scaler = StandardScaler(inputCol="point", outputCol="centred", withMean=True).fit(vectors)
+    vectors = Normalizer(inputCol="centred", outputCol="features").transform(
+        scaler.transform(vectors)
     )
-    clustered = clustering.fit(points).transform(points)
-    return clustered.select("record", (F.col("prediction") + 1).cast("long").alias("theme"))
+    clustered = KMeans(k=themes, seed=seed, maxIter=10).fit(vectors).transform(vectors)
+    return clustered.withColumn("theme", (F.col("prediction") + 1).cast("long"))
 
 
 def _names(themed_links: DataFrame) -> DataFrame:
@@ -90,11 +96,11 @@ def theme_lists(
     ``name`` is made of the theme's most telling words, and ``theme_titles`` is its full size.
     """
     graph = _TraitGraph(catalog)
-    assigned = materialize(_assign(graph, themes, seed), "themes")
-    reach = graph.links.groupBy("record").agg(F.count_if(F.col("word").isNull()).alias("borrowers"))
+    assigned = _assign(graph.place_titles(seed), themes, seed)
+    assigned = materialize(assigned.select("record", "theme", "borrowers"), "themes")
     sizes = assigned.groupBy("theme").agg(F.count("*").alias("theme_titles"))
     return (
-        top_k(assigned.join(reach, "record"), ["theme"], highest_first("borrowers"), places)
+        salted_top_k(assigned, ["theme"], highest_first("borrowers"), places)
         .join(bounded(sizes, themes), "theme")
         .join(bounded(_names(graph.join(assigned, "record")), themes), "theme", "left")
         .select("theme", "name", "theme_titles", "rank", "record", "borrowers")

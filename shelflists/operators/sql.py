@@ -16,9 +16,9 @@ system_scope AS (
 ),
 copies AS (
     SELECT c.id, c.call_number, c.circ_lib, c.location, c.circ_modifier, c.create_date, n.record,
-           coalesce(c.opac_visible AND c.holdable AND c.circulate AND c.id <> -1, false) AS eligible,
+           (c.opac_visible AND c.holdable AND c.circulate AND c.id <> -1) IS TRUE AS eligible,
            s.name AS shelf_name, s.owning_lib AS shelf_lib, s.opac_visible AS shelf_visible,
-           coalesce(s.opac_visible AND s.holdable AND s.circulate, false) AS shelf_open
+           (s.opac_visible AND s.holdable AND s.circulate) IS TRUE AS shelf_open
     FROM item_copy c
     LEFT JOIN call_number n ON n.id = c.call_number AND n.record > 0
     LEFT JOIN copy_location s ON s.id = c.location

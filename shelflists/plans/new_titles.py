@@ -101,9 +101,11 @@ class PooledTitles:
         latest = top_call_numbers(self._holdings)
         small = fits_broadcast(latest, self.size)
         copies = lookup(self.catalog["item_copy"], latest, "call_number", small=small)
-        typed = copies.withColumn("list_type", F.explode(type_names(types)))
-        days = latest_copy_days(for_each_scope(self.catalog, typed, types), *RANKING, "record")
-        return rows.join(days.withColumnRenamed("day", "holding_day"), [*RANKING, "record"], "left")
+        per_library = latest_copy_days(copies, "record", "circ_lib")
+        typed = per_library.withColumn("list_type", F.explode(type_names(types)))
+        scoped = for_each_scope(self.catalog, typed, types)
+        days = scoped.groupBy(*RANKING, "record").agg(F.max("day").alias("holding_day"))
+        return rows.join(days, [*RANKING, "record"], "left")
 
 
 def record_test(list_type: NewTitles) -> Column:

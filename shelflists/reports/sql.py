@@ -279,17 +279,19 @@ GROUP BY target_biblio_record_entry
 """
 
 LIST_TITLES_ON_SHELF = f"""{ROUTED},
+lent AS (
+    SELECT DISTINCT target_copy FROM circulation
+    WHERE xact_start <= TIMESTAMP '2016-07-01'
+      AND coalesce(checkin_scan_time > TIMESTAMP '2016-07-01', true)
+),
 stock AS (
-    SELECT scope_id, record, id,
-           EXISTS (FROM circulation WHERE target_copy = c.id
-                   AND xact_start <= TIMESTAMP '2016-07-01'
-                   AND coalesce(checkin_scan_time > TIMESTAMP '2016-07-01', true)) AS is_out
-    FROM copies c JOIN scope ON org_id = circ_lib WHERE eligible
+    SELECT scope_id, record, count(*) AS owned, count(target_copy) AS on_loan
+    FROM copies JOIN scope ON org_id = circ_lib LEFT JOIN lent ON target_copy = id
+    WHERE eligible GROUP BY ALL
 )
-SELECT bucket, i.record, count(s.id) AS copies, count(s.id) FILTER (NOT is_out) AS on_shelf
+SELECT bucket, i.record, coalesce(owned, 0) AS copies, coalesce(owned - on_loan, 0) AS on_shelf
 FROM (SELECT DISTINCT bucket, target_biblio_record_entry AS record FROM bucket_item) i
 JOIN routes USING (bucket)
 LEFT JOIN stock s ON s.scope_id = branch AND s.record = i.record
 WHERE i.record IS NOT NULL AND branch IS NOT NULL
-GROUP BY ALL
 """

@@ -7,6 +7,7 @@ from statistics import fmean
 
 import pytest
 
+from shelflists.catalog import Catalog, ParquetCatalog
 from shelflists.learning import queries
 from shelflists.learning.audience import AUDIENCES
 from shelflists.learning.themes import theme_lists
@@ -167,6 +168,24 @@ def test_planted_themes_are_found_through_words_and_borrowers(library):
     assert found == {subject: set(records) for subject, records in planted.items()}
 
 
+def test_borrowers_stay_within_the_themes_learned_from_earlier_loans(spark, data_dir):
+    source = ParquetCatalog(spark, data_dir)
+    tables = {name: source[name] for name in ("record_entry", "call_number", "item_copy")}
+    tables["circulation"] = source["circulation"].where("xact_start <= '2016-06-17'")
+    rows = theme_lists(Catalog(spark, tables), places=10**6).collect()
+    theme_of = {row.record: row.theme for row in rows}
+    history, future = titles_by_borrower(data_dir, "<="), titles_by_borrower(data_dir, ">")
+    pairs = [
+        (theme_of[earlier], theme_of.get(later))
+        for usr, taken in history.items()
+        for later in future.get(usr, set()) - taken
+        for earlier in taken
+    ]
+    before, after = (Counter(themes) for themes in zip(*pairs, strict=True))
+    by_chance = sum(before[theme] * after[theme] for theme in before) / len(pairs) ** 2
+    assert fmean(earlier == later for earlier, later in pairs) > 4 * by_chance
+
+
 @pytest.mark.parametrize(
     "query",
     [
