@@ -21,7 +21,7 @@ class ListStore:
             raise ValueError("a store needs at least one shard")
         self.path = path.rstrip("/")
         self.shards = [f"{number}-of-{shards}" for number in range(1, shards + 1)]
-        self._shard = F.format_string(f"%d-of-{shards}", F.pmod(F.xxhash64("bucket"), shards) + 1)
+        self._shard = F.lit(self.shards)[F.pmod(F.xxhash64("bucket"), shards)]
         self.table = VersionedTable(
             initial.sparkSession,
             f"{self.path}/bucket_item",

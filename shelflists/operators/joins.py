@@ -47,6 +47,11 @@ def task_count(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def with_partition_salt(rows: DataFrame) -> DataFrame:
+    """Add a salt that splits every group by the partition that its rows are in."""
+    return rows.withColumn(SALT, F.spark_partition_id() % task_count(rows.sparkSession))
+
+
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
     """The hashes of the heaviest keys, each with the number of pieces to split it into.
 

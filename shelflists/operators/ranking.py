@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelflists.operators.joins import SALT, task_count
+from shelflists.operators.joins import SALT, with_partition_salt
 from shelflists.sources.scratch import materialize
 
 
@@ -29,8 +29,7 @@ def salted_top_k(
 
     Each group is ranked in pieces first, so its final task sees only ``k`` rows per piece.
     """
-    pieces = rows.withColumn(SALT, F.spark_partition_id() % task_count(rows.sparkSession))
-    finalists = first_k(pieces, [*groups, SALT], order, k).drop(SALT, "rank")
+    finalists = first_k(with_partition_salt(rows), [*groups, SALT], order, k).drop(SALT, "rank")
     return first_k(finalists, groups, order, k)
 
 

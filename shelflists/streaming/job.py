@@ -1,44 +1,22 @@
 """What all streaming jobs share.
 
-No job uses a watermark, because loans reach the database weeks late and must still count. Each
-commits its output together with the micro-batch number, so a batch that Spark replays after a
-stop changes nothing.
+No job uses a watermark, because loans reach the database weeks late and must still count. Large
+streams therefore need the RocksDB state store, which the recommended session settings select.
+Each job commits its output together with the micro-batch number, so a batch that Spark replays
+after a stop changes nothing.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shelflists.catalog import Catalog
 from shelflists.sources.scratch import materialize, scratch_scope
 from shelflists.sources.versioned import Batch, VersionedTable
 
-# Without a watermark the state outgrows the heap, so it is kept in RocksDB.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in unset session settings for a block. A query keeps those that it starts with."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
 
 class StreamJob(ABC):
     """A job that keeps its checkpoint, state and output under ``folder``, and resumes from it.
@@ -66,8 +44,7 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start or resume with a trigger such as ``processingTime="5 minutes"``."""
         writer = self.writer(*streams).option("checkpointLocation", f"{self.folder}/checkpoint")
-        with _defaults(streams[0].sparkSession, _STATE_SETTINGS):
-            return writer.trigger(**trigger).start()
+        return writer.trigger(**trigger).start()
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process everything that has arrived, then stop."""

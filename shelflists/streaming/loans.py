@@ -13,6 +13,7 @@ from shelflists.operators.joins import fits_broadcast, hot_keys, salted_join
 from shelflists.operators.ranking import highest_first, top_k
 from shelflists.plans.list_types import RecentReturns
 from shelflists.plans.recent_returns import latest_by_library, latest_first
+from shelflists.sources.schemas import SCHEMAS
 from shelflists.sources.scratch import materialize_counted
 from shelflists.sources.versioned import Batch
 from shelflists.streaming.job import StreamJob, each_batch, merge_into
@@ -65,7 +66,7 @@ class WeeklyCharts(StreamJob):
         records, size = materialize_counted(copy_records(catalog), "copy-records")
         small = fits_broadcast(records, size)
         self._records = F.broadcast(records) if small else records
-        self._hot = [] if small else hot_keys(catalog["circulation"], ["target_copy"])
+        self._hot = {} if small else hot_keys(catalog["circulation"], ["target_copy"])
 
     def writer(self, loans: DataFrame) -> DataStreamWriter:
         counted = loans.dropna(subset=["circ_lib", "xact_start"]).where(is_real_copy("target_copy"))
@@ -90,36 +91,44 @@ class WeeklyCharts(StreamJob):
 class LoanIntake(StreamJob):
     """Counts each library's rows per loan day, with double scans and rows that came a day late.
 
-    Spark's state store remembers every distinct row, so repeats are caught at any distance.
+    Spark's state store counts every distinct row, so repeats are caught at any distance, and a
+    flood of one row is combined before the shuffle. Stored are the totals of each library and day,
+    whose ``scan`` is null, and each ``scan`` that came more than once.
     """
 
-    _KEY = ("circ_lib", "loan_day")
-    _COUNTS = ("n_rows", "n_repeats", "n_late")
+    _DAY = ("circ_lib", "loan_day")
 
     def __init__(self, catalog: Catalog, folder: str) -> None:
         super().__init__(catalog, folder)
-        schema = "circ_lib long, loan_day date, n_rows long, n_repeats long, n_late long"
-        self._intake = self._table("intake", schema)
+        scan = SCHEMAS["circulation"].simpleString()
+        schema = f"circ_lib long, loan_day date, scan {scan}, n_rows long, n_late long"
+        self._counts = self._table("counts", schema, part=month_label("loan_day"))
 
     def writer(self, loans: DataFrame) -> DataStreamWriter:
-        rows = loans.dropna(subset=["circ_lib", "xact_start"])
-        sighting = F.col("first_sighting")
         late = F.to_date("create_time") > F.col("loan_day")
+        itself_and_total = F.array(F.struct(*SCHEMAS["circulation"].names), F.lit(None))
         counts = (
-            rows.withColumn("first_sighting", F.lit(False))
-            .union(rows.dropDuplicates().withColumn("first_sighting", F.lit(True)))
+            loans.dropna(subset=["circ_lib", "xact_start"])
             .withColumn("loan_day", F.to_date("xact_start"))
-            .groupBy(*self._KEY)
-            .agg(
-                F.count_if(~sighting).alias("n_rows"),
-                (F.count_if(~sighting) - F.count_if(sighting)).alias("n_repeats"),
-                F.count_if(~sighting & late).alias("n_late"),
-            )
+            .withColumn("scan", F.explode(itself_and_total))
+            .groupBy(*self._DAY, "scan")
+            .agg(F.count("*").alias("n_rows"), F.count_if(late).alias("n_late"))
+            .where(F.col("scan").isNull() | (F.col("n_rows") > 1))
         )
-        return merge_into(self._intake, counts, self._newest_counts)
+        return merge_into(self._counts, counts, self._newest_counts)
 
     def result(self) -> DataFrame:
-        return self._intake.read()
+        is_total = F.col("scan").isNull()
+        return (
+            self._counts.read()
+            .groupBy(*self._DAY)
+            .agg(
+                F.max(F.when(is_total, F.col("n_rows"))).alias("n_rows"),
+                F.sum(F.when(is_total, 0).otherwise(F.col("n_rows") - 1)).alias("n_repeats"),
+                F.max(F.when(is_total, F.col("n_late"))).alias("n_late"),
+            )
+        )
 
     def _newest_counts(self, counts: DataFrame) -> DataFrame:
-        return counts.groupBy(*self._KEY).agg(*(F.max(name).alias(name) for name in self._COUNTS))
+        newest = (F.max(name).alias(name) for name in ("n_rows", "n_late"))
+        return counts.groupBy(*self._DAY, "scan").agg(*newest)

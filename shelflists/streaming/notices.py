@@ -1,9 +1,11 @@
 """Matching notice events with their rendered outputs as both arrive."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelflists.notices.digests import matched_outputs
+from shelflists.operators.joins import with_partition_salt
 from shelflists.streaming.job import StreamJob
 
 
@@ -13,7 +15,10 @@ class NoticeOutputs(StreamJob):
     tables = ("trigger_event", "event_output")
 
     def writer(self, events: DataFrame, outputs: DataFrame) -> DataStreamWriter:
-        notices = matched_outputs(events, outputs)
+        # A stream drops repeats only after its shuffle, so a flood of events for one output is
+        # thinned out in pieces first.
+        by_day = events.withColumn("run_time", F.to_date("run_time"))
+        notices = matched_outputs(with_partition_salt(by_day).dropDuplicates(), outputs)
         return notices.writeStream.format("parquet").option("path", f"{self.folder}/notices")
 
     def result(self) -> DataFrame:

@@ -34,6 +34,10 @@ CORE = [
     "validate_loans",
     "copy_titles",
     "loan_titles",
+    "merge_daily_title_loans",
+    "stream_top_loans",
+    "stream_loan_intake",
+    "stream_notice_outputs",
     *with_sql("reports", "notices"),
 ]
 
@@ -44,7 +48,7 @@ def test_on_the_sample_tables(spark, data_dir, name):
 
 
 @pytest.mark.usefixtures("at_scale")
-@pytest.mark.parametrize("name", [*CORE, "stream_top_loans", "merge_daily_title_loans"])
+@pytest.mark.parametrize("name", CORE)
 def test_on_hostile_tables_without_broadcasts(spark, hostile_dir, name):
     assert assert_matches_sql(ALL[name](spark, hostile_dir), sql_of(name), hostile_dir) > 0
 
