@@ -15,8 +15,14 @@ _OWN_SHELF = "EXISTS (FROM scope o WHERE o.scope_id = s.scope_id AND o.org_id =
 _HELD = """EXISTS (FROM call_number h JOIN scope o ON o.org_id = h.owning_lib
                    WHERE h.record = p.record AND o.scope_id = p.scope_id)"""
 _RECENT_BOOK = f"{RECENT_YEAR} AND NOT {SERIAL}"
-_EXCLUDED_NAMES = """'Magazines', 'MAGAZINES', 'PERIODICALS', 'ADULT MAGAZINES', 'Stacks',
-    'Storage', 'CHILDREN''S MAGAZINES', 'ADULTOS ESPANOL REVISTAS'"""
+
+# The shelves that the general new-title lists of the consortium and of a system accept.
+GENERAL_SHELF = """shelf_name NOT IN (
+    'Magazines', 'MAGAZINES', 'PERIODICALS', 'Periodicals', 'ADULT MAGAZINES', 'Stacks', 'Storage',
+    'CHILDREN''S MAGAZINES', 'ADULTOS ESPANOL REVISTAS')"""
+_GENERAL_SYSTEM_SHELF = """shelf_name NOT IN (
+    'Magazines', 'MAGAZINES', 'PERIODICALS', 'ADULT MAGAZINES', 'Adult Magazines', 'Stacks',
+    'Storage', 'CHILDREN''S MAGAZINES', 'Young Adult Magazines', 'ADULTOS ESPANOL REVISTAS')"""
 
 
 def _within(scopes: str | None, library: str) -> str:
@@ -99,13 +105,9 @@ def _top(scopes: str | None, after: str, copy_test: str, places: int = 100) -> s
     return _places(loan_counts(scopes, after, copy_test), "loans DESC, record", places)
 
 
-GENERAL_SHELF = f"shelf_name NOT IN ({_EXCLUDED_NAMES}, 'Periodicals')"
-
-
 def new_in_system(places: int) -> str:
     """Each system's general ranking of new titles."""
-    shelf = f"shelf_name NOT IN ({_EXCLUDED_NAMES}, 'Adult Magazines', 'Young Adult Magazines')"
-    copy_test = f"shelf_open AND {_OWN_SHELF} AND {shelf}"
+    copy_test = f"shelf_open AND {_OWN_SHELF} AND {_GENERAL_SYSTEM_SHELF}"
     return _new("system_scope", copy_test, f"{_HELD} AND {_RECENT_BOOK}", places=places)
 
 

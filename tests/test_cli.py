@@ -4,7 +4,10 @@ import json
 
 import pytest
 
+from shelflists.catalog import ParquetCatalog
 from shelflists.cli import main
+from shelflists.sources.database import embedded_database
+from shelflists.sources.schemas import SCHEMAS
 from tests.library import JUNE, marc
 
 
@@ -56,6 +59,20 @@ def test_a_stream_keeps_lists_that_the_other_commands_can_read(spark, library, t
     assert feed.collect() == [(bucket, [1])]
 
 
+def test_the_database_commands_take_a_connection_file(spark, library, tmp_path):
+    library.copy(1)
+    bucket = library.bucket("newitemsbranch", stored=[9])
+    catalog = library.catalog()
+    connection = tmp_path / "connection.json"
+    with embedded_database(spark) as database:
+        for table in SCHEMAS:
+            database.create(table, catalog[table])
+        connection.write_text(json.dumps({"url": database.url, "connections": 2}))
+        run("refresh-database", connection=connection, log=tmp_path / "log", as_of="2016-07-01")
+        run("snapshot", connection=connection, output=tmp_path / "snapshot")
+    assert ParquetCatalog(spark, tmp_path / "snapshot")["bucket_item"].collect() == [(bucket, 1)]
+
+
 @pytest.mark.usefixtures("spark")
 @pytest.mark.parametrize(
     ("arguments", "message"),

@@ -68,6 +68,20 @@ def test_replayed_returns_take_no_extra_slots(library, folder, arrive, crash_and
     assert bag(at_hill, "slot", "record") == as_bag([(1, 2), (2, 1), (3, 1)])
 
 
+def test_a_running_job_takes_one_delivery_after_another(library, folder, arrive):
+    first, second = library.copy(1), library.copy(2)
+    job = LatestReturns(library.catalog(), folder)
+    query = job.start(arrive("circulation", loan(first, returned=JUNE)), processingTime="1 second")
+    try:
+        query.processAllAvailable()
+        arrive("circulation", loan(second, returned=AS_OF))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    at_hill = job.result().where(f"scope_id = {HILL}")
+    assert bag(at_hill, "slot", "record") == as_bag([(1, 2), (2, 1)])
+
+
 def test_late_loans_lift_a_title_into_old_charts(library, folder, arrive, crash_and_resume):
     monday = datetime(2016, 3, 14)
     first, second = (loan(library.copy(record), monday) for record in (1, 2))
