@@ -16,9 +16,18 @@ from shelflists.operators.joins import restrict
 from shelflists.sources.scratch import materialize, scratch_scope
 
 _HASH_BITS = 22
+_WORD, _STEM, _SHAPE, _REPETITION, _LENGTH = range(5)
 
-# Shares of a text are at most 1, so they are scaled to weigh as much as this many words.
-_SHARE_SCALE = 8.0
+# Words that begin alike share features, so that a rare form profits from the ratings of others.
+_STEM_LENGTH = 5
+
+# Every feature is a share of the text's words, so scores don't grow with length. A word counts in
+# full once it has this share, and the scales make the kinds comparable under one penalty.
+_TELLING_SHARE = 0.015
+_WORD_SCALE = 5.0
+_SHARE_SCALE = 16.0
+
+_MOST_REPEATS = 32
 
 # What stands for each byte in the shape of a word: a class for letters and digits, else itself.
 _BYTE_CLASSES = np.arange(256, dtype=np.int64)
@@ -27,17 +36,24 @@ _BYTE_CLASSES[list(string.ascii_lowercase.encode())] = ord("a")
 _BYTE_CLASSES[list(string.digits.encode())] = ord("0")
 _BYTE_CLASSES[128:] = ord("a")
 
-_WORD, _SHAPE, _REPETITION, _LENGTH = scramble(np.arange(4))
+
+def _columns(kind: int, keys: np.ndarray) -> np.ndarray:
+    hashes = scramble(scramble(keys) + np.uint64(kind))
+    return (hashes >> np.uint64(64 - _HASH_BITS)).astype(np.int64)
+
+
+def _scaled(shares: np.ndarray) -> np.ndarray:
+    return _SHARE_SCALE * shares
 
 
-def _columns(kind: np.uint64, keys: np.ndarray) -> np.ndarray:
-    return (scramble(keys.astype(np.uint64) + kind) >> np.uint64(64 - _HASH_BITS)).astype(np.int64)
+def _saturated(shares: np.ndarray) -> np.ndarray:
+    return _WORD_SCALE * np.minimum(shares / _TELLING_SHARE, 1.0)
 
 
 def _shapes(words: pa.Array) -> np.ndarray:
     """The classes of each word's first, middle and last byte."""
     data, sizes = utf8_bytes(words)
-    first, middle, last = (_BYTE_CLASSES[data[starts(sizes) + at]] for at in (0, sizes // 2, sizes - 1))
+    first, middle, last = _BYTE_CLASSES[data[starts(sizes) + [0 * sizes, sizes // 2, sizes - 1]]]
     return first << 16 | middle << 8 | last
 
 
@@ -51,22 +67,24 @@ def _pair_repeats(words: Words, text: np.ndarray) -> np.ndarray:
 
 
 def hashed_features(texts: pa.Array) -> SparseRows:
-    """Which words each text has, its length, and its shares of word shapes and of repeated pairs."""
+    """Each text's words and their beginnings, its word shapes, its repeated pairs and its length."""
     words = split_words(texts)
-    text = owners(words.lengths)
-    stems = pc.utf8_lower(pc.ascii_trim(words.vocabulary, string.punctuation))
+    text, codes = owners(words.lengths), words.codes
+    plain = pc.utf8_lower(pc.ascii_trim(words.vocabulary, string.punctuation))
+    stems = pc.utf8_slice_codeunits(plain, 0, _STEM_LENGTH)
+    repeats = np.log2(np.minimum(_pair_repeats(words, text), _MOST_REPEATS))
     kinds = [
-        (text, _columns(_WORD, hash_strings(stems))[words.codes], False),
-        (np.arange(len(texts)), _columns(_LENGTH, np.log2(words.lengths + 1)), False),
-        (text, _columns(_SHAPE, _shapes(words.vocabulary))[words.codes], True),
-        (text, _columns(_REPETITION, np.log2(np.minimum(_pair_repeats(words, text), 32))), True),
+        (_columns(_WORD, hash_strings(plain))[codes], _saturated),
+        (_columns(_STEM, hash_strings(stems))[codes], _saturated),
+        (_columns(_SHAPE, _shapes(words.vocabulary))[codes], _scaled),
+        (_columns(_REPETITION, repeats), _scaled),
     ]
-    cells, values = [], []
-    for rows, columns, is_share in kinds:
-        found, counts = np.unique(rows << _HASH_BITS | columns, return_counts=True)
+    cells = [np.arange(len(texts)) << _HASH_BITS | _columns(_LENGTH, np.log2(words.lengths + 1))]
+    values = [np.ones(len(texts))]
+    for columns, value_of in kinds:
+        found, counts = np.unique(text << _HASH_BITS | columns, return_counts=True)
         cells.append(found)
-        sizes = words.lengths[found >> _HASH_BITS]
-        values.append(_SHARE_SCALE * counts / sizes if is_share else np.ones(len(found)))
+        values.append(value_of(counts / words.lengths[found >> _HASH_BITS]))
     order = np.argsort(np.concatenate(cells), kind="stable")
     rows, columns = np.divmod(np.concatenate(cells)[order], 1 << _HASH_BITS)
     lengths = np.bincount(rows, minlength=len(texts))

@@ -4,7 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflists.llm import quality_rules
+from shelflists.llm.embedding_dedup import Search, near_duplicate_vectors
+from shelflists.llm.extraction import extract_main_text
+from shelflists.llm.jaccard import near_duplicate_groups
 from shelflists.llm.language import identify_languages, learn_languages
+from shelflists.llm.language_model import score_texts
 from shelflists.llm.mixing import Mix, mix_sources, repeating_weights
 from shelflists.llm.packing import Packer
 from shelflists.llm.quality_model import grade_quality, learn_quality
@@ -70,6 +74,11 @@ def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit")
 
 
+def vector_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding's links at a cosine of 0.9 or more, and the one kept of each component."""
+    return near_duplicate_vectors(read_table(spark, sf_dir, "embeddings"), Search(threshold=0.9))
+
+
 def rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's ledger entry, with the verdicts of the base and the standard policy."""
     ledger = quality_rules.build_ledger(read_table(spark, sf_dir, "documents"))
@@ -88,6 +97,22 @@ def rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def text_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's probability under a trigram model of nine tenths of them."""
+    return score_texts(read_table(spark, sf_dir, "documents"), in_first_fold(10), order=3)
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of every web page as plain text."""
+    extracted = extract_main_text(read_table(spark, sf_dir, "pages"))
+    return extracted.select("page_id", "url", "text", "n_chars")
+
+
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The layout of all documents in training sequences."""
     return packed(read_table(spark, sf_dir, "documents"))
+
+
+def text_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's group of near copies: those linked by 85% of their four-word shingles."""
+    return near_duplicate_groups(read_table(spark, sf_dir, "documents"), width=4, threshold=0.85)
