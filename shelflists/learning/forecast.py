@@ -42,6 +42,8 @@ def _loan_history(catalog: Catalog, copies: DataFrame, cut: datetime, days: int)
     """Per title borrowed by the cut: its loans around the cut, and the features of both origins."""
     period_length = days * MICROSECONDS_PER_DAY // _PERIODS_PER_HORIZON
     period = F.floor(microseconds_between("xact_start", "cut") / period_length)
+    # No feature looks further back than this, so all earlier loans share one period.
+    period = F.least(period, F.lit(_FEATURE_EDGES[-1] + _PERIODS_PER_HORIZON))
     per_copy = (
         catalog["circulation"]
         .where(F.col("xact_start") <= wall_clock(cut + timedelta(days=days)))

@@ -28,25 +28,33 @@ def eligible_copies(catalog: Catalog) -> DataFrame:
     return catalog["item_copy"].where(is_eligible_copy())
 
 
+def _follow(
+    catalog: Catalog, copies: DataFrame, table: DataFrame, link: str, how: str, small: bool
+) -> DataFrame:
+    """Follow a link of copies. Its hot keys come from the stored table, which is sampled once."""
+    return lookup(copies, table, link, how, small=small, like=catalog["item_copy"])
+
+
 def with_record(catalog: Catalog, copies: DataFrame, how: str = "inner") -> DataFrame:
     """Add the ``record`` of each row's ``call_number``.
 
     Rows without a real title are dropped, or kept with a null record by a left join.
     """
     records = catalogued_call_numbers(catalog).select("call_number", "record")
-    return lookup(copies, records, "call_number", how, small=catalog.is_small("call_number"))
+    return _follow(catalog, copies, records, "call_number", how, catalog.is_small("call_number"))
 
 
 def with_shelf(catalog: Catalog, copies: DataFrame, **facts: Column) -> DataFrame:
     """Add facts about each row's shelf (``location``); they are null if it is unknown."""
     shelves = catalog["copy_location"].select("id", *facts.values()).toDF("location", *facts)
-    return lookup(copies, shelves, "location", "left", small=catalog.is_small("copy_location"))
+    return _follow(catalog, copies, shelves, "location", "left", catalog.is_small("copy_location"))
 
 
 def on_shelves(catalog: Catalog, copies: DataFrame, test: Column) -> DataFrame:
     """The rows whose shelf passes a test on ``copy_location``."""
     shelves = catalog["copy_location"].where(test).select(F.col("id").alias("location"))
-    return lookup(copies, shelves, "location", "left_semi", small=catalog.is_small("copy_location"))
+    small = catalog.is_small("copy_location")
+    return _follow(catalog, copies, shelves, "location", "left_semi", small)
 
 
 def browsable_copies(catalog: Catalog) -> DataFrame:
@@ -90,6 +98,7 @@ def titled_loans(catalog: Catalog, loans: DataFrame) -> DataFrame:
         copy_records(catalog),
         "target_copy",
         small=catalog.is_small("item_copy"),
+        like=loans,
     )
 
 

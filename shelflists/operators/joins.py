@@ -3,6 +3,7 @@
 import math
 import re
 from collections.abc import Mapping, Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +16,13 @@ HOT_KEY_ROWS = 50_000
 _HOT_KEY_SAMPLE = 0.01
 _MAX_HOT_KEYS = 1000
 
-# Pieces go to tasks by hash, so it takes many small ones to load the tasks evenly.
+# Pieces go to tasks by hash, so it takes many to load the tasks evenly. But every piece costs a
+# copy of the key's matches, so a key that is only just hot gets no more than a few.
 _PIECES_PER_TASK = 128
+_PIECES_WHEN_JUST_HOT = 25
+
+# A catalog hands out the same DataFrames throughout, so each of its tables is sampled once per key.
+_samples: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], dict[int, int]]] = WeakKeyDictionary()
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -52,11 +58,7 @@ def with_partition_salt(rows: DataFrame) -> DataFrame:
     return rows.withColumn(SALT, F.spark_partition_id() % task_count(rows.sparkSession))
 
 
-def hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
-    """The hashes of the heaviest keys, each with the number of pieces to split it into.
-
-    They come from a sample, and steer how a join is spread but never what it returns.
-    """
+def _sample_heaviest(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
     counts = (
         rows.select(F.xxhash64(*on).alias("key"))
         .sample(_HOT_KEY_SAMPLE, seed=0)
@@ -64,9 +66,21 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
         .count()
         .where(F.col("count") >= HOT_KEY_ROWS * _HOT_KEY_SAMPLE)
     )
-    sampled = dict(counts.orderBy(F.desc("count")).take(_MAX_HOT_KEYS))
-    per_piece = max(1, sum(sampled.values()) / (_PIECES_PER_TASK * task_count(rows.sparkSession)))
-    return {key: math.ceil(count / per_piece) for key, count in sampled.items()}
+    return dict(counts.orderBy(F.desc("count")).take(_MAX_HOT_KEYS))
+
+
+def hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
+    """The hashes of the heaviest keys, each with the number of pieces to split it into.
+
+    They come from a sample, and steer how a join is spread but never what it returns.
+    """
+    known = _samples.setdefault(rows, {})
+    if tuple(on) not in known:
+        known[tuple(on)] = _sample_heaviest(rows, on)
+    sampled = known[tuple(on)]
+    smallest = max(1, HOT_KEY_ROWS * _HOT_KEY_SAMPLE / _PIECES_WHEN_JUST_HOT)
+    even = sum(sampled.values()) / (_PIECES_PER_TASK * task_count(rows.sparkSession))
+    return {key: math.ceil(count / max(smallest, even)) for key, count in sampled.items()}
 
 
 def salted_join(

@@ -21,7 +21,7 @@ from shelflists.operators.holdings import (
     top_call_numbers,
 )
 from shelflists.operators.joins import bounded, fits_broadcast, lookup, restrict
-from shelflists.operators.ranking import first_k, highest_first, salted_top_k
+from shelflists.operators.ranking import first_k, highest_first, salted_top_k, top_k
 from shelflists.plans.list_types import NewTitles
 from shelflists.plans.scoping import (
     RANKING,
@@ -41,18 +41,29 @@ POOL_SCHEMA = (
 )
 
 
+def _newest_first() -> list[Column]:
+    return [F.desc_nulls_first("create_date"), F.desc("id")]
+
+
 def pool_candidates(catalog: Catalog, types: Sequence[NewTitles], copies: DataFrame) -> DataFrame:
-    """Each copy once for every ranking whose pool it may enter."""
+    """Each copy that has a chance once for every ranking whose pool it may enter.
+
+    Copies with the same library, shelf owner and accepting types enter the same pools. So only a
+    pool's worth of each such class is kept, before any copy is repeated per type and scope.
+    """
     tested = with_acceptance(catalog, copies.where(is_eligible_copy()), types)
-    typed = for_each_type(tested, types).where("accepted")
+    wanted = tested.where(F.array_contains("accepted", True))
+    libraries = ["circ_lib", "shelf_lib"] if any(each.scoped for each in types) else []
+    largest_pool = max(list_type.pool for list_type in types)
+    newest = salted_top_k(wanted, [*libraries, "accepted"], _newest_first(), largest_pool)
+    typed = for_each_type(newest, types).where("accepted")
     scoped = check_shelf_owner(catalog, for_each_scope(catalog, typed, types), types)
     return scoped.where("accepted").select(*RANKING, "id", "call_number", "create_date")
 
 
 def newest_copies(candidates: DataFrame, types: Sequence[NewTitles]) -> DataFrame:
     """The pool of each ranking. A copy without a date counts as the newest."""
-    order = [F.desc_nulls_first("create_date"), F.desc("id")]
-    ranked = salted_top_k(candidates, RANKING, order, max(list_type.pool for list_type in types))
+    ranked = top_k(candidates, RANKING, _newest_first(), max(list_type.pool for list_type in types))
     return ranked.where(F.col("rank") <= per_type(types, lambda list_type: list_type.pool))
 
 

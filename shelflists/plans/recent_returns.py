@@ -84,10 +84,11 @@ def latest_by_library(catalog: Catalog, loans: DataFrame, wanted: int) -> DataFr
         .where("is_short")
     )
     found = latest.where(F.col("record").isNotNull())
-    if short.isEmpty():
+    short, n_short = materialize_counted(short, "short-libraries")
+    if n_short == 0:
         return found
     same_library = F.col("circ_lib").eqNullSafe(F.col("short_lib"))
-    history = returns.join(bounded(short, size), same_library, "left_semi")
+    history = returns.join(bounded(short, n_short), same_library, "left_semi")
     searched = _latest_of_each_library(catalogued_returns(catalog, history), wanted)
     return found.join(short, same_library, "left_anti").unionByName(searched)
 

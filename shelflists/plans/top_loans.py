@@ -25,10 +25,14 @@ from shelflists.plans.scoping import (
 COUNT_SCHEMA = "list_type string, scope_id long, record long, loans long"
 
 
+def _accepted_copies(catalog: Catalog, types: Sequence[TopLoans]) -> DataFrame:
+    tested = with_acceptance(catalog, eligible_copies(catalog), types)
+    return tested.where(F.array_contains("accepted", True))
+
+
 def counted_copies(catalog: Catalog, types: Sequence[TopLoans]) -> DataFrame:
     """The copies whose loans count for at least one type; ``record`` may be null."""
-    tested = with_acceptance(catalog, eligible_copies(catalog), types)
-    return with_record(catalog, tested.where(F.array_contains("accepted", True)), "left")
+    return with_record(catalog, _accepted_copies(catalog, types), "left")
 
 
 def sum_counts(counts: DataFrame) -> DataFrame:
@@ -41,7 +45,8 @@ def count_loans(
 ) -> DataFrame:
     """``loans`` per ranking and title. Loans of uncatalogued copies form one null title.
 
-    The loans are read once for all windows, and counted per copy before they are joined.
+    The loans are read once for all windows, and counted per copy before they are joined. Only the
+    copies lent in the window look up their title, and titles are summed before scopes repeat them.
     """
     windows = {list_type.days for list_type in types}
     per_copy = (
@@ -49,8 +54,12 @@ def count_loans(
         .groupBy("target_copy", "circ_lib")
         .agg(*(F.count_if(started_within(days, as_of)).alias(f"loans_{days}") for days in windows))
     )
-    copies = counted_copies(catalog, types)
-    titled = with_copy(catalog, per_copy, copies, "record", "shelf_lib", "accepted")
+    copies = _accepted_copies(catalog, types)
+    lent = with_copy(catalog, per_copy, copies, "call_number", "shelf_lib", "accepted")
+    titled = with_record(catalog, lent, "left")
+    if any(list_type.scoped for list_type in types):
+        totals = (F.sum(f"loans_{days}").alias(f"loans_{days}") for days in windows)
+        titled = titled.groupBy("record", "circ_lib", "shelf_lib", "accepted").agg(*totals)
     typed = (
         for_each_type(titled, types)
         .withColumn("loans", per_type(types, lambda list_type: F.col(f"loans_{list_type.days}")))

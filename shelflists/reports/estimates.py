@@ -13,6 +13,8 @@ from shelflists.catalog import Catalog
 from shelflists.functions.times import MICROSECONDS_PER_DAY, microseconds_between, month_start
 from shelflists.operators.holdings import real_copies, titled_loans
 from shelflists.operators.joins import lookup
+from shelflists.session import session_settings
+from shelflists.sources.scratch import materialize
 
 # 2 ** 14 registers give distinct counts a standard error of 0.8%.
 _REGISTER_BITS = 14
@@ -21,6 +23,16 @@ _REGISTER_BITS = 14
 _QUANTILE_ACCURACY = 1000
 _QUANTILES = {"p50_days": 0.5, "p90_days": 0.9, "p99_days": 0.99}
 
+# By default a task holds 128 sketches and then sorts its raw rows instead. These take at most
+# about 20 kB a group, so this many still need under 100 MB.
+_MANY_SKETCHES = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096"}
+
+
+def _sketched(groups: DataFrame) -> DataFrame:
+    """Compute an aggregate of sketches now, with room for all the groups that a task meets."""
+    with session_settings(groups.sparkSession, _MANY_SKETCHES):
+        return materialize(groups, "sketches")
+
 
 def dominant_titles(catalog: Catalog, share: float = 0.002) -> DataFrame:
     """Each system's titles with a notable share of all its loans.
@@ -61,7 +73,7 @@ def monthly_reach(catalog: Catalog) -> DataFrame:
         F.hll_sketch_agg("usr", _REGISTER_BITS).alias("borrowers"),
     )
     return (
-        catalog.tree.in_scopes(per_library, "circ_lib")
+        catalog.tree.in_scopes(_sketched(per_library), "circ_lib")
         .groupBy("scope_id", "month_start")
         .agg(
             F.sum("loans").alias("loans"),
@@ -85,7 +97,7 @@ def loan_lengths(catalog: Catalog) -> DataFrame:
         (F.col("quantiles")[position] / MICROSECONDS_PER_DAY).alias(name)
         for position, name in enumerate(_QUANTILES)
     )
-    return (
+    return _sketched(
         lookup(lengths, formats, "target_copy", small=catalog.is_small("item_copy"))
         .groupBy("circ_lib", "circ_modifier")
         .agg(F.count("*").alias("loans"), quantiles.alias("quantiles"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelflists.catalog import Catalog
 from shelflists.functions.times import closing_day
 from shelflists.operators.holdings import with_copy
-from shelflists.operators.joins import bounded, restrict
+from shelflists.operators.joins import bounded
 from shelflists.operators.ranking import first_k, highest_first, top_k
 from shelflists.plans.builtin import TOP_14_DAYS_IN_CONSORTIUM
 from shelflists.plans.list_types import TopLoans
@@ -17,7 +17,14 @@ _FAVOURITES_PER_PLACE = 3
 
 
 def _daily_loans(catalog: Catalog, chart: TopLoans) -> DataFrame:
-    """``loans`` per title and first ``day`` whose window has them, with the title's ``total``."""
+    """``loans`` per title and first ``day`` whose window has them.
+
+    ``nearby`` counts the title's loans on all days that share a window with that day.
+    """
+    by_day = Window.partitionBy("record").orderBy(F.unix_date("day"))
+    until = by_day.rangeBetween(Window.unboundedPreceding, chart.days - 1)
+    before = by_day.rangeBetween(Window.unboundedPreceding, -chart.days)
+    nearby = F.sum("loans").over(until) - F.coalesce(F.sum("loans").over(before), F.lit(0))
     per_copy = (
         catalog["circulation"]
         .where(F.col("xact_start").isNotNull())
@@ -28,7 +35,7 @@ def _daily_loans(catalog: Catalog, chart: TopLoans) -> DataFrame:
         with_copy(catalog, per_copy, counted_copies(catalog, [chart]), "record")
         .groupBy("record", "day")
         .agg(F.sum("loans").alias("loans"))
-        .withColumn("total", F.sum("loans").over(Window.partitionBy("record")))
+        .withColumn("nearby", nearby)
     )
 
 
@@ -42,27 +49,32 @@ def _placed(windows: DataFrame, chart: TopLoans) -> DataFrame:
     return top_k(counts, ["as_of"], highest_first("loans"), chart.places)
 
 
-def _entry_bars(daily: DataFrame, chart: TopLoans) -> DataFrame:
-    """Per date, a ``bar`` that all listed titles reach: the last place among the favourites."""
+def _entry_bars(daily: DataFrame, chart: TopLoans) -> tuple[DataFrame, int]:
+    """Per date, a ``bar`` that all listed titles reach: the last place of the days' favourites."""
     size = _FAVOURITES_PER_PLACE * chart.places
-    favourites = daily.select("record", "total").distinct().orderBy(highest_first("total"))
-    theirs = restrict(daily, favourites.limit(size), "record", size)
-    last = _placed(_in_windows(theirs, chart), chart).where(F.col("rank") == chart.places)
-    return bounded(*materialize_counted(last.select("as_of", F.col("loans").alias("bar")), "bars"))
+    favourites = top_k(daily, ["day"], highest_first("nearby"), size).drop("rank")
+    last = _placed(_in_windows(favourites, chart), chart).where(F.col("rank") == chart.places)
+    return materialize_counted(last.select("as_of", F.col("loans").alias("bar")), "bars")
+
+
+def _lowest_bars(bars: DataFrame, chart: TopLoans) -> DataFrame:
+    """Per ``day``, the lowest bar of its windows, if all of them have one."""
+    offsets = bars.withColumn("offset", F.explode(F.lit(list(range(chart.days)))))
+    lowest = F.when(F.count("*") == chart.days, F.min("bar")).alias("lowest")
+    return offsets.groupBy(F.date_sub("as_of", "offset").alias("day")).agg(lowest)
 
 
 def daily_history(catalog: Catalog, chart: TopLoans = TOP_14_DAYS_IN_CONSORTIUM) -> DataFrame:
     """The list as of every midnight (``as_of``) whose window holds a loan.
 
-    Every loan is in many windows. A title whose loans of all time are below a date's bar cannot
-    be listed on that date, which spares counting the windows of the long tail.
+    Every loan is in many windows. A title whose nearby loans are below the bars of all of them
+    cannot be listed in any, so the long tail is dropped before it is repeated per window.
     """
     daily = materialize(_daily_loans(catalog, chart), "daily-loans")
-    contenders = (
-        _in_windows(daily, chart)
-        .join(_entry_bars(daily, chart), "as_of", "left")
-        .where(F.col("total") >= F.coalesce("bar", F.lit(0)))
-    )
+    bars, n_bars = _entry_bars(daily, chart)
+    barred = daily.join(bounded(_lowest_bars(bars, chart), n_bars * chart.days), "day", "left")
+    hopeful = barred.where(F.col("nearby") >= F.coalesce("lowest", F.lit(0)))
+    contenders = _in_windows(hopeful, chart)
     shown = _placed(contenders, chart).where(F.col("record").isNotNull())
     ranked = first_k(shown, ["as_of"], [F.asc("rank")], chart.places)
     return ranked.select("as_of", "rank", "record", "loans")
