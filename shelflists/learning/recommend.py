@@ -1,4 +1,8 @@
-"""Personal lists from what the borrowers of the same titles also took."""
+"""Personal lists from what other borrowers took shortly before or after the same titles.
+
+Each title in a borrower's history is related to a fixed number of the next ones. So the work is
+linear in the loans, however much one borrower takes, and every loan takes part.
+"""
 
 from datetime import datetime
 
@@ -7,15 +11,20 @@ from pyspark.sql import functions as F
 
 from shelflists.catalog import Catalog
 from shelflists.functions.times import wall_clock
-from shelflists.operators.holdings import borrowed_titles
+from shelflists.operators.holdings import titled_loans
 from shelflists.operators.joins import fits_broadcast, lookup
-from shelflists.operators.partners import co_borrowed
 from shelflists.operators.ranking import first_k, highest_first, numbered, top_k
 from shelflists.sources.scratch import materialize, materialize_counted
 
 # The model is each title's nearest neighbours.
 NEIGHBOURS = 20
 
+# How many of a borrower's following titles each title is related to.
+CONTEXT = 20
+
+# A longer history than this is dealt by title into several, so that no task holds all of it.
+_HISTORY_TITLES = 512
+
 # Added to a title's borrowers, so that what two or three people did counts for little.
 _SHRINKAGE = 10
 
@@ -32,11 +41,38 @@ def _best_unborrowed(offers: DataFrame, borrowed: DataFrame, places: int) -> Dat
     return top_k(scores, ["usr"], highest_first("score"), places).select("usr", "record", "score")
 
 
-def _neighbour_offers(borrowed: DataFrame, audiences: DataFrame) -> DataFrame:
+def title_steps(borrowed: DataFrame, max_rows: int) -> DataFrame:
+    """A row of ``low`` and ``high`` title each time that a borrower took two close together.
+
+    ``borrowed`` has at most ``max_rows`` distinct ``usr`` and ``record``, with the time ``since``.
+    """
+    lengths = borrowed.groupBy("usr").agg(F.ceil(F.count("*") / _HISTORY_TITLES).alias("strands"))
+    long = lengths.where(F.col("strands") > 1)
+    small = fits_broadcast(long, max_rows // _HISTORY_TITLES)
+    following = F.slice("titles", F.col("place") + 2, CONTEXT)
+    return (
+        lookup(borrowed, long, "usr", "left", small=small)
+        .groupBy("usr", F.pmod(F.xxhash64("record"), "strands"))
+        .agg(F.sort_array(F.collect_list(F.struct("since", "record")))["record"].alias("titles"))
+        .select("titles", F.posexplode("titles").alias("place", "one"))
+        .select("one", F.explode(following).alias("other"))
+        .select(F.least("one", "other").alias("low"), F.greatest("one", "other").alias("high"))
+    )
+
+
+def _neighbours(steps: DataFrame) -> DataFrame:
+    """Each title's nearest others, by the ``borrowers`` who took both; two at least."""
+    pairs = steps.groupBy("low", "high").agg(F.count("*").alias("borrowers"))
+    both_ways = F.stack(F.lit(2), "low", "high", "high", "low").alias("record", "other_record")
+    related = pairs.where(F.col("borrowers") > 1).select(both_ways, "borrowers")
+    return top_k(related, ["record"], [F.desc("borrowers"), F.desc("other_record")], NEIGHBOURS)
+
+
+def _neighbour_offers(borrowed: DataFrame, steps: DataFrame, audiences: DataFrame) -> DataFrame:
     """Each borrowed title offers its neighbours, by the share of its borrowers who took them."""
     # Exact decimals make the sums, and so the ranks, independent of the order of adding.
     share = (F.col("borrowers") / (F.col("audience") + _SHRINKAGE)).cast("decimal(8,7)")
-    model = co_borrowed(borrowed, NEIGHBOURS).join(audiences, "record")
+    model = _neighbours(steps).join(audiences, "record")
     model = model.select("record", "other_record", share.alias("score"))
     model, size = materialize_counted(model, "neighbours")
     offers = lookup(borrowed, model, "record", small=fits_broadcast(model, size))
@@ -68,9 +104,13 @@ def personal_lists(catalog: Catalog, cut: datetime, places: int = 10) -> DataFra
     is negative.
     """
     loans = catalog["circulation"].where(F.col("xact_start") <= wall_clock(cut))
-    borrowed = materialize(borrowed_titles(catalog, loans), "borrowed")
+    titled = titled_loans(catalog, loans.where(F.col("usr").isNotNull()))
+    history = titled.groupBy("usr", "record").agg(F.min("xact_start").alias("since"))
+    history, size = materialize_counted(history, "borrowed")
+    borrowed = history.drop("since")
     audiences = borrowed.groupBy("record").agg(F.count("*").alias("audience"))
-    picks = _best_unborrowed(_neighbour_offers(borrowed, audiences), borrowed, places)
+    offers = _neighbour_offers(borrowed, title_steps(history, size), audiences)
+    picks = _best_unborrowed(offers, borrowed, places)
     picks = materialize(picks.withColumn("score", F.col("score").cast("double")), "picks")
 
     served = picks.groupBy("usr").count().where(F.col("count") == places)

@@ -17,22 +17,26 @@ def shared_groups(memberships: DataFrame, group: str, member: str, max_rows: int
     """For members ``low`` <= ``high`` that meet in some group, the number of groups ``shared``.
 
     ``memberships`` is distinct and has at most ``max_rows`` rows. Each group is cut into small
-    blocks and the block pairs are spread over all tasks, so no task handles a large group alone.
+    blocks. Every two blocks meet once, under a key of their own, so no task gets a large group.
     """
     sizes = memberships.groupBy(group).agg(F.ceil(F.count("*") / _BLOCK_MEMBERS).alias("blocks"))
     blocks = (
         lookup(memberships, sizes, group, small=fits_broadcast(sizes, max_rows))
-        .groupBy(group, F.pmod(F.xxhash64(member), "blocks"))
-        .agg(F.collect_list(member))
+        .groupBy(group, "blocks", F.pmod(F.xxhash64(member), "blocks").alias("block"))
+        .agg(F.collect_list(member).alias("members"))
     )
+    meeting = [group, "first", "second"]
+    later = F.explode(F.sequence("block", F.col("blocks") - 1))
+    earlier = F.explode(F.sequence(F.lit(0), "block"))
+    ones = blocks.select(group, "block", later, "members").toDF(*meeting, "ones")
+    others = blocks.select(group, earlier, "block", "members").toDF(*meeting, "others")
     return (
-        blocks.toDF(group, "low_block", "lows")
-        .join(blocks.toDF(group, "high_block", "highs"), group)
-        .repartition(task_count(memberships.sparkSession), group, "low_block", "high_block")
-        .select(F.explode("lows").alias("low"), "highs")
-        .select("low", F.explode("highs").alias("high"))
-        .where(F.col("low") <= F.col("high"))
-        .groupBy("low", "high")
+        ones.repartition(task_count(memberships.sparkSession), *meeting)
+        .join(others, meeting)
+        .select(F.explode("ones").alias("one"), "others", F.expr("first < second AS across"))
+        .select("one", F.explode("others").alias("other"), "across")
+        .where("across OR one <= other")
+        .groupBy(F.least("one", "other").alias("low"), F.greatest("one", "other").alias("high"))
         .agg(F.count("*").alias("shared"))
     )
 
@@ -147,9 +151,14 @@ def co_borrowed(
     """Each ``record``'s first ``k`` partners (``other_record``) by common ``borrowers``.
 
     ``borrowed`` holds distinct pairs of ``usr`` and ``record`` and is read several times. Titles
-    need at least two common borrowers to be partners. Every borrower is counted: ``heavy_titles``
-    only decides by which of two exact methods.
+    need at least two common borrowers to be partners, so those with one are dropped first. Every
+    borrower is counted: ``heavy_titles`` only decides by which of two exact methods.
     """
+    audiences = borrowed.groupBy("record").count()
+    shared = _Stored(audiences.where(F.col("count") > 1).select("record"), "shared-titles")
+    borrowed = lookup(borrowed, shared.rows, "record", "left_semi", small=shared.small)
+    if not shared.small:
+        borrowed = materialize(borrowed, "shared-loans")
     activity = borrowed.groupBy("usr").agg(F.count("*").alias("titles"))
     heavy, n_heavy = materialize_counted(activity.where(F.col("titles") > heavy_titles), "heavy")
     if n_heavy == 0:

@@ -10,6 +10,7 @@ import pytest
 from shelflists.catalog import Catalog, ParquetCatalog
 from shelflists.learning import queries
 from shelflists.learning.audience import AUDIENCES
+from shelflists.learning.recommend import CONTEXT, title_steps
 from shelflists.learning.themes import theme_lists
 from shelflists.operators.sql import COMMON
 from tests.library import AS_OF, marc
@@ -108,6 +109,14 @@ def test_personal_lists_are_as_full_as_the_catalogue_allows(spark, library):
     assert {usr: len(records) for usr, records in lists.items()} == {1: 0, 2: 3, 3: 10, 4: 10}
 
 
+def test_the_recommenders_work_is_linear_in_the_loans_of_heavy_borrowers(spark):
+    def steps(n_loans):
+        borrowed = spark.range(n_loans).selectExpr("id % 30 usr", "id div 7 record", "id since")
+        return title_steps(borrowed, n_loans).count()
+
+    assert steps(45_000) < 2.1 * steps(22_500) <= 2.1 * CONTEXT * 22_500
+
+
 def test_audiences_are_recalled_on_held_out_titles(spark, large_dir):
     labels = f"""{COMMON}
         SELECT r.id, if(count(DISTINCT audience) = 1, max(audience), NULL), r.id % 5 = 0
