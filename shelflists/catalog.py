@@ -34,6 +34,10 @@ class Catalog:
         """Refuse the table if a column is missing or has the wrong type."""
         check_schema(name, self[name].schema)
 
+    def with_tables(self, tables: Mapping[str, DataFrame], *, no_larger: bool = False) -> "Catalog":
+        """This catalog with some tables replaced. With ``no_larger``, size checks still hold."""
+        return _Overlay(self, tables, no_larger)
+
     @property
     def tree(self) -> OrgTree:
         """The organisation tree, expanded on first use."""
@@ -44,6 +48,22 @@ class Catalog:
             return self._tree
 
 
+class _Overlay(Catalog):
+    def __init__(self, base: Catalog, tables: Mapping[str, DataFrame], no_larger: bool) -> None:
+        super().__init__(base.spark, tables)
+        self._base, self._no_larger = base, no_larger
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self._tables[name] if name in self._tables else self._base[name]
+
+    def is_small(self, name: str) -> bool:
+        return (self._no_larger or name not in self._tables) and self._base.is_small(name)
+
+    @property
+    def tree(self) -> OrgTree:
+        return super().tree if "org_unit" in self._tables else self._base.tree
+
+
 class ParquetCatalog(Catalog):
     """A folder with one Parquet file or folder per table, named ``<table>.parquet``."""
 

@@ -1,7 +1,10 @@
 """Small-file access on whichever file system a path names (local, HDFS, an object store)."""
 
+import os
 import posixpath
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -46,8 +49,29 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create the folder if it is missing, and return its full address."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
+@contextmanager
+def publish_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """Give a hidden path to write to, which becomes the new folder ``path`` when the block ends."""
+    draft = f"{posixpath.dirname(path)}/.draft-{uuid.uuid4().hex}"
+    yield draft
+    system, location = _locate(spark, path)
+    if system.exists(location) or not system.rename(_locate(spark, draft)[1], location):
+        raise FileExistsError(path)
+
+
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file that appears whole or not at all, and never replaces another."""
+    """Create a small text file that appears whole or not at all, and never replaces another.
+
+    Of two writers at once exactly one wins on HDFS, whose rename refuses an existing name, and on
+    a mounted disk, where a hard link does. An object store may let both win.
+    """
     system, location = _locate(spark, path)
     _, draft = _locate(spark, f"{posixpath.dirname(path)}/.draft-{uuid.uuid4().hex}")
     stream = system.create(draft, False)
@@ -55,8 +79,13 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
-    if system.exists(location) or not system.rename(draft, location):
-        raise FileExistsError(path)
+    try:
+        if system.getUri().getScheme() == "file":
+            os.link(*(system.makeQualified(end).toUri().getPath() for end in (draft, location)))
+        elif system.exists(location) or not system.rename(draft, location):
+            raise FileExistsError(path)
+    finally:
+        system.delete(draft, False)
 
 
 class TemporaryFolder:

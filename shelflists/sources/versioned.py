@@ -8,9 +8,9 @@ overwritten or deleted, so readers are never disturbed.
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,17 +35,27 @@ class Batch(NamedTuple):
 
 @dataclass(frozen=True)
 class Manifest:
-    """One version of a table: the folder of each part, and the last batch of each source."""
+    """One version of a table: the folder of each part, and the last batch of each source.
+
+    ``notes`` are what writers recorded about the contents. They last until a whole rewrite.
+    """
 
     version: int = 0
     parts: dict[str, str] = field(default_factory=dict)
     applied: dict[str, int] = field(default_factory=dict)
+    notes: dict[str, Any] = field(default_factory=dict)
 
     def has(self, batch: Batch) -> bool:
         """Whether this version includes the batch."""
         return self.applied.get(batch.source, -1) >= batch.number
 
 
+def fingerprint(*columns: str) -> Column:
+    """An aggregate that tells bags of rows apart, whatever their order."""
+    row = F.xxhash64(*columns, *(F.isnull(column) for column in columns))
+    return F.concat_ws("/", F.count("*"), F.sum(row.cast("decimal(20)")))
+
+
 class VersionedTable:
     """A table under ``path``.
 
@@ -84,6 +94,7 @@ class VersionedTable:
         change: Callable[[DataFrame], DataFrame],
         parts: Collection[str] | None = None,
         batch: Batch | None = None,
+        notes: Mapping[str, Any] | None = None,
     ) -> None:
         """Commit what ``change`` makes of the rows of the whole table, or of some parts.
 
@@ -98,19 +109,28 @@ class VersionedTable:
                 raise ValueError(f"rows belong to parts that aren't replaced: {sorted(strays)}")
             written |= {part: path for part, path in base.parts.items() if part not in parts}
         applied = base.applied | ({batch.source: batch.number} if batch else {})
-        self._publish(Manifest(base.version + 1, written, applied))
+        noted = ({} if parts is None else base.notes) | dict(notes or {})
+        self._publish(Manifest(base.version + 1, written, applied, noted))
 
     def replace(
-        self, rows: DataFrame, parts: Collection[str] | None = None, batch: Batch | None = None
+        self,
+        rows: DataFrame,
+        parts: Collection[str] | None = None,
+        batch: Batch | None = None,
+        notes: Mapping[str, Any] | None = None,
     ) -> None:
         """Put the rows in place of the whole table, or of the parts that they belong to."""
-        self.update(lambda _: rows, parts, batch)
+        self.update(lambda _: rows, parts, batch, notes)
+
+    def touched_parts(self) -> Column:
+        """An aggregate that lists the parts which some rows belong to."""
+        return F.collect_set(self._part.cast("string"))
 
     def parts_of(self, rows: DataFrame) -> list[str] | None:
         """The parts that the rows belong to, or none if the table isn't divided."""
         if self._part is None:
             return None
-        return rows.agg(F.collect_set(self._part).cast("array<string>")).first()[0]
+        return rows.agg(self.touched_parts()).first()[0]
 
     def merge(
         self,

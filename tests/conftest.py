@@ -5,9 +5,8 @@ import os
 import pytest
 
 from shelflists.operators import joins
-from shelflists.session import build_session
+from shelflists.session import build_session, session_settings
 from tests.library import Library, fill_with_hostile_rows
-from tests.support import session_settings
 
 
 @pytest.fixture(scope="session")

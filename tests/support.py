@@ -1,8 +1,8 @@
 """Comparing query results with SQL, and other small test helpers."""
 
+import json
 import os
 from collections import Counter
-from contextlib import contextmanager
 
 import duckdb
 import pyarrow as pa
@@ -54,24 +54,15 @@ def assert_matches_sql(result, sql, folder):
     return got.total()
 
 
-@contextmanager
-def session_settings(spark, settings):
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def frame(spark, rows, schema):
     """A DataFrame of tuples. Going through Arrow avoids starting Python workers."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def feed_documents(folder):
+    """The entries of each list in a written feed, by bucket."""
+    documents = [json.loads(file.read_bytes()) for file in folder.iterdir()]
+    assert len(documents) == len({document["bucket"] for document in documents})
+    return {document["bucket"]: document["entries"] for document in documents}

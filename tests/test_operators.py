@@ -11,9 +11,10 @@ from shelflists.operators import joins
 from shelflists.operators.partners import co_borrowed, shared_groups
 from shelflists.operators.ranking import numbered, salted_top_k, top_k
 from shelflists.reports.organisation import tree_check
+from shelflists.session import session_settings
 from shelflists.sources.scratch import materialize
 from tests.library import HILL, ROOT
-from tests.support import as_bag, bag, frame, session_settings
+from tests.support import as_bag, bag, frame
 
 
 def test_the_tree_follows_long_chains_and_cycles(library):
@@ -43,9 +44,9 @@ def test_the_tree_follows_long_chains_and_cycles(library):
 
 @pytest.fixture
 def skewed(spark):
-    """300,000 rows, of which a third have key 7 and a third have none."""
+    """Three million rows, of which a third have key 7 and a third have none."""
     key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, F.col("id") % 5000)
-    return spark.range(300_000, numPartitions=8).withColumn("key", key)
+    return spark.range(3_000_000, numPartitions=8).withColumn("key", key)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -70,6 +71,15 @@ def test_a_salted_join_spreads_hot_and_null_keys(spark, skewed):
     assert max(loads) < 1.2 * min(loads)
 
 
+def test_a_table_is_sampled_once_and_pieces_are_sized_by_rows(spark, monkeypatch):
+    rows = spark.range(60_000).select(F.lit(7).alias("key"))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        [pieces] = joins.hot_keys(rows, ["key"]).values()
+        monkeypatch.delattr(joins, "_sample_heaviest")
+        assert [pieces] == list(joins.hot_keys(rows, ["key"]).values())
+    assert 20 < pieces < 40
+
+
 @pytest.mark.parametrize(
     ("threshold", "rows", "fits"),
     [("10m", 600_000, True), ("10MB", 700_000, False), ("-1", 0, False), ("1g", 10**7, True)],

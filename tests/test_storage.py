@@ -1,12 +1,15 @@
 """Versioned tables and scratch space."""
 
 import os
+from contextlib import suppress
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
+from shelflists.session import in_parallel
 from shelflists.sources import files, scratch
 from shelflists.sources.versioned import Batch, ConcurrentWrite, VersionedTable
 from tests.support import as_bag, bag, frame
@@ -86,6 +89,18 @@ def test_existing_files_are_never_replaced(spark, tmp_path):
     assert files.read_text(spark, path) == "première"
 
 
+def test_exactly_one_of_several_writers_at_once_wins(spark, tmp_path):
+    def publish(path, text):
+        with suppress(FileExistsError):
+            files.publish_text(spark, path, text)
+            return text
+
+    for attempt in range(20):
+        path = str(tmp_path / f"{attempt}.json")
+        winners = filter(None, in_parallel(spark, partial(publish, path), "abcdef"))
+        assert list(winners) == [files.read_text(spark, path)]
+
+
 def test_a_scratch_scope_removes_only_its_own_tables(spark):
     lasting = scratch.materialize(spark.range(3), "lasting")
     with scratch.scratch_scope(spark):
