@@ -5,33 +5,45 @@ from pyspark.sql import functions as F
 
 from shelflists.catalog import Catalog
 from shelflists.functions.times import month_label
-from shelflists.incremental.deliveries import by_month
+from shelflists.incremental.deliveries import by_month, store_delivery
 from shelflists.operators.holdings import copy_records
 from shelflists.operators.joins import bounded
 from shelflists.sources.scratch import materialize_counted
-from shelflists.sources.versioned import Batch, VersionedTable
+from shelflists.sources.versioned import VersionedTable
 
-
-def _add_up(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("loan_day", "record").agg(F.sum("loans").alias("loans"))
+_KEY = ["loan_day", "record"]
+_SCHEMA = "loan_day date, record long, loans long, shares array<struct<delivery:string,loans:long>>"
 
 
 class DailyTitleLoans:
-    """The table under ``path``. A delivery rewrites only the months that it has loans of."""
+    """The table under ``path``. A delivery rewrites only the months that it has loans of.
+
+    Each count keeps the ``shares`` of its deliveries, so that one of them can be taken back.
+    """
 
     def __init__(self, catalog: Catalog, path: str) -> None:
-        schema = "loan_day date, record long, loans long"
-        self.table = VersionedTable(catalog.spark, path, schema, part=month_label("loan_day"))
+        self.table = VersionedTable(catalog.spark, path, _SCHEMA, part=month_label("loan_day"))
         self._records = bounded(*materialize_counted(copy_records(catalog), "copy-records"))
 
+    def read(self) -> DataFrame:
+        """The ``loans`` of each ``loan_day`` and ``record``."""
+        return self.table.read().drop("shares")
+
     def merge(self, loans: DataFrame, delivery: str) -> None:
-        """Add a delivery of ``circulation`` rows. One whose name was seen before is skipped."""
+        """Add a delivery of ``circulation`` rows, in place of any earlier one of that name."""
         dated = loans.select("target_copy", F.to_date("xact_start").alias("loan_day")).dropna()
-        per_copy = dated.groupBy("target_copy", "loan_day").agg(F.count("*").alias("loans"))
-        counts = per_copy.join(self._records, "target_copy").drop("target_copy")
-        self.table.merge(counts, _add_up, Batch(delivery), self.table.parts_of(dated))
+        per_copy = dated.groupBy("target_copy", "loan_day").count()
+        titled = per_copy.join(self._records, "target_copy")
+        new = titled.groupBy(*_KEY).agg(F.lit(delivery), F.sum("count"))
+
+        def add_up(stored: DataFrame) -> DataFrame:
+            others = stored.select(*_KEY, F.inline("shares")).where(F.col("delivery") != delivery)
+            shares = F.collect_list(F.struct("delivery", "loans")).alias("shares")
+            return others.union(new).groupBy(*_KEY).agg(F.sum("loans").alias("loans"), shares)
+
+        store_delivery(self.table, delivery, dated, add_up)
 
     def backfill(self, loans: DataFrame) -> None:
         """Merge a loan history month by month of ``create_time``, with the undated rows last."""
-        for name, delivery in by_month(loans, "create_time"):
+        for name, delivery in by_month(loans, "create_time").items():
             self.merge(delivery, name)

@@ -1,23 +1,46 @@
-"""Cutting a history into the deliveries that it would have arrived in."""
+"""Cutting a history into the deliveries that it would have arrived in, and storing deliveries."""
 
-from collections.abc import Iterator
-from datetime import datetime, time, timedelta
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelflists.functions.times import month_start, wall_clock
-
-
-def by_month(rows: DataFrame, time_column: str) -> Iterator[tuple[str, DataFrame]]:
-    """The name and rows of each calendar month, oldest first, and then the undated rows."""
-    months = rows.select(month_start(time_column).alias("first_day")).distinct()
-    moment = F.col(time_column)
-    for (first_day,) in months.orderBy(F.asc_nulls_last("first_day")).collect():
-        if first_day is None:
-            yield "undated", rows.where(moment.isNull())
-            continue
-        start = datetime.combine(first_day, time.min)
-        end = (start + timedelta(days=31)).replace(day=1)
-        in_month = (moment >= wall_clock(start)) & (moment < wall_clock(end))
-        yield f"{first_day:%Y-%m}", rows.where(in_month)
+from shelflists.functions.times import month_label
+from shelflists.sources import files
+from shelflists.sources.scratch import scratch_path
+from shelflists.sources.versioned import VersionedTable, fingerprint
+
+UNDATED = "undated"
+
+
+def month_name(time_column: str) -> Column:
+    """The time's month as text such as 201606, or ``undated``."""
+    return F.coalesce(month_label(time_column).cast("string"), F.lit(UNDATED))
+
+
+def by_month(rows: DataFrame, time_column: str) -> dict[str, DataFrame]:
+    """The rows of each calendar month by its name, oldest first, and then the undated rows.
+
+    The history is read once and split into folders, so each delivery reads only its own files.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, "deliveries")
+    rows.withColumn("month", month_name(time_column)).write.partitionBy("month").parquet(path)
+    folders = (name.partition("=") for name in files.names_in(spark, path))
+    names = [name for column, _, name in folders if column == "month"]
+    names.sort(key=lambda name: float("inf") if name == UNDATED else int(name))
+    return {name: spark.read.schema(rows.schema).parquet(f"{path}/month={name}") for name in names}
+
+
+def store_delivery(
+    table: VersionedTable, name: str, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Commit a delivery to a divided table, unless it is just what last came under its name.
+
+    ``merge`` maps the stored rows to the next ones, for the parts that the delivery touches now
+    or touched before. A receipt with the rows' fingerprint is committed together with the data.
+    """
+    mark, parts = rows.select(fingerprint(*rows.columns), table.touched_parts()).first()
+    earlier_mark, earlier_parts = table.manifest().notes.get(name, (None, []))
+    if mark != earlier_mark:
+        table.update(merge, {*parts, *earlier_parts}, notes={name: (mark, parts)})

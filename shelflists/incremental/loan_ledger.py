@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflists.functions.times import month_label
-from shelflists.sources.versioned import Batch, VersionedTable
+from shelflists.incremental.deliveries import store_delivery
+from shelflists.sources.versioned import VersionedTable
 
 LOAN_KEY = ["target_copy", "circ_lib", "xact_start"]
 CHECK_OUT = "check_out"
@@ -26,7 +27,7 @@ class LoanLedger:
         self.table = VersionedTable(spark, path, _SCHEMA, part=month_label("xact_start"))
 
     def upsert(self, changes: DataFrame, delivery: str) -> None:
-        """Apply a batch of changes. One whose name was seen before is skipped.
+        """Apply a batch of changes. One that was just the same under its name is skipped.
 
         A change has the loan's key, a ``kind`` and the time ``changed_at``. Either kind creates
         its loan, and a loan keeps its latest check-in, so order and repetition don't matter.
@@ -34,4 +35,4 @@ class LoanLedger:
         """
         returned = F.when(F.col("kind") == CHECK_IN, F.col("changed_at")).alias("checkin_scan_time")
         loans = changes.dropna(subset=LOAN_KEY).select(*LOAN_KEY, returned)
-        self.table.merge(loans, _latest_return, Batch(delivery))
+        store_delivery(self.table, delivery, loans, lambda old: _latest_return(old.union(loans)))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelflists.catalog import ParquetCatalog
+from shelflists.incremental.archive import LoanArchive
 from shelflists.incremental.daily_loans import DailyTitleLoans
 from shelflists.sources.scratch import output_path
 
@@ -14,4 +15,13 @@ def merge_daily_title_loans(
     catalog = ParquetCatalog(spark, data_dir)
     daily = DailyTitleLoans(catalog, output or output_path(spark, "daily-title-loans"))
     daily.backfill(catalog["circulation"])
-    return daily.table.read()
+    return daily.read()
+
+
+def archive_loans_by_month(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Keep the loan history in a folder per month as deliveries arrive, and read it back."""
+    archive = LoanArchive(spark, output or output_path(spark, "loan-archive"))
+    archive.backfill(ParquetCatalog(spark, data_dir)["circulation"])
+    return archive.read()

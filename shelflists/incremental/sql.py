@@ -1,4 +1,4 @@
-"""The daily loan table in DuckDB SQL, for the tests to compare with."""
+"""The incremental tables in DuckDB SQL, for the tests to compare with."""
 
 from shelflists.operators.sql import COMMON
 
@@ -6,3 +6,9 @@ MERGE_DAILY_TITLE_LOANS = f"""{COMMON}
 SELECT xact_start::DATE AS loan_day, record, count(*) AS loans
 FROM titled_loans WHERE xact_start IS NOT NULL GROUP BY ALL
 """
+
+ARCHIVE_LOANS_BY_MONTH = """
+SELECT date_trunc('month', xact_start)::DATE AS month_start,
+       target_copy, circ_lib, xact_start, checkin_scan_time, usr, create_time
+FROM circulation
+"""

@@ -4,11 +4,15 @@ from datetime import date, datetime
 
 import pytest
 
+from shelflists.catalog import ParquetCatalog
+from shelflists.incremental.archive import LoanArchive
 from shelflists.incremental.daily_loans import DailyTitleLoans
+from shelflists.incremental.deliveries import by_month
 from shelflists.incremental.loan_ledger import CHECK_IN, CHECK_OUT, LoanLedger
+from shelflists.incremental.sql import MERGE_DAILY_TITLE_LOANS
 from shelflists.sources.schemas import SCHEMAS
 from tests.library import HILL
-from tests.support import as_bag, bag, frame
+from tests.support import as_bag, assert_matches_sql, bag, frame
 
 MAY, JUNE, JULY = (datetime(2016, month, 1) for month in (5, 6, 7))
 
@@ -22,7 +26,7 @@ def test_late_loans_correct_past_days_and_a_repeated_delivery_counts_once(spark,
         rows = [(lent, HILL, start, None, None, None) for lent, start in loans]
         daily = DailyTitleLoans(catalog, str(tmp_path / "daily"))
         daily.merge(frame(spark, rows, SCHEMAS["circulation"]), name)
-        return bag(daily.table.read())
+        return bag(daily.read())
 
     first = deliver("first", (copy, MAY), (copy, MAY), (copy, None), (-1, MAY), (None, MAY))
     assert first == as_bag([(date(2016, 5, 1), 1, 2)])
@@ -32,6 +36,44 @@ def test_late_loans_correct_past_days_and_a_repeated_delivery_counts_once(spark,
     assert deliver("empty") == expected
 
 
+def test_a_backfill_over_a_grown_table_equals_a_single_count(spark, hostile_dir, tmp_path):
+    catalog = ParquetCatalog(spark, hostile_dir)
+    daily, loans = DailyTitleLoans(catalog, str(tmp_path)), catalog["circulation"]
+    daily.backfill(loans.where("coalesce(create_time, xact_start) < '2016-06-15'"))
+    daily.backfill(loans)
+    version = daily.table.manifest().version
+    daily.backfill(loans)
+    assert daily.table.manifest().version == version
+    assert assert_matches_sql(daily.read(), MERGE_DAILY_TITLE_LOANS, hostile_dir)
+
+
+def test_each_delivery_reads_only_its_own_files(spark):
+    deliveries = by_month(frame(spark, [(JUNE,), (None,), (MAY,)], "time timestamp_ntz"), "time")
+    assert [(name, rows.first().time) for name, rows in deliveries.items()] == [
+        ("201605", MAY),
+        ("201606", JUNE),
+        ("undated", None),
+    ]
+    for name, rows in deliveries.items():
+        assert {file.split("/")[-2] for file in rows.inputFiles()} == {f"month={name}"}
+
+
+def test_the_archive_replaces_a_delivery_and_leaves_other_months_alone(spark, tmp_path):
+    archive = LoanArchive(spark, str(tmp_path))
+
+    def deliver(name, *starts):
+        rows = [(1, HILL, start, None, None, None) for start in starts]
+        archive.store(frame(spark, rows, SCHEMAS["circulation"]), name)
+        return archive.table.manifest().parts
+
+    deliver("first", MAY, MAY, None, JULY)
+    before, after = deliver("second", JUNE), deliver("second", JULY)
+    assert after.keys() == {"201605", "201607", "undated"} and after["201605"] == before["201605"]
+    assert bag(archive.read(), "month_start") == {(MAY.date(),): 2, (JULY.date(),): 2, (None,): 1}
+    recent = archive.since(datetime(2016, 6, 17))
+    assert recent.count() == 2 and all("201607" in file for file in recent.inputFiles())
+
+
 @pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0, 1)])
 def test_the_ledger_is_the_same_in_any_order(spark, tmp_path, order):
     schema = (
