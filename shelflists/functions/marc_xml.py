@@ -4,6 +4,7 @@ Spark's XPath functions fail the whole job on one ill-formed record, so this is
 """
 
 from xml.etree import ElementTree
+from xml.parsers import expat
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -16,16 +17,22 @@ _DISPLAY_TAGS = {"title": "245", "author": "100"}
 def title_and_author(marc: str = "marc") -> Column:
     """A struct of ``title`` and ``author``; null where empty, missing or not well-formed."""
     paths = {
-        name: f".//{{*}}datafield[@tag='{tag}']/{{*}}subfield[@code='a']"
+        name: f".//datafield[@tag='{tag}']/subfield[@code='a']"
         for name, tag in _DISPLAY_TAGS.items()
     }
 
     # Nested functions are shipped by value, so executors don't need this package installed.
     def parse(text: str | None) -> dict[str, str | None] | None:
+        # Prefixes are cut off rather than resolved, so they need not be declared.
+        builder, parser = ElementTree.TreeBuilder(), expat.ParserCreate()
+        parser.StartElementHandler = lambda tag, named: builder.start(tag.split(":")[-1], named)
+        parser.EndElementHandler = lambda tag: builder.end(tag.split(":")[-1])
+        parser.CharacterDataHandler = builder.data
         try:
-            record = ElementTree.fromstring(text or "")
-        except ElementTree.ParseError:
+            parser.Parse(text or "", True)
+        except expat.ExpatError:
             return None
+        record = builder.close()
         found = {name: record.find(path) for name, path in paths.items()}
         return {
             name: "".join(subfield.itertext()) or None

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflists.catalog import Catalog
@@ -11,42 +11,56 @@ from shelflists.operators.joins import fits_broadcast, lookup, restrict
 from shelflists.plans.builtin import ALL_TYPES
 from shelflists.plans.list_types import ListType
 from shelflists.plans.routing import managed_items
+from shelflists.sources import files
+from shelflists.sources.documents import write_documents
 from shelflists.sources.scratch import materialize, materialize_counted
 
-# Far more than a refresh puts on a list. A longer list continues on further pages.
-ENTRIES_PER_PAGE = 100_000
+_HEAD, _ENTRIES, _TAIL = range(3)
 
 
 def display_entries(
     catalog: Catalog, stored: DataFrame, types: Sequence[ListType] = ALL_TYPES
 ) -> DataFrame:
-    """``bucket``, ``record``, ``title`` and ``author``. Each listed record is parsed once."""
+    """The managed lists' items with ``title`` and ``author``. Each listed record is parsed once."""
     items = materialize(managed_items(catalog, types, stored), "items")
     listed, size = materialize_counted(items.select("record").distinct(), "listed")
     entries = catalog["record_entry"].withColumnRenamed("id", "record")
     entries = restrict(entries, listed, "record", size)
     names = entries.select("record", title_and_author().alias("names"))
     named = lookup(items, names, "record", "left", small=False)
-    return named.select("bucket", "record", "names.title", "names.author")
+    return named.select(*items.columns, "names.title", "names.author")
 
 
-def write_feed(entries: DataFrame, folder: str, page_size: int = ENTRIES_PER_PAGE) -> DataFrame:
-    """Write one JSON document per list, a line each, and return the entries as read back.
+def write_feed(entries: DataFrame, folder: str) -> DataFrame:
+    """Write each list as the JSON document ``<bucket>.json``, and return the entries as read back.
 
-    A list of more than ``page_size`` entries is split into ``pages`` documents of about that
-    size, so that no document grows without bound.
+    The entries are in the order of their ``rank`` if they have one, and else of their record.
+    Each takes one line, so a list of any length is written and read as a stream.
     """
-    entries, size = materialize_counted(entries, "entries")
-    lengths = entries.groupBy("bucket").agg(F.ceil(F.count("*") / page_size).alias("pages"))
-    oversized = lengths.where(F.col("pages") > 1)
-    small = fits_broadcast(oversized, size // page_size)
-    page = F.pmod(F.xxhash64("record"), "pages") + 1
-    documents = (
-        lookup(entries, oversized, "bucket", "left", small=small)
-        .fillna(1, ["pages"])
-        .groupBy("bucket", page.alias("page"), "pages")
-        .agg(F.sort_array(F.collect_list(F.struct("record", "title", "author"))).alias("entries"))
-    )
-    documents.write.json(folder)
-    written = entries.sparkSession.read.schema(documents.schema).json(folder)
-    return written.select("bucket", F.inline("entries"))
+    spark = entries.sparkSession
+    if files.exists(spark, folder):
+        raise ValueError(f"{folder} exists already; results go to new folders only")
+    entries = materialize(entries, "entries")
+    fields = entries.drop("bucket").schema
+    place = F.struct(*(name for name in ("rank", "record") if name in fields.names))
+    lists = entries.groupBy("bucket").agg(F.max(place).alias("last"))
+    lists, n_lists = materialize_counted(lists, "feed-lists")
+
+    def fragments(rows: DataFrame, section: int, order: Column, text: Column) -> DataFrame:
+        position = F.struct(F.lit(section).alias("section"), order.alias("order"))
+        named = rows.select(F.col("bucket").cast("string"), position, text)
+        return named.toDF("name", "position", "text")
+
+    listed = lookup(entries, lists, "bucket", small=fits_broadcast(lists, n_lists))
+    last = F.col("last")
+    ending = F.when(place == last, "\n").otherwise(",\n")
+    line = F.concat(F.to_json(F.struct(*fields.names)), ending)
+    head = fragments(lists, _HEAD, last, F.format_string('{"bucket":%d,"entries":[\n', "bucket"))
+    body = fragments(listed, _ENTRIES, place, line)
+    tail = fragments(lists, _TAIL, last, F.lit("]}\n"))
+    write_documents(head.union(body).union(tail), folder, "{name}.json")
+
+    bucket = F.substring_index("_metadata.file_name", ".", 1).cast("long").alias("bucket")
+    entry = F.from_json(F.rtrim("value", F.lit(",")), fields).alias("entry")
+    lines = spark.read.text(folder).where(F.col("value").startswith('{"record"'))
+    return lines.select(bucket, entry).select("bucket", "entry.*")

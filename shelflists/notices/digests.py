@@ -1,5 +1,6 @@
 """Each template's rendered notices of one day, as one XML document."""
 
+from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from shelflists.catalog import Catalog
 from shelflists.functions.text import or_empty
 from shelflists.functions.times import date_labels, wall_clock
+from shelflists.operators.joins import restrict
+from shelflists.sources.scratch import materialize_measured
 
 # The text before and after the notices of a digest.
 DOCUMENT_HEAD = "<?xml version='1.0' encoding='UTF-8'?>\n<file type='notice'>"
@@ -50,16 +53,31 @@ def _joined(text: str, order: str) -> Column:
     return F.array_join(F.sort_array(pieces)[text], "")
 
 
+def _parts(found: DataFrame) -> DataFrame:
+    part = F.shiftright("id", _PART_BITS).alias("part")
+    return found.groupBy(*DIGEST, part).agg(
+        F.count("id").alias("n_outputs"), _joined("data", "id").alias("body")
+    )
+
+
+def _with_outputs(events: DataFrame, outputs: DataFrame, how: str) -> DataFrame:
+    return requested_outputs(events).join(outputs, F.col("output_id") == F.col("id"), how)
+
+
+def digests_of(events: DataFrame) -> DataFrame:
+    """Every template and day that has an event."""
+    return requested_outputs(events).select(*DIGEST).distinct()
+
+
 def digest_parts(events: DataFrame, outputs: DataFrame) -> DataFrame:
     """Every digest's ``body`` in pieces of bounded size, which are in order by ``part``.
 
-    This is the form to use for a digest that is too large to be one value.
+    This is the form to use for a digest that is too large to be one value. Only a digest without
+    any output has an empty part.
     """
-    found = requested_outputs(events).join(outputs, F.col("output_id") == F.col("id"), "left")
-    part = F.shiftright(F.coalesce("id", F.lit(0)), _PART_BITS).alias("part")
-    return found.groupBy(*DIGEST, part).agg(
-        F.count("id").alias("n_outputs"), _joined("data", "id").alias("body")
-    )
+    found = _with_outputs(events, outputs, "inner")
+    empty = digests_of(events).join(found.select(*DIGEST).distinct(), DIGEST, "left_anti")
+    return _parts(found).union(empty.select(*DIGEST, F.lit(0), F.lit(0), F.lit("")))
 
 
 def digest_bodies(events: DataFrame, outputs: DataFrame) -> DataFrame:
@@ -68,7 +86,7 @@ def digest_bodies(events: DataFrame, outputs: DataFrame) -> DataFrame:
     Only the finished parts meet in one task. Spark limits a single value to 2 GB.
     """
     return (
-        digest_parts(events, outputs)
+        _parts(_with_outputs(events, outputs, "left"))
         .groupBy(*DIGEST)
         .agg(F.sum("n_outputs").alias("n_outputs"), _joined("body", "part").alias("body"))
     )
@@ -80,17 +98,44 @@ def all_digests(catalog: Catalog) -> DataFrame:
     return bodies.select(*DIGEST, "n_outputs", envelope("body").alias("xml"))
 
 
+@dataclass(frozen=True)
+class DailyRun:
+    """One day's ``events``, the ``outputs`` that they name, and a digest for every template."""
+
+    events: DataFrame
+    outputs: DataFrame
+    digests: DataFrame
+
+    @classmethod
+    def select(cls, catalog: Catalog, today: date, days_back: int) -> "DailyRun":
+        """The run for the day ``days_back`` before ``today``.
+
+        The outputs are narrowed down where they lie: to the range of the day's ids, which skips
+        files, and then to those ids. So the texts of other days are not shuffled.
+        """
+        if days_back < 0:
+            raise ValueError("the number of days back cannot be negative")
+        day = today - timedelta(days=days_back)
+        events, ids = materialize_measured(
+            catalog["trigger_event"].where(ran_on(day)),
+            "day-events",
+            count=F.count("template_output"),
+            low=F.min("template_output"),
+            high=F.max("template_output"),
+        )
+        in_range = catalog["event_output"].where(F.col("id").between(ids["low"], ids["high"]))
+        named = events.select(F.col("template_output").alias("id")).dropna()
+        templates = catalog["trigger_event"].select("event_def").dropna().distinct()
+        digests = templates.withColumn("run_day", F.lit(day))
+        return cls(events, restrict(in_range, named, "id", ids["count"]), digests)
+
+
 def daily_digests(catalog: Catalog, today: date, days_back: int) -> DataFrame:
     """Every template's document for the day ``days_back`` before ``today``, even if empty."""
-    if days_back < 0:
-        raise ValueError("the number of days back cannot be negative")
-    day = today - timedelta(days=days_back)
-    events = catalog["trigger_event"]
-    bodies = digest_bodies(events.where(ran_on(day)), catalog["event_output"])
-    templates = events.select("event_def").dropna().distinct()
-    return templates.join(bodies, "event_def", "left").select(
+    run = DailyRun.select(catalog, today, days_back)
+    return run.digests.join(digest_bodies(run.events, run.outputs), DIGEST, "left").select(
         "event_def",
-        *date_labels(F.lit(day)),
+        *date_labels(F.col("run_day")),
         F.coalesce("n_outputs", F.lit(0)).alias("n_outputs"),
         envelope("body").alias("xml"),
     )

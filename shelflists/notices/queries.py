@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from shelflists.catalog import ParquetCatalog
 from shelflists.defaults import AS_OF
 from shelflists.notices import digests
+from shelflists.notices.export import export_documents
 from shelflists.notices.parsing import parse_notices
+from shelflists.sources.scratch import output_path
 
 
 def notice_digest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,3 +34,11 @@ def notice_digest_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The notices in each daily document with patron, title and due date, ready for delivery."""
     catalog = ParquetCatalog(spark, data_dir)
     return parse_notices(digests.matched_outputs(catalog["trigger_event"], catalog["event_output"]))
+
+
+def export_notice_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Deliver each template's notices of each day as one XML file, and return their manifest."""
+    catalog = ParquetCatalog(spark, data_dir)
+    events, folder = catalog["trigger_event"], output or output_path(spark, "notice-files")
+    matched = digests.matched_outputs(events, catalog["event_output"])
+    return export_documents(digests.digests_of(events), matched, folder)

@@ -29,7 +29,15 @@ GROUP BY event_def, run_day
 NOTICE_DIGEST_PARTS = f"""{REQUESTS}
 SELECT event_def, run_day, coalesce(id, 0) >> 12 AS part, count(id) AS n_outputs, {BODY} AS body
 FROM requests LEFT JOIN event_output ON id = template_output
-GROUP BY ALL
+GROUP BY event_def, run_day, part
+QUALIFY n_outputs > 0 OR sum(n_outputs) OVER (PARTITION BY event_def, run_day) = 0
+"""
+
+EXPORT_NOTICE_FILES = f"""
+SELECT event_def, run_day,
+       event_def || '_' || run_day || '_' || sha256(xml)[:16] || '.xml' AS file_name,
+       n_outputs, strlen(xml) AS n_bytes, sha256(xml) AS sha256
+FROM ({NOTICE_DIGEST})
 """
 
 NOTICE_DIGEST_DAYS_BACK = f"""{REQUESTS}

@@ -1,6 +1,5 @@
 """Snapshots, the loan quarantine and the display feed."""
 
-import json
 from datetime import timedelta
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
@@ -16,7 +15,7 @@ from shelflists.jobs.validation import quarantine_loans
 from shelflists.plans.sql import MANAGED
 from shelflists.sources.schemas import SCHEMAS, InvalidTable
 from tests.library import HILL, JUNE, drop_column
-from tests.support import as_bag, bag, frame, run_sql
+from tests.support import as_bag, bag, feed_documents, run_sql
 
 
 def test_a_snapshot_holds_every_row_unchanged(spark, hostile_dir, tmp_path):
@@ -70,11 +69,6 @@ def test_faulty_loans_go_to_quarantine_with_their_first_fault(spark, library, tm
     assert bag(accepted) == as_bag([(copy, HILL, JUNE, JUNE, None, None)] * 2)
 
 
-def documents_in(folder):
-    lines = (line for part in folder.glob("part-*") for line in part.read_bytes().splitlines())
-    return [json.loads(line) for line in lines]
-
-
 def first_subfield(text, tag):
     try:
         document = minidom.parseString(text or "")
@@ -99,14 +93,29 @@ def test_the_feed_has_one_document_per_list(spark, request, tmp_path, tables):
         for bucket, record, text in run_sql(listed, folder).fetchall()
     ]
     assert bag(list_display_feed(spark, folder, str(tmp_path / "feed"))) == as_bag(expected)
-    buckets = [document["bucket"] for document in documents_in(tmp_path / "feed")]
-    assert sorted(buckets) == sorted({bucket for bucket, *_ in expected})
+    assert feed_documents(tmp_path / "feed").keys() == {bucket for bucket, *_ in expected}
+
+
+def test_a_very_long_list_is_one_ordered_document(spark, tmp_path):
+    entries = spark.range(150_001).select(
+        (F.col("id") > 0).cast("long").alias("bucket"),
+        (-F.col("id")).alias("record"),
+        F.lit('A "title",\r\n').alias("title"),
+    )
+    assert write_feed(entries, str(tmp_path / "a feed")).exceptAll(entries).count() == 0
+    documents = feed_documents(tmp_path / "a feed")
+    assert documents[0] == [{"record": 0, "title": 'A "title",\r\n'}]
+    assert [entry["record"] for entry in documents[1]] == list(range(-150_000, 0))
+    with pytest.raises(ValueError, match="exists already"):
+        write_feed(entries, str(tmp_path / "a feed"))
+
+
+def test_a_namespace_prefix_need_not_be_declared(spark, library):
+    field = "<m:datafield tag='245'><m:subfield code='a'>Salt &amp; Sea</m:subfield></m:datafield>"
+    library.title(1, f"<m:record>{field}</m:record>")
+    bucket = library.bucket("newitems", stored=[1])
+    assert list_display_feed(spark, library.write()).collect() == [(bucket, 1, "Salt & Sea", None)]
 
 
-def test_an_oversized_list_is_paged_without_losing_entries(spark, tmp_path):
-    rows = [(1, record, "A title", None) for record in range(250)] + [(2, 1, None, None)]
-    entries = frame(spark, rows, "bucket long, record long, title string, author string")
-    assert bag(write_feed(entries, str(tmp_path / "feed"), page_size=100)) == as_bag(rows)
-    documents = documents_in(tmp_path / "feed")
-    pages = [(page["bucket"], page["page"], page["pages"]) for page in documents]
-    assert sorted(pages) == [(1, 1, 3), (1, 2, 3), (1, 3, 3), (2, 1, 1)]
+def test_a_feed_of_no_lists_is_empty(spark, empty_dir):
+    assert list_display_feed(spark, empty_dir).collect() == []

@@ -1,12 +1,13 @@
 """Notice digests and their parsing. All patrons and broken fragments are made up."""
 
 from datetime import date, datetime
+from hashlib import sha256
 from xml.etree import ElementTree
 
 import pytest
 
-from shelflists.notices.digests import all_digests, daily_digests
-from shelflists.notices.queries import notice_digest_parse
+from shelflists.notices.digests import DailyRun, all_digests, daily_digests
+from shelflists.notices.queries import export_notice_files, notice_digest_parse, notice_digest_parts
 from shelflists.notices.sql import MATCHED_OUTPUTS
 from tests.support import as_bag, bag, run_sql
 
@@ -45,6 +46,40 @@ def test_a_digest_joins_each_output_once_in_id_order(library):
         daily_digests(catalog, DAY, days_back=-1)
 
 
+def test_only_a_digest_without_outputs_has_an_empty_part(library):
+    for output in (library.add("event_output", id=9000, data="a"), None, 777):
+        event(library, output)
+    event(library, 777, template=2)
+    parts = notice_digest_parts(library.spark, library.write())
+    assert bag(parts) == as_bag([(1, DAY, 2, 1, "a"), (2, DAY, 0, 0, "")])
+
+
+def test_the_daily_run_narrows_the_outputs_without_shuffling_them(library, capsys):
+    for output in range(1, 6):
+        library.add("event_output", id=output, data="text")
+        event(library, output, time=END_OF_DAY if output in (2, 4) else datetime(2016, 1, 1))
+    outputs = DailyRun.select(library.catalog(), DAY, days_back=0).outputs
+    outputs.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "GreaterThanOrEqual(id,2)" in plan and "hashpartitioning" not in plan
+    assert bag(outputs, "id") == as_bag([(2,), (4,)])
+
+
+def test_exported_files_hold_the_documents_and_a_second_run_changes_nothing(library, tmp_path):
+    for output, data in {2**40: "é & d", 3: "b\n", 2: None, -5000: "a" * 3_000_000}.items():
+        event(library, library.add("event_output", id=output, data=data))
+    event(library, None, template=2)
+    tables, folder = library.write(), tmp_path / "out"
+    manifest = sorted(export_notice_files(library.spark, tables, str(folder)).collect())
+    contents = [(folder / row.file_name).read_bytes() for row in manifest]
+    assert contents == [document(body).encode() for body in ("a" * 3_000_000 + "b\né & d", "")]
+    assert [row[-2:] for row in manifest] == [(len(c), sha256(c).hexdigest()) for c in contents]
+
+    written = set(folder.rglob("*"))
+    assert bag(export_notice_files(library.spark, tables, str(folder))) == as_bag(manifest)
+    assert set(folder.rglob("*")) == written
+
+
 def test_a_broken_fragment_does_not_spoil_its_day(library):
     items = '<item due="2016-03-04"><title>Salt &amp; Sea</title></item><item due="soon"/>'
     sound = f'<notice type="overdue"><patron>Ana</patron>{items}</notice>'
