@@ -17,6 +17,7 @@ from shelflists.jobs.database_refresh import refresh_database
 from shelflists.jobs.prune import prune
 from shelflists.jobs.refresh import BOTH_JOBS, BRANCH_JOB, MAIN_JOB, Refresh, Step, refresh
 from shelflists.jobs.store import ListStore
+from shelflists.operators.replacing import stored_titles
 from shelflists.plans.builtin import ALL_TYPES
 from shelflists.plans.lists import ListContents
 from shelflists.session import in_parallel
@@ -143,3 +144,27 @@ def list_display_feed(spark: SparkSession, data_dir: str, output: str | None = N
     catalog = ParquetCatalog(spark, data_dir)
     entries = feed.display_entries(catalog, catalog["bucket_item"])
     return feed.write_feed(entries, output or output_path(spark, "feed"))
+
+
+def publish_ranked_lists(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    as_of: datetime = AS_OF,
+    *,
+    dry_run: bool = False,
+) -> DataFrame:
+    """Run both refreshes and publish the lists with their ranks, as a table and as documents.
+
+    Each run writes its documents to a new folder, numbered like the table's version. A dry run
+    returns the ranked new titles and publishes nothing.
+    """
+    catalog, columns = ParquetCatalog(spark, data_dir), ["bucket", "rank", "record"]
+    if dry_run:
+        return ListContents.compute(catalog, BOTH_JOBS.types, as_of).items().select(*columns)
+    output = output or output_path(spark, "ranked-lists")
+    refresh(spark, BOTH_JOBS, data_dir, f"{output}/lists", f"{output}/log", as_of)
+    store = ListStore(f"{output}/lists", catalog["bucket_item"])
+    entries = feed.display_entries(catalog, store.ranked().dropna(subset="rank"))
+    feed.write_feed(entries, f"{output}/documents/{store.table.manifest().version}")
+    return stored_titles(store.ranked()).select(*columns)

@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 
 from shelflists.operators.sql import COMMON, RECENT_YEAR, SERIAL
-from shelflists.plans.sql import RANKINGS, ROUTED, list_items
+from shelflists.plans.sql import RANKINGS, ROUTED, items_as_of, list_items
 from shelflists.sources.schemas import SCHEMAS
 
 _REPLACED = """
@@ -28,6 +28,13 @@ REFRESH_BRANCH_LISTS = refreshed_lists(["newitemsbranch"])
 REFRESH_AFTER_STOP = refreshed_lists(RANKINGS)
 REFRESH_DATABASE_LISTS = refreshed_lists(RANKINGS)
 
+PUBLISH_RANKED_LISTS = f"""{ROUTED},
+fresh AS ({items_as_of("DATE '2016-07-01'", "bucket, rank, record")})
+FROM fresh
+UNION ALL
+SELECT bucket, NULL, target_biblio_record_entry FROM bucket_item ANTI JOIN fresh USING (bucket)
+"""
+
 REFRESH_AUDIT = f"""{with_new_titles(RANKINGS)}
 SELECT bucket, list_type,
        CASE WHEN scope_id IS NULL THEN 'no_scope'

@@ -1,17 +1,22 @@
 """The stored contents of all lists."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelflists.sources.schemas import SCHEMAS
+from shelflists.operators.replacing import STORED_TITLE
+from shelflists.sources import files
 from shelflists.sources.versioned import Batch, VersionedTable
 
+RANKED_ITEMS = f"bucket long, {STORED_TITLE} long, rank long"
+
 
 class ListStore:
     """The ``bucket_item`` table under ``path``, which holds ``initial`` until first written.
 
+    Titles that a refresh wrote also have their ``rank``; it is null for all other rows.
     With several ``shards``, each list belongs to one of them and a refresh commits them one
     by one, so a restart repeats only the shard that was cut off.
     """
@@ -25,15 +30,28 @@ class ListStore:
         self.table = VersionedTable(
             initial.sparkSession,
             f"{self.path}/bucket_item",
-            SCHEMAS["bucket_item"],
+            RANKED_ITEMS,
             part=self._shard if shards > 1 else None,
-            initial=initial,
+            initial=initial.withColumn("rank", F.lit(None).cast("long")),
         )
 
     def read(self) -> DataFrame:
-        """The current rows of all lists."""
+        """The current rows of all lists, in the columns of ``bucket_item``."""
+        return self.table.read().drop("rank")
+
+    def ranked(self) -> DataFrame:
+        """The current rows of all lists with their ``rank``."""
         return self.table.read()
 
+    def register_types(self, names: Iterable[str]) -> set[str]:
+        """Record that lists of these types are refreshed here, and return all that ever were."""
+        spark, folder = self.table.spark, f"{self.path}/list-types"
+        marks = (mark.partition("-") for mark in files.names_in(spark, folder))
+        known = {unquote(name) for prefix, _, name in marks if prefix == "type"}
+        for name in (new := set(names) - known):
+            files.publish_text(spark, f"{folder}/type-{quote(name, safe='')}", name)
+        return known | new
+
     def in_shard(self, shard: str) -> Column:
         """The row's ``bucket`` belongs to the shard."""
         return self._shard == shard if len(self.shards) > 1 else F.lit(True)

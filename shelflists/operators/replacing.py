@@ -1,7 +1,6 @@
 """Changes to the stored contents of lists, as functions from one state to the next."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelflists.operators.joins import lookup
 
@@ -13,11 +12,6 @@ def stored_titles(stored: DataFrame) -> DataFrame:
     return stored.withColumnRenamed(STORED_TITLE, "record")
 
 
-def as_stored(items: DataFrame) -> DataFrame:
-    """Rows of ``bucket`` and ``record`` in the columns of ``bucket_item``."""
-    return items.select("bucket", F.col("record").alias(STORED_TITLE))
-
-
 def clear_lists(stored: DataFrame, lists: DataFrame, *, small: bool) -> DataFrame:
     """The stored rows without those of the given lists, each of which is named once.
 
@@ -27,8 +21,9 @@ def clear_lists(stored: DataFrame, lists: DataFrame, *, small: bool) -> DataFram
 
 
 def append_items(stored: DataFrame, items: DataFrame) -> DataFrame:
-    """The stored rows together with new rows of ``bucket`` and ``record``."""
-    return stored.unionByName(as_stored(items))
+    """The stored rows with new ones of ``bucket``, ``record`` and, if it is stored, ``rank``."""
+    new = items.withColumnRenamed("record", STORED_TITLE)
+    return stored.unionByName(new, allowMissingColumns=True).select(*stored.columns)
 
 
 def replace_nonempty(stored: DataFrame, items: DataFrame, *, small: bool) -> DataFrame:

@@ -92,11 +92,11 @@ def _returned(scopes: str | None, pool: int = 200, places: int = 100) -> str:
 
 
 def loan_counts(scopes: str | None, after: str, copy_test: str) -> str:
-    """Each scope's loans per title since a date, on eligible copies that pass the test."""
+    """Each scope's loans per title after an SQL time, on eligible copies that pass the test."""
     return f"""
     SELECT s.scope_id, c.record, count(*) AS loans
     FROM circulation l JOIN copies c ON c.id = l.target_copy {_within(scopes, "l.circ_lib")}
-    WHERE xact_start > TIMESTAMP '{after}' AND eligible AND shelf_open AND {copy_test}
+    WHERE xact_start > {after} AND eligible AND shelf_open AND {copy_test}
       AND {_OWN_SHELF if scopes else "true"}
     GROUP BY ALL"""
 
@@ -111,6 +111,19 @@ def new_in_system(places: int) -> str:
     return _new("system_scope", copy_test, f"{_HELD} AND {_RECENT_BOOK}", places=places)
 
 
+def top_rankings(as_of: str) -> dict[str, str]:
+    """The most borrowed titles of every scope as of an SQL date, by list type."""
+    short, long = f"{as_of} - 14", f"{as_of} - 90"
+    no_video = f"NOT {VIDEO_SHELF} AND circ_modifier NOT LIKE '%DVD%'"
+    return {
+        "alllast14daytopcirc": _top(None, short, f"NOT {MAGAZINE_SHELF}"),
+        "last14daytopcirc": _top("system_scope", short, f"NOT {MAGAZINE_SHELF}"),
+        "last90daytopcirc": _top("system_scope", long, f"NOT {MAGAZINE_SHELF}"),
+        "last90daytopcircdvd": _top("system_scope", long, VIDEO_SHELF),
+        "last90daytopcircnodvd": _top("system_scope", long, f"NOT {MAGAZINE_SHELF} AND {no_video}"),
+    }
+
+
 # The ranked titles of every scope, by list type.
 RANKINGS = {
     "allnewitems": _new(None, f"shelf_open AND {GENERAL_SHELF}", _RECENT_BOOK),
@@ -133,15 +146,7 @@ RANKINGS = {
     ),
     "allrecentreturned": _returned(None),
     "recentreturned": _returned("system_scope"),
-    "alllast14daytopcirc": _top(None, "2016-06-17", f"NOT {MAGAZINE_SHELF}"),
-    "last14daytopcirc": _top("system_scope", "2016-06-17", f"NOT {MAGAZINE_SHELF}"),
-    "last90daytopcirc": _top("system_scope", "2016-04-02", f"NOT {MAGAZINE_SHELF}"),
-    "last90daytopcircdvd": _top("system_scope", "2016-04-02", VIDEO_SHELF),
-    "last90daytopcircnodvd": _top(
-        "system_scope",
-        "2016-04-02",
-        f"NOT {MAGAZINE_SHELF} AND NOT {VIDEO_SHELF} AND circ_modifier NOT LIKE '%DVD%'",
-    ),
+    **top_rankings("DATE '2016-07-01'"),
 }
 
 MANAGED = f"description IN {tuple(RANKINGS)}"
@@ -161,13 +166,19 @@ routes AS (
 )"""
 
 
-def list_items(list_type: str, columns: str = "bucket, record") -> str:
+def list_items(list_type: str, columns: str = "bucket, record", ranking: str | None = None) -> str:
     """The new titles of all lists of one type. Needs ``ROUTED``."""
     return f"""
-    SELECT {columns} FROM routes JOIN ({RANKINGS[list_type]}) t USING (scope_id)
+    SELECT {columns} FROM routes JOIN ({ranking or RANKINGS[list_type]}) t USING (scope_id)
     WHERE list_type = '{list_type}'"""
 
 
+def items_as_of(as_of: str, columns: str) -> str:
+    """The new titles of all managed lists, with windows that end on an SQL date."""
+    rankings = RANKINGS | top_rankings(as_of)
+    return " UNION ALL ".join(list_items(name, columns, sql) for name, sql in rankings.items())
+
+
 _DATED = "bucket, rank, record, list_date"
 _RANKED = "bucket, rank, record"
 _COUNTED = "bucket, rank, record, loans"
@@ -201,7 +212,7 @@ _CUSTOM_RANKINGS = {
     ),
     "many_returns": _returned("system_scope", pool=5000, places=1500),
     "top_kids": _top(
-        "system_scope", "2016-06-01", "regexp_matches(shelf_name, 'Children|JUV')", places=25
+        "system_scope", "DATE '2016-06-01'", "regexp_matches(shelf_name, 'Children|JUV')", places=25
     ),
 }
 

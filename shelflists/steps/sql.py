@@ -102,7 +102,9 @@ TOPK_LATEST_RETURNS = _columns_of(
 )
 DISTINCT_TITLES = _columns_of(_RETURN_POOLS, "DISTINCT scope_id, record")
 TOPK_TITLES_BY_ID = _columns_of(lists.RANKINGS["recentreturned"], "scope_id, rank, record")
-COUNT_LOANS = COMMON + lists.loan_counts("system_scope", "2016-04-02", f"NOT {MAGAZINE_SHELF}")
+COUNT_LOANS = COMMON + lists.loan_counts(
+    "system_scope", "DATE '2016-04-02'", f"NOT {MAGAZINE_SHELF}"
+)
 TOPK_TITLES_BY_LOANS = _columns_of(
     lists.RANKINGS["last90daytopcirc"], "scope_id, rank, record, loans"
 )

@@ -76,6 +76,26 @@ def test_jobs_build_on_each_others_results(spark, library, case):
     assert contents_of(stored) == case.new | {branch_list: [1, 2]}
 
 
+@pytest.mark.parametrize("shards", [1, 2])
+def test_each_run_takes_in_the_edits_to_hand_made_lists(spark, library, case, shards):
+    own_job = RefreshJob("own", [replace(builtin.TOP_14_DAYS_IN_CONSORTIUM, name="our hits/2")])
+    own_list = library.bucket("our hits/2", stored=[9])
+    refresh(spark, own_job, library.write(), case.target, case.log, AS_OF)
+    added = library.bucket("staff picks", stored=[5, 5])
+    library.add("bucket_item", bucket=case.empty, target_biblio_record_entry=6)
+    stored = refresh(spark, JOB, library.write(), case.target, case.log, AS_OF, shards=shards)
+    assert contents_of(stored) == case.new | {own_list: [1, 2], added: [5, 5]}
+
+
+def test_a_resumed_run_logs_finished_shards_as_already_done(spark, library, case):
+    list(islice(sharded_run(library, case).steps(), 3))
+    done = bag(read_log(spark, case.log).where("event = 'refreshed'"), "bucket")
+    sharded_run(library, case).run()
+    log = read_log(spark, case.log)
+    assert bag(log.where("event = 'already refreshed'"), "bucket") == done != {}
+    assert bag(log.where("event = 'refreshed'"), "bucket") == as_bag(zip(case.refreshed))
+
+
 @pytest.mark.parametrize("steps", [1, 2, 3, 4])
 def test_a_run_survives_a_stop_after_any_step(library, case, steps):
     run = sharded_run(library, case)
