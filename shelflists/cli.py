@@ -12,21 +12,25 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from shelflists.catalog import ParquetCatalog
+from shelflists.incremental.archive import LoanArchive
 from shelflists.jobs import feed
 from shelflists.jobs.database_refresh import database_catalog, refresh_database
 from shelflists.jobs.prune import prune
 from shelflists.jobs.refresh import BOTH_JOBS, BRANCH_JOB, MAIN_JOB, RefreshJob, refresh
 from shelflists.jobs.snapshot import take_snapshot
 from shelflists.jobs.store import ListStore
-from shelflists.notices.digests import daily_digests
+from shelflists.notices.digests import DailyRun, matched_outputs
+from shelflists.notices.export import export_documents
 from shelflists.plans.list_types import from_settings
+from shelflists.plans.lists import ListContents
 from shelflists.ready_made import QUERIES, STEPS
 from shelflists.session import build_session
 from shelflists.sources.database import Database
 from shelflists.streaming.inbox import inboxes_of
-from shelflists.streaming.lists import LoanLists, NewTitleLists
+from shelflists.streaming.lists import LoanLists, MovingTopLoans, NewTitleLists
 from shelflists.streaming.loans import LatestReturns, LoanIntake, WeeklyCharts
 from shelflists.streaming.notices import NoticeOutputs
+from shelflists.streaming.rankings import Clock
 
 _PATH_FAULTS = {
     "PATH_NOT_FOUND": "{path} does not exist",
@@ -35,6 +39,7 @@ _PATH_FAULTS = {
 
 _STREAM_JOBS = {
     "loan-lists": LoanLists,
+    "moving-top-loans": MovingTopLoans,
     "new-title-lists": NewTitleLists,
     "latest-returns": LatestReturns,
     "weekly-charts": WeeklyCharts,
@@ -49,11 +54,13 @@ def _location(text: str) -> str:
     return text
 
 
-def _wall_clock(text: str) -> datetime:
+def _wall_clock(text: str) -> datetime | Clock:
+    if text == "now":
+        return datetime.now
     try:
         moment = datetime.fromisoformat(text)
     except ValueError as error:
-        raise ArgumentTypeError(f"{text!r} is not a time like 2016-07-01T00:00") from error
+        raise ArgumentTypeError(f"{text!r} is not a time like 2016-07-01T00:00, or now") from error
     if moment.tzinfo is not None:
         raise ArgumentTypeError("give the libraries' local time, without a zone")
     return moment
@@ -71,10 +78,10 @@ def _json_file(build: Callable[[Any], Any]) -> Callable[[str], Any]:
 
 _OPTIONS = {
     "source": {"type": _location, "help": "folder with one <table>.parquet per source table"},
-    "target": {"type": _location, "help": "folder of the stored lists, or of a stream's state"},
+    "target": {"type": _location, "help": "folder of the stored lists, stream state or archive"},
     "log": {"type": _location, "help": "folder for the run's log"},
     "output": {"type": _location, "help": "new folder for the result"},
-    "as-of": {"type": _wall_clock, "help": "local time that trailing windows count back from"},
+    "as-of": {"type": _wall_clock, "help": "local time that windows count back from, or now"},
     "list-types": {
         "type": _json_file(from_settings),
         "default": (),
@@ -86,7 +93,8 @@ _OPTIONS = {
     },
     "shards": {"type": int, "default": 1, "help": "commit the lists in this many parts"},
     "resume": {"action": "store_true", "help": "finish a stopped run instead of starting anew"},
-    "today": {"type": date.fromisoformat, "help": "today's date, as 2016-07-01"},
+    "dry-run": {"action": "store_true", "help": "show the ranked new titles and change nothing"},
+    "today": {"type": date.fromisoformat, "help": "a date such as 2016-07-01, if not today's"},
     "days-back": {"type": int, "default": 1, "help": "how many days before today"},
     "job": {"choices": list(_STREAM_JOBS), "help": "the streaming job"},
     "inbox": {"type": _location, "help": "folder whose <table> subfolders receive Parquet files"},
@@ -101,7 +109,11 @@ def _with_own_types(job: RefreshJob, args: Namespace) -> RefreshJob:
 
 def _refresh_store(spark: SparkSession, job: RefreshJob, args: Namespace) -> None:
     job, locations = _with_own_types(job, args), (args.source, args.target, args.log)
-    refresh(spark, job, *locations, args.as_of, shards=args.shards, resume=args.resume)
+    if args.dry_run:
+        contents = ListContents.compute(ParquetCatalog(spark, args.source), job.types, args.as_of)
+        contents.items().orderBy("bucket", "rank").show()
+    else:
+        refresh(spark, job, *locations, args.as_of, shards=args.shards, resume=args.resume)
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
@@ -122,14 +134,21 @@ def _refresh_database(spark: SparkSession, args: Namespace) -> None:
 def _prune(spark: SparkSession, args: Namespace) -> None:
     """Take titles that can no longer be borrowed off the stored lists."""
     catalog = ParquetCatalog(spark, args.source)
-    prune(catalog, ListStore(args.target, catalog["bucket_item"]))
+    store = ListStore(args.target, catalog["bucket_item"])
+    prune(catalog, store, _with_own_types(BOTH_JOBS, args).types)
 
 
 def _feed(spark: SparkSession, args: Namespace) -> None:
-    """Export the stored lists with titles and authors as JSON."""
+    """Export the stored lists with titles and authors as JSON, best first."""
     catalog = ParquetCatalog(spark, args.source)
-    stored = ListStore(args.target, catalog["bucket_item"]).read()
-    feed.write_feed(feed.display_entries(catalog, stored), args.output)
+    stored = ListStore(args.target, catalog["bucket_item"]).ranked()
+    types = _with_own_types(BOTH_JOBS, args).types
+    feed.write_feed(feed.display_entries(catalog, stored, types), args.output)
+
+
+def _archive(spark: SparkSession, args: Namespace) -> None:
+    """Bring the monthly loan archive up to date. Unchanged deliveries are skipped."""
+    LoanArchive(spark, args.target).backfill(ParquetCatalog(spark, args.source)["circulation"])
 
 
 def _snapshot(spark: SparkSession, args: Namespace) -> None:
@@ -143,9 +162,10 @@ def _snapshot(spark: SparkSession, args: Namespace) -> None:
 
 
 def _notices(spark: SparkSession, args: Namespace) -> None:
-    """Write every template's notice document of one day."""
-    documents = daily_digests(ParquetCatalog(spark, args.source), args.today, args.days_back)
-    documents.write.parquet(args.output)
+    """Write every template's notices of one day as an XML file, and a manifest of the files."""
+    catalog = ParquetCatalog(spark, args.source)
+    run = DailyRun.select(catalog, args.today or date.today(), args.days_back)
+    export_documents(run.digests, matched_outputs(run.events, run.outputs), args.output)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -157,7 +177,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     job = kind(ParquetCatalog(spark, args.source), args.target, **options)
     streams = [inbox.stream() for inbox in inboxes_of(job, args.inbox)]
     if args.every:
-        job.start(*streams, processingTime=args.every).awaitTermination()
+        job.run_every(args.every, *streams)
     else:
         job.catch_up(*streams)
 
@@ -176,17 +196,18 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 
 _LOCATIONS = ["source", "target", "log"]
-_REFRESH_OPTIONS = ["list-types", "shards", "resume"]
+_REFRESH_OPTIONS = ["list-types", "shards", "resume", "dry-run"]
 
 # Each command with its function, its required options and its other options.
 _COMMANDS = {
     "refresh": (_refresh, [*_LOCATIONS, "as-of"], _REFRESH_OPTIONS),
     "refresh-branches": (_refresh_branches, _LOCATIONS, [*_REFRESH_OPTIONS, "as-of"]),
     "refresh-database": (_refresh_database, ["connection", "log", "as-of"], ["list-types"]),
-    "prune": (_prune, ["source", "target"], []),
-    "feed": (_feed, ["source", "target", "output"], []),
+    "prune": (_prune, ["source", "target"], ["list-types"]),
+    "feed": (_feed, ["source", "target", "output"], ["list-types"]),
+    "archive": (_archive, ["source", "target"], []),
     "snapshot": (_snapshot, ["output"], ["source", "connection"]),
-    "notices": (_notices, ["source", "today", "output"], ["days-back"]),
+    "notices": (_notices, ["source", "output"], ["today", "days-back"]),
     "stream": (_stream, ["job", "source", "inbox", "target"], ["as-of", "every"]),
     "query": (_query, ["source"], ["output", "as-of"]),
 }
@@ -211,6 +232,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run a command. Bad arguments and unusable source tables end it with status 2."""
     parser = build_parser()
     args = parser.parse_args(arguments)
+    # Only a stream keeps following the clock; every other command reads it once.
+    if callable(getattr(args, "as_of", None)) and args.run is not _stream:
+        args.as_of = args.as_of()
     try:
         args.run(build_session(), args)
     except ValueError as error:

@@ -21,12 +21,6 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Many steps multiply their input, so even small partitions are worth a task each.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # The streams have no watermark, so their state would outgrow the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # A refresh compiles more plan fragments than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Spark describes the whole plan anew after every stage, for a web page that is turned off.

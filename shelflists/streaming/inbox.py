@@ -1,13 +1,19 @@
 """Folders that table rows arrive in, and replaying a stored table through one."""
 
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelflists.incremental.deliveries import UNDATED, by_month
+from shelflists.sources import files
 from shelflists.sources.schemas import SCHEMAS
-from shelflists.sources.scratch import scratch_path, scratch_scope
+from shelflists.sources.scratch import scratch_scope
 from shelflists.streaming.job import StreamJob
+from shelflists.streaming.rankings import Clock
 
 
 @dataclass(frozen=True)
@@ -22,11 +28,15 @@ class Inbox:
     def stream(self) -> DataFrame:
         """The rows with their declared schema, at most ``batch_bytes`` of files at a time."""
         reader = self.spark.readStream.schema(SCHEMAS[self.table])
-        return reader.option("maxBytesPerTrigger", self.batch_bytes).parquet(self.folder)
+        reader = reader.option("maxBytesPerTrigger", self.batch_bytes)
+        return reader.parquet(self.folder, recursiveFileLookup=True)
 
-    def deliver(self, rows: DataFrame) -> None:
-        """Add files with the rows."""
-        rows.write.mode("append").parquet(self.folder)
+    def deliver(self, rows: DataFrame, name: str | None = None) -> None:
+        """Add the rows as a subfolder that appears whole, unless one of that name is there."""
+        path = f"{self.folder}/{name or uuid.uuid4().hex}"
+        if not files.exists(self.spark, path):
+            with files.publish_folder(self.spark, path) as draft:
+                rows.write.parquet(draft)
 
 
 def inboxes_of(job: StreamJob, folder: str) -> list[Inbox]:
@@ -37,13 +47,35 @@ def inboxes_of(job: StreamJob, folder: str) -> list[Inbox]:
 def replay(job: StreamJob, batches: int = 3) -> DataFrame:
     """Feed all stored rows of a job's input tables to it in batches, and return its result.
 
-    The job stops after every batch and resumes from its checkpoint for the next.
+    The job stops after every batch and resumes from its checkpoint for the next. The inbox lies in
+    the job's folder, so a replay that was cut off can be called again.
     """
+    inboxes = inboxes_of(job, f"{job.folder}/inbox")
+    for number in range(batches):
+        for inbox in inboxes:
+            rows = job.catalog[inbox.table]
+            in_batch = F.pmod(F.xxhash64(*rows.columns), batches) == number
+            inbox.deliver(rows.where(in_batch), f"{number + 1}-of-{batches}")
+        job.catch_up(*(inbox.stream() for inbox in inboxes))
+    return job.result()
+
+
+def replay_months(job_at: Callable[[Clock], StreamJob]) -> DataFrame:
+    """Feed the stored loans to a job month by month of ``create_time``, and return its result.
+
+    ``job_at`` makes the job from a clock, which stands at the end of the month just delivered.
+    Undated rows come with the first month.
+    """
+    now = datetime.min
+    job = job_at(lambda: now)
+    [inbox] = inboxes_of(job, f"{job.folder}/inbox")
     with scratch_scope(job.catalog.spark):
-        inboxes = inboxes_of(job, scratch_path(job.catalog.spark, "inbox"))
-        for number in range(batches):
-            for inbox in inboxes:
-                rows = job.catalog[inbox.table]
-                inbox.deliver(rows.where(F.pmod(F.xxhash64(*rows.columns), batches) == number))
-            job.catch_up(*(inbox.stream() for inbox in inboxes))
+        months = by_month(job.catalog[inbox.table], "create_time")
+        if UNDATED in months:
+            inbox.deliver(months.pop(UNDATED), UNDATED)
+        for name, rows in months.items():
+            year, month = divmod(int(name), 100)
+            now = datetime(year + month // 12, month % 12 + 1, 1)
+            inbox.deliver(rows, name)
+            job.catch_up(inbox.stream())
     return job.result()

@@ -1,11 +1,12 @@
 """What all streaming jobs share.
 
-No job uses a watermark, because loans reach the database weeks late and must still count. Large
-streams therefore need the RocksDB state store, which the recommended session settings select.
+No job uses a watermark, because loans reach the database weeks late and must still count. State
+therefore grows with the data, and every job keeps it in RocksDB, whatever the session's default is.
 Each job commits its output together with the micro-batch number, so a batch that Spark replays
 after a stop changes nothing.
 """
 
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from typing import ClassVar
@@ -14,9 +15,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shelflists.catalog import Catalog
+from shelflists.session import session_settings
 from shelflists.sources.scratch import materialize, scratch_scope
 from shelflists.sources.versioned import Batch, VersionedTable
 
+_ROCKSDB = "spark.sql.streaming.stateStore.rocksdb"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # All stores of an executor share one cache, of the session's maxMemoryUsageMB (default 500).
+    f"{_ROCKSDB}.boundedMemoryUsage": "true",
+    f"{_ROCKSDB}.changelogCheckpointing.enabled": "true",
+    f"{_ROCKSDB}.trackTotalNumberOfRows": "false",
+}
+
 
 class StreamJob(ABC):
     """A job that keeps its checkpoint, state and output under ``folder``, and resumes from it.
@@ -25,6 +38,7 @@ class StreamJob(ABC):
     """
 
     tables: ClassVar[tuple[str, ...]] = ("circulation",)
+    follows_clock = False
 
     def __init__(self, catalog: Catalog, folder: str) -> None:
         self.catalog = catalog
@@ -44,11 +58,32 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start or resume with a trigger such as ``processingTime="5 minutes"``."""
         writer = self.writer(*streams).option("checkpointLocation", f"{self.folder}/checkpoint")
-        return writer.trigger(**trigger).start()
+        # A query copies the settings as it starts, so the caller's can be put back at once.
+        with session_settings(self.catalog.spark, _STATE_ON_DISK):
+            return writer.trigger(**trigger).start()
+
+    def tick(self) -> None:
+        """Bring the output up to the clock's time. Only jobs that follow a clock have to."""
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process everything that has arrived, then stop."""
         self.start(*streams, availableNow=True).awaitTermination()
+        if self.follows_clock:
+            self.tick()
+
+    def run_every(self, interval: str, *streams: DataFrame) -> None:
+        """Run for good, at an interval such as "5 minutes".
+
+        Spark starts no batch without new rows, so a job that follows a clock catches up in a loop.
+        """
+        if not self.follows_clock:
+            self.start(*streams, processingTime=interval).awaitTermination()
+            return
+        after = F.timestamp_seconds(F.lit(0)) + F.lit(interval).cast("interval")
+        seconds = self.catalog.spark.range(1).select(after.cast("double")).first()[0]
+        while True:
+            self.catch_up(*streams)
+            time.sleep(seconds)
 
 
 def each_batch(stream: DataFrame, absorb: Callable[[DataFrame, Batch], None]) -> DataStreamWriter:

@@ -1,95 +1,228 @@
 """Managed lists that follow a stream of loans or copies, by the same plans as the batch jobs."""
 
-from collections.abc import Sequence
-from datetime import datetime
-from functools import partial
+from abc import abstractmethod
+from collections.abc import Callable, Collection, Sequence
+from datetime import datetime, timedelta
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelflists.catalog import Catalog
-from shelflists.jobs.store import ListStore
+from shelflists.functions.times import wall_clock
+from shelflists.jobs.store import RANKED_ITEMS
+from shelflists.operators.joins import lookup
+from shelflists.operators.replacing import STORED_TITLE
 from shelflists.plans import new_titles, recent_returns, top_loans
 from shelflists.plans.builtin import BRANCH_TYPES, LOAN_TYPES
-from shelflists.plans.list_types import NewTitles, RecentReturns, TopLoans, of_family
-from shelflists.plans.lists import ListContents, side_by_side
+from shelflists.plans.list_types import ListType, NewTitles, RecentReturns, TopLoans, of_family
+from shelflists.plans.lists import ListContents
+from shelflists.plans.scoping import per_type
+from shelflists.session import in_parallel
+from shelflists.sources.scratch import materialize_measured, scratch_scope
 from shelflists.sources.versioned import Batch
 from shelflists.streaming.job import StreamJob, each_batch
+from shelflists.streaming.rankings import Clock, LoanWindow, RankingState, Shards
 
+SHARDS_PER_FAMILY = 8
+
+# The shard of the rows that no ranking can change.
+_FIXED = "fixed"
+
+_TOP_TYPES = tuple(of_family(LOAN_TYPES, TopLoans))
+
+
+def _union(tables: Sequence[DataFrame]) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
 
-class LoanLists(StreamJob):
-    """Keeps the stored recently-returned and most-borrowed lists current as loans arrive.
 
-    The state is each ranking's pool of returns or its loan counts. Every batch applies the current
-    titles to the original lists, so a list that loses all its titles gets its old ones back.
+class _ShardedLists(StreamJob):
+    """Lists that are stored in the shard of their ranking, like the state that they come from.
+
+    A batch ranks only the shards whose state it touches, and rewrites the lists of only those
+    whose titles changed. A digest of each shard's titles is committed together with its lists.
     """
 
     def __init__(
         self,
         catalog: Catalog,
         folder: str,
-        as_of: datetime,
-        types: Sequence[RecentReturns | TopLoans] = LOAN_TYPES,
+        types: Sequence[ListType],
+        shards: int,
+        name: str,
+        schema: str,
     ) -> None:
         super().__init__(catalog, folder)
-        self._as_of = as_of
-        self._types = types
-        self._store = ListStore(self.folder, catalog["bucket_item"])
-        self._pools = self._table("pools", recent_returns.POOL_SCHEMA)
-        self._counts = self._table("counts", top_loans.COUNT_SCHEMA)
+        self._types, self._n_shards = types, shards
+        self.lists = self._table(name, f"{schema}, shard string", part=F.col("shard"))
+        self._states: list[RankingState | LoanWindow] = []
+
+    @abstractmethod
+    def _stored_rows(self, contents: ListContents, wanted: Column) -> DataFrame:
+        """What to store for the shards that are ``wanted``."""
+
+    def writer(self, rows: DataFrame) -> DataStreamWriter:
+        return each_batch(rows, lambda new, batch: self._publish(lambda s: s.absorb(new, batch)))
+
+    def _add_state(self, types: Sequence[ListType], name: str, schema: str, **steps) -> None:
+        shards = Shards.of(types, self._n_shards)
+        table = self._table(name, schema, part=shards.column)
+        self._states.append(RankingState(types, shards, table, **steps))
+
+    def _with_shard(self, lists: DataFrame) -> DataFrame:
+        shard = per_type(self._types, lambda each: Shards.of([each], self._n_shards).column)
+        return lists.withColumn("shard", shard)
+
+    def _publish(self, touched: Callable[[RankingState | LoanWindow], Collection[str]]) -> None:
+        # There are no digests at first, nor after another job has rewritten the whole table.
+        published = self.lists.manifest().notes
+
+        def rank(state: RankingState | LoanWindow) -> tuple[DataFrame, dict] | None:
+            shards = touched(state)
+            if published and not shards:
+                return None
+            shards = shards if published else state.shards.names
+            titles = state.titles(shards).drop("loans")
+            row = F.xxhash64(*titles.columns)
+            digests = {name: F.bit_xor(F.when(state.shards.column == name, row)) for name in shards}
+            return materialize_measured(titles, "titles", **digests)
+
+        ranked = list(filter(None, in_parallel(self.catalog.spark, rank, self._states)))
+        digests = {name: digest for _, found in ranked for name, digest in found.items()}
+        if changed := [name for name, _ in digests.items() - published.items()]:
+            contents = ListContents(self.catalog, self._types, _union([rows for rows, _ in ranked]))
+            wanted = F.col("shard").isin(changed) if published else F.lit(True)
+            rows = self._stored_rows(contents, wanted)
+            self.lists.replace(rows, changed if published else None, notes=digests)
+
+
+class LoanLists(_ShardedLists):
+    """Keeps the stored recently-returned and most-borrowed lists current as loans arrive.
 
-    def writer(self, loans: DataFrame) -> DataStreamWriter:
-        return each_batch(loans, self._absorb)
+    The state is each ranking's pool of returns, and its loan counts for a fixed ``as_of``. If
+    ``as_of`` is a clock, the windows move with it and the state is the loans in them. A list that
+    loses all its titles gets its original ones back.
+    """
+
+    def __init__(
+        self,
+        catalog: Catalog,
+        folder: str,
+        as_of: datetime | Clock,
+        types: Sequence[RecentReturns | TopLoans] = LOAN_TYPES,
+        shards: int = SHARDS_PER_FAMILY,
+    ) -> None:
+        super().__init__(catalog, folder, types, shards, "bucket_item", RANKED_ITEMS)
+        self.follows_clock = callable(as_of)
+        if returned := of_family(types, RecentReturns):
+            self._add_state(
+                returned,
+                "pools",
+                recent_returns.POOL_SCHEMA,
+                changes=partial(recent_returns.pool_candidates, catalog, returned),
+                combine=partial(recent_returns.latest_returns, types=returned),
+                rank=partial(recent_returns.rank_pools, returned),
+            )
+        popular = of_family(types, TopLoans)
+        if popular and self.follows_clock:
+            window = LoanWindow(catalog, f"{self.folder}/window", popular, as_of, shards)
+            self._states.append(window)
+        elif popular:
+            self._add_state(
+                popular,
+                "counts",
+                top_loans.COUNT_SCHEMA,
+                changes=partial(top_loans.count_loans, catalog, popular, as_of=as_of),
+                combine=top_loans.sum_counts,
+                rank=partial(top_loans.rank_counts, popular),
+            )
+
+    def tick(self) -> None:
+        with scratch_scope(self.catalog.spark):
+            self._publish(lambda state: state.shards.names if isinstance(state, LoanWindow) else [])
 
     def result(self) -> DataFrame:
-        return self._store.read()
-
-    def _absorb(self, loans: DataFrame, batch: Batch) -> None:
-        families = [
-            partial(absorb, members, loans, batch)
-            for kind, absorb in ((RecentReturns, self._rank_returns), (TopLoans, self._rank_loans))
-            if (members := of_family(self._types, kind))
-        ]
-        titles = side_by_side(self.catalog.spark, families)
-        contents = ListContents(self.catalog, self._types, titles)
-        self._store.table.replace(contents.applied_to(self.catalog["bucket_item"]), batch=batch)
-
-    def _rank_returns(
-        self, types: Sequence[RecentReturns], loans: DataFrame, batch: Batch
-    ) -> DataFrame:
-        candidates = recent_returns.pool_candidates(self.catalog, types, loans)
-        self._pools.merge(candidates, partial(recent_returns.latest_returns, types=types), batch)
-        return recent_returns.rank_pools(types, self._pools.read())
-
-    def _rank_loans(self, types: Sequence[TopLoans], loans: DataFrame, batch: Batch) -> DataFrame:
-        counts = top_loans.count_loans(self.catalog, types, loans, self._as_of)
-        self._counts.merge(counts, top_loans.sum_counts, batch)
-        return top_loans.rank_counts(types, self._counts.read())
-
-
-class NewTitleLists(StreamJob):
+        is_written = self.lists.manifest().version
+        stored = self.lists.read() if is_written else self.catalog["bucket_item"]
+        return stored.select("bucket", STORED_TITLE)
+
+    def _stored_rows(self, contents: ListContents, wanted: Column) -> DataFrame:
+        lists = self._with_shard(contents.outcomes()).select("bucket", "n_items", "shard")
+        small = self.catalog.is_small("record_bucket")
+        original = lookup(self.catalog["bucket_item"], lists, "bucket", "left", small=small)
+        original = original.fillna({"n_items": 0, "shard": _FIXED}).where("n_items = 0")
+        new = self._with_shard(contents.items()).withColumnRenamed("record", STORED_TITLE)
+        return _union([original, new]).where(wanted)
+
+
+class NewTitleLists(_ShardedLists):
     """Keeps new-title lists current as copies are catalogued. The state is only the pools."""
 
     tables = ("item_copy",)
 
     def __init__(
-        self, catalog: Catalog, folder: str, types: Sequence[NewTitles] = BRANCH_TYPES
+        self,
+        catalog: Catalog,
+        folder: str,
+        types: Sequence[NewTitles] = BRANCH_TYPES,
+        shards: int = SHARDS_PER_FAMILY,
     ) -> None:
         if not all(list_type.dated_by_pool for list_type in types):
             raise ValueError("only types that are dated by their pool can follow a stream")
+        schema = "bucket long, rank long, record long, list_date date"
+        super().__init__(catalog, folder, types, shards, "lists", schema)
+        self._add_state(
+            types,
+            "pools",
+            new_titles.POOL_SCHEMA,
+            changes=partial(new_titles.pool_candidates, catalog, types),
+            combine=partial(new_titles.newest_copies, types=types),
+            rank=partial(new_titles.rank_pools, catalog, types),
+        )
+
+    def result(self) -> DataFrame:
+        return self.lists.read().drop("shard")
+
+    def _stored_rows(self, contents: ListContents, wanted: Column) -> DataFrame:
+        return self._with_shard(contents.items()).where(wanted)
+
+
+class MovingTopLoans(StreamJob):
+    """Writes the most-borrowed lists anew each time the clock moves, and keeps the earlier ones.
+
+    The clock must not go back, since loans that no window can count again are forgotten.
+    """
+
+    follows_clock = True
+
+    def __init__(
+        self,
+        catalog: Catalog,
+        folder: str,
+        clock: Clock = datetime.now,
+        types: Sequence[TopLoans] = _TOP_TYPES,
+    ) -> None:
         super().__init__(catalog, folder)
-        self._types = types
-        self._pools = self._table("pools", new_titles.POOL_SCHEMA)
-        self._lists = self._table("lists", "bucket long, rank long, record long, list_date date")
+        self.window = LoanWindow(catalog, f"{self.folder}/window", types, clock)
+        schema = (
+            "as_of timestamp_ntz, bucket long, rank long, record long, loans long, edition long"
+        )
+        self._lists = self._table("lists", schema, part=F.col("edition"))
 
-    def writer(self, copies: DataFrame) -> DataStreamWriter:
-        return each_batch(copies, self._absorb)
+    def writer(self, loans: DataFrame) -> DataStreamWriter:
+        return each_batch(loans, self.window.absorb)
 
     def result(self) -> DataFrame:
-        return self._lists.read()
-
-    def _absorb(self, copies: DataFrame, batch: Batch) -> None:
-        candidates = new_titles.pool_candidates(self.catalog, self._types, copies)
-        self._pools.merge(candidates, partial(new_titles.newest_copies, types=self._types), batch)
-        titles = new_titles.rank_pools(self.catalog, self._types, self._pools.read())
-        self._lists.replace(ListContents(self.catalog, self._types, titles).items(), batch=batch)
+        return self._lists.read().drop("edition")
+
+    def tick(self) -> None:
+        as_of = self.window.clock()
+        edition = Batch("clock", (as_of - datetime.min) // timedelta(microseconds=1))
+        if self._lists.manifest().has(edition):
+            return
+        with scratch_scope(self.catalog.spark):
+            titles = self.window.titles_at(as_of)
+            items = ListContents(self.catalog, self.window.types, titles).items()
+            stamps = {"as_of": wall_clock(as_of), "edition": F.lit(edition.number)}
+            self._lists.replace(items.withColumns(stamps), [str(edition.number)], edition)

@@ -1,18 +1,20 @@
 """Ready-made replays of a folder of Parquet tables through the streaming jobs.
 
-Each keeps its state under ``output``, which must be new and is by default a folder in the
-session's checkpoint folder, and returns the job's final result.
+Each keeps its state under ``output``, by default a new folder in the session's checkpoint folder,
+and returns the job's final result. Called again on the same ``output``, it resumes.
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelflists.catalog import ParquetCatalog
 from shelflists.defaults import AS_OF
 from shelflists.sources.scratch import output_path
-from shelflists.streaming.inbox import replay
-from shelflists.streaming.lists import LoanLists, NewTitleLists
+from shelflists.streaming.inbox import replay, replay_months
+from shelflists.streaming.lists import LoanLists, MovingTopLoans, NewTitleLists
 from shelflists.streaming.loans import LatestReturns, LoanIntake, WeeklyCharts
 from shelflists.streaming.notices import NoticeOutputs
 
@@ -59,3 +61,12 @@ def stream_notice_outputs(
     """Match notice events with their outputs, and emit each notice once per template and day."""
     catalog = ParquetCatalog(spark, data_dir)
     return replay(NoticeOutputs(catalog, output or output_path(spark, "notice-outputs")))
+
+
+def stream_moving_windows(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The most-borrowed lists after each month's loans, with windows that follow the clock."""
+    catalog, folder = ParquetCatalog(spark, data_dir), output or output_path(spark, "moving-lists")
+    lists = replay_months(partial(MovingTopLoans, catalog, folder))
+    return lists.withColumn("as_of", F.to_date("as_of"))

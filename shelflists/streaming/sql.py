@@ -3,7 +3,7 @@
 from shelflists.jobs.sql import refreshed_lists
 from shelflists.notices.sql import MATCHED_OUTPUTS
 from shelflists.operators.sql import COMMON
-from shelflists.plans.sql import NEW_TITLES_BRANCH, RANKINGS
+from shelflists.plans.sql import NEW_TITLES_BRANCH, RANKINGS, ROUTED, list_items, top_rankings
 
 STREAM_REFRESH_LISTS = refreshed_lists(name for name in RANKINGS if "new" not in name)
 
@@ -42,3 +42,16 @@ GROUP BY ALL
 """
 
 STREAM_NOTICE_OUTPUTS = MATCHED_OUTPUTS
+
+_TOP_LISTS = " UNION ALL ".join(
+    list_items(name, "bucket, rank, record, loans", ranking)
+    for name, ranking in top_rankings("clock.as_of").items()
+)
+
+STREAM_MOVING_WINDOWS = f"""{ROUTED},
+all_loans AS (FROM circulation),
+clock AS (SELECT DISTINCT last_day(create_time) + 1 AS as_of FROM circulation WHERE as_of NOTNULL)
+FROM clock, LATERAL (
+    WITH circulation AS (FROM all_loans WHERE (create_time >= clock.as_of) IS NOT TRUE)
+    {_TOP_LISTS})
+"""

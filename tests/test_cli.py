@@ -1,14 +1,17 @@
 """The command line, from arguments to written results."""
 
 import json
+from datetime import datetime, timedelta
 
 import pytest
 
 from shelflists.catalog import ParquetCatalog
 from shelflists.cli import main
+from shelflists.incremental.archive import LoanArchive
 from shelflists.sources.database import embedded_database
 from shelflists.sources.schemas import SCHEMAS
 from tests.library import JUNE, marc
+from tests.support import feed_documents
 
 
 def run(command, **options):
@@ -38,15 +41,18 @@ def test_a_night_of_jobs(spark, library, tmp_path):
     run("prune", **places)
     run("feed", **places, output=tmp_path / "feed")
     run("notices", source=places["source"], today="2016-06-21", output=tmp_path / "notices")
+    run("archive", source=places["source"], target=tmp_path / "archive")
     run("query idle_titles", source=places["source"], as_of="2017-01-01", output=tmp_path / "idle")
 
-    feed = spark.read.json(str(tmp_path / "feed")).selectExpr("bucket", "entries.title")
-    assert feed.collect() == [(bucket, ["Salt"])]
-    assert spark.read.parquet(str(tmp_path / "notices")).first()[:2] == (7, "2016-06-20")
+    entry = {"record": 1, "rank": 1, "title": "Salt", "author": "Ode"}
+    assert feed_documents(tmp_path / "feed") == {bucket: [entry]}
+    [notices] = (tmp_path / "notices").glob("7_2016-06-20_*.xml")
+    assert notices.read_text().endswith("<file type='notice'></file>")
+    assert LoanArchive(spark, str(tmp_path / "archive")).read().count() == 2
     assert spark.read.parquet(str(tmp_path / "idle")).count() == 2
 
 
-def test_a_stream_keeps_lists_that_the_other_commands_can_read(spark, library, tmp_path):
+def test_a_stream_keeps_lists_that_the_other_commands_can_read(library, tmp_path):
     library.loan(library.copy(1), checkin_scan_time=JUNE)
     bucket = library.bucket("recentreturned", stored=[9])
     catalog = library.catalog()
@@ -55,8 +61,25 @@ def test_a_stream_keeps_lists_that_the_other_commands_can_read(spark, library, t
 
     run("stream", job="loan-lists", **places, inbox=tmp_path / "inbox", as_of="2016-07-01")
     run("feed", **places, output=tmp_path / "feed")
-    feed = spark.read.json(str(tmp_path / "feed")).selectExpr("bucket", "entries.record")
-    assert feed.collect() == [(bucket, [1])]
+    assert feed_documents(tmp_path / "feed") == {bucket: [{"record": 1, "rank": 1}]}
+
+
+def test_an_added_type_follows_the_clock_and_is_pruned_and_exported_best_first(library, tmp_path):
+    for record, times in {1: 1, 2: 3, 3: 2}.items():
+        library.loan(library.copy(record), times, xact_start=datetime.now() - timedelta(days=1))
+    library.loan(library.copy(4), times=9, xact_start=datetime.now() - timedelta(days=15))
+    bucket = library.bucket("hits")
+    settings = tmp_path / "types.json"
+    settings.write_text(json.dumps([{"name": "hits", "family": "top", "level": "consortium"}]))
+    options = {"target": tmp_path / "lists", "list_types": settings}
+
+    run("refresh --dry-run", source=library.write(), log=tmp_path / "log", as_of="now", **options)
+    assert not options["target"].exists()
+    run("refresh", source=library.write(), log=tmp_path / "log", as_of="now", **options)
+    library.rows["item_copy"][2]["circulate"] = False
+    run("prune", source=library.write(), **options)
+    run("feed", source=library.write(), output=tmp_path / "feed", **options)
+    assert [entry["record"] for entry in feed_documents(tmp_path / "feed")[bucket]] == [2, 1]
 
 
 def test_the_database_commands_take_a_connection_file(spark, library, tmp_path):

@@ -11,12 +11,14 @@ from shelflists.catalog import Catalog
 from shelflists.plans import builtin
 from shelflists.sources.schemas import SCHEMAS
 from shelflists.sources.versioned import VersionedTable
-from shelflists.streaming.inbox import Inbox
+from shelflists.streaming import queries, sql
+from shelflists.streaming.inbox import Inbox, replay
+from shelflists.streaming.job import StreamJob
 from shelflists.streaming.lists import LoanLists, NewTitleLists
 from shelflists.streaming.loans import LatestReturns, LoanIntake, WeeklyCharts
 from shelflists.streaming.notices import NoticeOutputs
-from tests.library import AS_OF, HILL, JUNE
-from tests.support import as_bag, bag, frame
+from tests.library import AS_OF, HILL, JUNE, PORT
+from tests.support import as_bag, assert_matches_sql, bag, frame
 
 
 @pytest.fixture
@@ -98,13 +100,64 @@ def test_late_loans_lift_a_title_into_old_charts(library, folder, arrive, crash_
     )
 
 
-def test_state_is_kept_off_the_heap_without_changing_the_session(spark, folder, arrive):
+@pytest.mark.parametrize("kind", [LoanIntake, WeeklyCharts, NoticeOutputs])
+def test_state_is_kept_off_the_heap_without_changing_the_session(spark, library, folder, kind):
+    library.loan(library.copy(1))
+    library.add("event_output", data="a")
     settings = spark.conf.getAll
-    LoanIntake(Catalog(spark, {}), folder).catch_up(arrive("circulation", loan(1)))
+    assert not any("stateStore" in key for key in settings)
+    replay(kind(library.catalog(), folder), batches=1)
     assert list(Path(folder).glob("checkpoint/state/**/*.changelog"))
     assert spark.conf.getAll == settings
 
 
+@pytest.mark.parametrize("name", ["stream_loan_intake", "stream_moving_windows"])
+def test_a_replay_that_was_cut_off_resumes(spark, hostile_dir, folder, monkeypatch, name):
+    start, started = StreamJob.start, []
+
+    def start_only_once(*args, **kwargs):
+        if started:
+            raise RuntimeError("power cut")
+        started.append(True)
+        return start(*args, **kwargs)
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="power cut"):
+        patch.setattr(StreamJob, "start", start_only_once)
+        getattr(queries, name)(spark, hostile_dir, folder)
+    resumed = getattr(queries, name)(spark, hostile_dir, folder)
+    assert assert_matches_sql(resumed, getattr(sql, name.upper()), hostile_dir)
+
+
+def test_a_batch_rewrites_only_the_lists_whose_ranking_changed(library, folder, arrive):
+    first, second = library.copy(1), library.copy(2)
+    southern = library.copy(3, location=library.shelf("Fiction", owning_lib=PORT))
+    north, south = (library.bucket("last14daytopcirc", home) for home in (HILL, PORT))
+    own = library.bucket("holiday reading", stored=[9])
+    job = LoanLists(library.catalog(), folder, AS_OF, [builtin.TOP_14_DAYS_IN_SYSTEM], shards=64)
+    job.catch_up(arrive("circulation", loan(first), (southern, PORT, JUNE, None, None, None)))
+    before = job.lists.manifest()
+    job.catch_up(arrive("circulation", loan(second)))
+    after = job.lists.manifest()
+    assert (len(before.parts), len(before.parts.items() & after.parts.items())) == (3, 2)
+    job.catch_up(arrive("circulation", loan(second), loan(None)))
+    assert job.lists.manifest().parts == after.parts
+    assert bag(job.result()) == as_bag([(north, 1), (north, 2), (south, 3), (own, 9)])
+
+
+def test_old_loans_leave_the_lists_as_the_clock_moves(library, folder, arrive):
+    early, late = loan(library.copy(1)), loan(library.copy(2), JUNE + timedelta(days=10))
+    bucket = library.bucket("alllast14daytopcirc", stored=[9])
+    clock = [AS_OF]
+    types = [builtin.TOP_14_DAYS_IN_CONSORTIUM]
+    job = LoanLists(library.catalog(), folder, lambda: clock[-1], types)
+    stream = arrive("circulation", early, late)
+    for days, records in [(13, [1, 2]), (14, [2]), (40, [9])]:
+        clock.append(JUNE + timedelta(days=days))
+        job.catch_up(stream)
+        assert bag(job.result()) == as_bag((bucket, record) for record in records)
+    assert VersionedTable(library.spark, f"{folder}/window", "circ_lib long").read().isEmpty()
+
+
 def test_double_scans_are_caught_across_batches(spark, folder, arrive, crash_and_resume):
     job = LoanIntake(Catalog(spark, {}), folder)
     late = loan(1, created=AS_OF)
