@@ -1,14 +1,16 @@
 """Ready-made reports over a folder of Parquet tables."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelflists.catalog import ParquetCatalog
-from shelflists.defaults import AS_OF
+from shelflists.defaults import AS_OF, SHORT_WINDOW_DAYS
+from shelflists.plans.builtin import ALL_TYPES
 from shelflists.reports import (
     affinity,
     arrivals,
+    backtest,
     collection,
     estimates,
     history,
@@ -151,3 +153,9 @@ def list_title_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def list_titles_on_shelf(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """For every title on a managed list, the branch's copies and how many are in now."""
     return stored_lists.titles_on_shelf(ParquetCatalog(spark, data_dir), as_of)
+
+
+def backtest_lists(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Every managed list as it would have been two weeks ago, and the loans that its titles got."""
+    cut = as_of - timedelta(days=SHORT_WINDOW_DAYS)
+    return backtest.backtest(ParquetCatalog(spark, data_dir), ALL_TYPES, cut, as_of)

@@ -10,7 +10,7 @@ from shelflists.operators.sql import (
     VIDEO_SHELF,
     YOUNG_ADULT_SHELF,
 )
-from shelflists.plans.sql import BRANCH_POOLS, MANAGED, ROUTED
+from shelflists.plans.sql import BRANCH_POOLS, MANAGED, ROUTED, items_as_of
 
 
 def _rank(groups: str, measure: str) -> str:
@@ -295,3 +295,30 @@ JOIN routes USING (bucket)
 LEFT JOIN stock s ON s.scope_id = branch AND s.record = i.record
 WHERE i.record IS NOT NULL AND branch IS NOT NULL
 """
+
+_LISTS_AT_THE_CUT = f"""
+WITH item_copy AS (FROM all_copies WHERE (create_date > '2016-06-17') IS NOT TRUE),
+circulation AS (
+    SELECT * REPLACE (if(checkin_scan_time > '2016-06-17', NULL, checkin_scan_time)
+                      AS checkin_scan_time)
+    FROM all_loans WHERE (xact_start > '2016-06-17') IS NOT TRUE)
+FROM ({ROUTED} {items_as_of("DATE '2016-06-17'", "bucket, record")})"""
+
+BACKTEST_LISTS = f"""{ROUTED},
+all_copies AS (FROM item_copy),
+all_loans AS (FROM circulation),
+listed AS ({_LISTS_AT_THE_CUT}),
+later AS (FROM titled_loans WHERE xact_start > '2016-06-17' AND xact_start <= '2016-07-01'),
+in_scope AS (
+    SELECT bucket, record FROM routes, later WHERE scope_level = 'consortium'
+    UNION ALL
+    SELECT bucket, record FROM routes JOIN scope USING (scope_id) JOIN later ON circ_lib = org_id
+    WHERE scope_level <> 'consortium'),
+hits AS (FROM in_scope SEMI JOIN listed USING (bucket, record))
+SELECT bucket, list_type,
+       (SELECT count(*) FROM listed t WHERE t.bucket = r.bucket) AS n_titles,
+       (SELECT count(*) FROM in_scope t WHERE t.bucket = r.bucket) AS scope_loans,
+       (SELECT count(*) FROM hits t WHERE t.bucket = r.bucket) AS list_loans,
+       (SELECT count(DISTINCT record) FROM hits t WHERE t.bucket = r.bucket) AS titles_borrowed
+FROM routes r
+"""

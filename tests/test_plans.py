@@ -8,6 +8,7 @@ from shelflists.plans import builtin
 from shelflists.plans.lists import rank_titles
 from shelflists.plans.new_titles import newest_copies, pool_candidates
 from shelflists.ready_made import QUERIES
+from shelflists.sources import scratch
 
 
 @pytest.fixture
@@ -19,6 +20,24 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def plans_of(plan_of, monkeypatch):
+    """Runs a query, and gives the plans of all tables that it writes and of its result."""
+
+    def run(name, *arguments):
+        written, write_table = [], scratch.write_table
+
+        def recording(rows, path):
+            written.append(rows)
+            return write_table(rows, path)
+
+        monkeypatch.setattr(scratch, "write_table", recording)
+        result = QUERIES[name](*arguments)
+        return "\n\n".join(map(plan_of, [*written, result]))
+
+    return run
+
+
 def scans(plan, table):
     return [node for node in plan.split("\n\n") if f"/{table}.parquet" in node]
 
@@ -42,8 +61,8 @@ def test_all_pools_come_from_one_scan_and_are_trimmed_before_the_shuffle(spark,
     assert "row_number(), 300, Partial" in plan
 
 
-def test_the_daily_notice_run_skips_other_days(spark, data_dir, plan_of):
-    plan = plan_of(QUERIES["notice_digest_days_back"](spark, data_dir))
+def test_the_daily_notice_run_skips_other_days(spark, data_dir, plans_of):
+    plan = plans_of("notice_digest_days_back", spark, data_dir)
     assert "GreaterThanOrEqual(run_time,2016-06-30" in plan
 
 
@@ -51,7 +70,7 @@ def test_the_daily_notice_run_skips_other_days(spark, data_dir, plan_of):
 @pytest.mark.parametrize(
     "name", ["new_titles_system", "top_loans_90d_system", "top_list_overlap", "also_borrowed"]
 )
-def test_no_join_depends_on_a_broadcast_or_a_cross_product(spark, tiny_dir, plan_of, name):
-    plan = plan_of(QUERIES[name](spark, tiny_dir))
+def test_no_join_depends_on_a_broadcast_or_a_cross_product(spark, tiny_dir, plans_of, name):
+    plan = plans_of(name, spark, tiny_dir)
     for operator in ("Broadcast", "CartesianProduct", "SinglePartition", "EvalPython"):
         assert operator not in plan

@@ -35,10 +35,8 @@ CORE = [
     "copy_titles",
     "loan_titles",
     "merge_daily_title_loans",
-    "stream_top_loans",
-    "stream_loan_intake",
-    "stream_notice_outputs",
-    *with_sql("reports", "notices"),
+    "archive_loans_by_month",
+    *with_sql("reports", "notices", "streaming"),
 ]
 
 
@@ -61,7 +59,11 @@ def test_on_hostile_tables_without_broadcasts(spark, hostile_dir, name):
         "validate_catalog_links",
         "validate_loans",
         "merge_daily_title_loans",
+        "archive_loans_by_month",
+        "export_notice_files",
+        "notice_digest_days_back",
         "stream_top_loans",
+        "stream_moving_windows",
     ],
 )
 def test_on_empty_tables(spark, empty_dir, name):
