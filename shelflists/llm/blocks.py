@@ -2,7 +2,7 @@
 
 Texts are stored once as blocks of word codes. A block sends each of its distinct n-grams, with its
 own count, to the shard that owns the n-gram's hash, and gets the total back. So the most frequent
-n-gram costs one entry per block, and the answers, being in the order of the questions, need no keys.
+n-gram costs one entry per block, and the answers, in the order of the questions, need no keys.
 N-grams are told apart by 64-bit hashes.
 """
 
@@ -110,7 +110,8 @@ class Corpus(NamedTuple):
                 if len(keys):
                     yield _questions(row["block"], keys, counts, n_shards)
 
-        questions = self.blocks.mapInArrow(ask, "block long, shard long, keys binary, counts binary")
+        asked = "block long, shard long, keys binary, counts binary"
+        questions = self.blocks.mapInArrow(ask, asked)
         schema = "block long, shard long, totals binary, n_summed long, n_counted long"
         return materialize(questions.groupBy("shard").applyInArrow(_answers, schema), "totals")
 
@@ -125,7 +126,7 @@ class Corpus(NamedTuple):
 
 def totals_of(row: Mapping, which: int = 0) -> np.ndarray:
     """The corpus totals of a block's sorted distinct keys."""
-    parts = [unpack(answer["totals"]) for answer in row["answers"] or () if answer["which"] == which]
+    parts = [unpack(each["totals"]) for each in row["answers"] or () if each["which"] == which]
     return np.concatenate([np.zeros(0, np.int64), *parts])
 
 

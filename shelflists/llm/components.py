@@ -57,6 +57,7 @@ def connected_components(links: DataFrame) -> tuple[DataFrame, int]:
         least = edges.groupBy("node").agg(F.min("parent"))
         small = fits_broadcast(least, n_edges)
         ends = lookup(edges, least.toDF("node", "least"), "node", small=small)
-        ends = lookup(ends, least.toDF("parent", "above"), "parent", "left", small=small, like=edges)
+        above = least.toDF("parent", "above")
+        ends = lookup(ends, above, "parent", "left", small=small, like=edges)
         near = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("least"))
         links = ends.select(near.alias("near"), F.coalesce("above", "parent").alias("far"))

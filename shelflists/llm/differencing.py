@@ -10,7 +10,7 @@ def balance(sizes: np.ndarray, n_windows: int) -> np.ndarray:
 
     Every item starts as a partition of its own. The two partitions with the largest spread are
     merged again and again, the fullest window of one with the emptiest of the other. A partition
-    lists its loads in rising order and leaves out empty windows; a window is named by an item in it.
+    lists its loads in rising order, without empty windows; a window is named by an item in it.
     """
     joined_to = np.arange(len(sizes))
     heap = [(-size, i, sizes[i : i + 1], np.array([i])) for i, size in enumerate(sizes.tolist())]

@@ -1,7 +1,7 @@
 """Near-duplicate vectors, found with one small-world graph per shard.
 
 Equal vectors become one node, and the nodes are dealt by hash into shards of bounded size. Every
-node queries every shard. A task holds two shards and searches both ways, with a beam that is widened
+node queries every shard. A task holds two shards and searches both ways, with a beam that widens
 until an audit against brute force passes. It verifies what it finds in double precision, and passes
 on only counts and a spanning forest, so a crowd of near copies never becomes a table of pairs.
 """
@@ -220,7 +220,8 @@ def near_duplicate_vectors(vectors: DataFrame, search: Search = Search()) -> Dat
 
     degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     n_links = F.col("copies") - 1 + F.coalesce("n_links", F.lit(0))
-    degrees = nodes.join(degrees, "node", "left").select("fingerprint", "node", n_links.alias("n_links"))
+    degrees = nodes.join(degrees, "node", "left").withColumn("n_links", n_links)
+    degrees = degrees.select("fingerprint", "node", "n_links")
     members = lookup(
         rows.drop("vector"), degrees, "fingerprint", "left", small=fits_broadcast(degrees, n_nodes)
     )

@@ -99,7 +99,8 @@ class Graph:
             reached = links[nodes[active, best]]
             is_new = ~visited[active[:, None], reached]
             visited[active[:, None], reached] = True
-            pooled = np.hstack([scores[active], self._similarities(queries[active], reached, is_new)])
+            new_scores = self._similarities(queries[active], reached, is_new)
+            pooled = np.hstack([scores[active], new_scores])
             kept = np.argpartition(pooled, DEGREE, axis=1)[:, DEGREE:]
             kept += np.arange(len(active))[:, None] * pooled.shape[1]
             scores[active] = pooled.take(kept)
@@ -124,7 +125,7 @@ class Graph:
         return np.hstack(found)
 
     def _insert(self, new: np.ndarray) -> None:
-        """Link new nodes to their nearest among the graph and each other, and those back to them."""
+        """Link new nodes to their nearest in the graph and among each other, and those back."""
         links, vectors = self.layers[-1], self.vectors[new]
         nodes, scores = self._descend(vectors, _BUILD_BEAM)
         among_new = np.where(np.tri(len(new), k=-1, dtype=bool), vectors @ vectors.T, -np.inf)

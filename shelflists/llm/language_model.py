@@ -35,7 +35,10 @@ MAX_ORDER = 5
 
 _EM_STEPS = 60
 
-_COUNTED = "doc_id array<long>, held_out array<boolean>, lengths binary, counts array<binary>"
+_COUNTED = (
+    "doc_id array<long>, held_out array<boolean>, lengths binary, counts array<binary>,"
+    " cell array<long>, events array<long>"
+)
 _SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long,"
     " base_score double, score double"
@@ -179,7 +182,7 @@ def score_texts(docs: DataFrame, held_out: Column, order: int = 3) -> DataFrame:
 
     The tokens are the words with A-Z lower-cased, and one end token. A row has its ``doc_id``,
     ``held_out``, ``n_tokens``, those seen in training (``n_known``), all ``train_tokens``, and its
-    log10 probability under an add-0.1 unigram model (``base_score``) and under this one (``score``).
+    log10 probability under an add-0.1 unigram model (``base_score``) and this one (``score``).
 
     A null text is empty, so it has just the end token. A null ``held_out`` is false. Every row is a
     document of its own, also if it is repeated or its id is null. Without training rows every token
@@ -198,9 +201,7 @@ def score_texts(docs: DataFrame, held_out: Column, order: int = 3) -> DataFrame:
     n_tokens, n_types = totals[0].select(F.sum("n_summed"), F.sum("n_counted")).first()
     sizes = (n_tokens or 0, n_docs, n_types or 0)
 
-    counted = corpus.with_totals(*totals).mapInArrow(
-        partial(_count_positions, order, *sizes), f"{_COUNTED}, cell array<long>, events array<long>"
-    )
-    counted = materialize(counted, "counts-by-position")
+    count = partial(_count_positions, order, *sizes)
+    counted = materialize(corpus.with_totals(*totals).mapInArrow(count, _COUNTED), "counts")
     score = partial(_score, _learn_weights(counted, order), *sizes)
     return counted.drop("cell", "events").mapInArrow(score, _SCORES)

@@ -5,6 +5,7 @@ most prose on the host as a whole. So a short article still wins against a long
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 from shelflists.llm.markup import TEXT, Element
 from shelflists.llm.wrappers import Term, wrapper_of
@@ -19,6 +20,9 @@ _FURNITURE_WORDS = frozenset(
 )
 _HEADER_WORDS = frozenset(["banner", "header", "masthead"])
 
+# After one of these, as in ``has-sidebar``, such a word describes a layout and marks nothing.
+_LAYOUT_WORDS = frozenset(["has", "no", "with", "without"])
+
 # Elements that may hold an article, as opposed to those that it is written in.
 _CONTAINERS = frozenset("article center div form main section table tbody td tr".split())
 
@@ -60,11 +64,12 @@ def _is_template(term: Term, parent: Term) -> bool:
 
 def _furniture_marks(label: str) -> frozenset[str]:
     tag, *words = label.split(".")
-    return _FURNITURE_TAGS.intersection([tag]) | _FURNITURE_WORDS.intersection(words)
+    named = (word for before, word in pairwise([tag, *words]) if before not in _LAYOUT_WORDS)
+    return _FURNITURE_TAGS.intersection([tag]) | _FURNITURE_WORDS.intersection(named)
 
 
 def _is_furniture(part: _Part, parent: Term, in_article: bool) -> bool:
-    """Marks don't count on an article's own header, or on a frame such as ``has-sidebar``."""
+    """Marks don't count on an article's own header, or on a frame around the whole article."""
     marks, has_title = _furniture_marks(part.element.label), "h1" in part.holds
     if not marks or "hidden" in marks:
         return bool(marks)

@@ -94,7 +94,7 @@ def _tokens(page: str):
 
 
 def _name_by_layout(parent: Element) -> None:
-    """Tell nameless boxes apart by what they begin with, and by which run of such boxes they are."""
+    """Tell nameless boxes apart by what they begin with, and by which run of them they are."""
     runs: dict[str, int] = defaultdict(int)
     previous = None
     for child in parent.children:

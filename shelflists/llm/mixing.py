@@ -42,7 +42,7 @@ class Mix:
     """A mix of documents.
 
     ``sizes`` has a row per document and ``targets`` one per source. ``pieces`` is the schedule:
-    ``length`` words of a document from word ``start`` on lie at ``offset`` in the block of ``slot``.
+    ``length`` words of a document from word ``start`` on lie at ``offset`` in a ``slot``'s block.
     """
 
     sizes: DataFrame
@@ -69,7 +69,8 @@ class Mix:
         """
         shares = self.pieces.groupBy("document", "size").agg(F.sum("length").alias("taken"))
         times = shares.select("document", F.round(F.col("taken") / F.col("size")).alias("times"))
-        rows = docs.select(_identity().alias("document"), F.struct(*other_columns(docs)).alias("row"))
+        row = F.struct(*other_columns(docs)).alias("row")
+        rows = docs.select(_identity().alias("document"), row)
         mixed = rows.dropDuplicates(["document"]).join(times, "document")
         return mixed.select(F.inline(F.array_repeat("row", F.col("times").cast("int"))))
 
@@ -166,7 +167,8 @@ def _schedule(targets: DataFrame, n_sources: int, n_blocks: int) -> DataFrame:
     grid = (
         targets.where(F.col("blocks") > 0)
         .withColumn("so_far", F.sum("blocks").over(Window.orderBy("source_key")))
-        .select("source_key", scaled("so_far - blocks").alias("low"), scaled("so_far").alias("high"))
+        .select("source_key", scaled("so_far - blocks"), scaled("so_far"))
+        .toDF("source_key", "low", "high")
         .withColumn("cell", F.explode(cells))
     )
     slot, point = F.col("slot"), F.col("point")

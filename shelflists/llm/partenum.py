@@ -60,6 +60,7 @@ class PartEnum:
         to_spoil = _DIFFERENCES_TO_SPOIL[np.lexsort((signatures, rarity)).argsort()].ravel()
         signatures, rarity = signatures.ravel(), rarity.ravel()
         order = np.lexsort((signatures, rarity))
-        safe_from = np.searchsorted(np.cumsum(to_spoil[order]), self.max_differences(len(mixed)) + 1)
+        too_many = self.max_differences(len(elements)) + 1
+        safe_from = np.searchsorted(np.cumsum(to_spoil[order]), too_many)
         taken = order[: safe_from + 1]
         return signatures[taken[rarity[taken] > 1]].view(np.int64)

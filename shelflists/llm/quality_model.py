@@ -67,7 +67,7 @@ def _pair_repeats(words: Words, text: np.ndarray) -> np.ndarray:
 
 
 def hashed_features(texts: pa.Array) -> SparseRows:
-    """Each text's words and their beginnings, its word shapes, its repeated pairs and its length."""
+    """Each text's words and their beginnings, its word shapes, repeated pairs and length."""
     words = split_words(texts)
     text, codes = owners(words.lengths), words.codes
     plain = pc.utf8_lower(pc.ascii_trim(words.vocabulary, string.punctuation))
@@ -145,7 +145,7 @@ def learn_quality(
 
     It is fitted on a reproducible sample of at most ``max_rows`` rated documents with at most
     ``max_entries`` feature values between them. Null ids and grades, and ratings of unknown
-    documents, are ignored. An id counts once, with its lowest grade and its last text by code point.
+    documents, are ignored. An id counts once, with its lowest grade and last text by code point.
     """
     with scratch_scope(docs.sparkSession):
         sample = _training_sample(docs, ratings, max_rows, max_entries)

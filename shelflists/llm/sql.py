@@ -15,7 +15,8 @@ phrases AS (
            unnest(words[2:-2]) AS two, unnest(words[3:]) AS three
     FROM parts WHERE len(words) > 2),
 repeated AS (
-    SELECT doc_id, place FROM phrases QUALIFY count(*) OVER (PARTITION BY doc_id, one, two, three) > 1),
+    SELECT doc_id, place FROM phrases
+    QUALIFY count(*) OVER (PARTITION BY doc_id, one, two, three) > 1),
 covered AS (
     SELECT doc_id, count(DISTINCT word) AS n
     FROM (SELECT doc_id, unnest([place, place + 1, place + 2]) AS word FROM repeated) GROUP BY 1),

@@ -148,7 +148,7 @@ def _align(ours: list[Term], theirs: list[Term]) -> list[Term]:
 
 
 def _fold(terms: list[Term], loops: Collection[tuple[str, str]] = ()) -> list[Term]:
-    """Turn each stretch in which labels recur, or that a known loop spans, into a repeated group."""
+    """Turn each stretch in which labels recur, or that a loop spans, into a repeated group."""
     last = {term.label: position for position, term in enumerate(terms)}
     folded, inner, first, end = [], set(), 0, 0
     for position, term in enumerate(terms):

@@ -16,10 +16,10 @@ ODD_TEXTS = [
     " \t\n\x0b\x0c\r",
     "one",
     " leading  and   trailing ",
-    "no break or\x85next\x1cline",
-    "İstanbul ÄÖÜ straße ǅ é \U0001f600 日本語のテキスト",
-    "12345 !!! ### ́",
-    "<s>special</s> <|endoftext|> <unk> ▁mark \x00 �",
+    "no\u00a0break\u2003or\x85next\x1cline",
+    "İstanbul ÄÖÜ straße ǅ e\u0301 \U0001f600 日本語のテキスト",
+    "12345 !!! ### \u0301",
+    "<s>special</s> <|endoftext|> <unk> ▁mark \x00 \ufffd",
     "a\r\nb\r\n\r\nb\n\n\nb",
     "x" * 5000,
 ]
@@ -35,7 +35,8 @@ def words_of(text, lower=False):
 def prose(seed, n_words, syllables=("ta", "ri", "mo", "ne", "lu", "ska", "pe", "do", "vi", "an")):
     """Invented words from some syllables."""
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(n_words))
+    words = (chance.choices(syllables, k=chance.randint(1, 4)) for _ in range(n_words))
+    return " ".join(map("".join, words))
 
 
 def documents(spark, texts):

@@ -80,5 +80,6 @@ def test_sample_embeddings_and_no_rows(spark, tiny_dir):
     sample = queries.read_table(spark, tiny_dir, "embeddings").orderBy("vec_id").collect()
     vectors = unit(np.array([row.embedding for row in sample]))
     result = queries.vector_duplicates(spark, tiny_dir).orderBy("vec_id").collect()
-    assert [row.n_links for row in result] == ((vectors @ vectors.T >= 0.9).sum(axis=1) - 1).tolist()
+    n_links = (vectors @ vectors.T >= 0.9).sum(axis=1) - 1
+    assert [row.n_links for row in result] == n_links.tolist()
     assert near_duplicate_vectors(frame(spark, [], VECTORS)).collect() == []

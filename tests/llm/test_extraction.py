@@ -18,6 +18,7 @@ from tests.llm.support import by_id, prose
 from tests.support import bag, frame
 
 PAGES = "page_id long, url string, html string"
+TOKENS = "<p> </p> <div> </div> <h2> </h2> <li> </li> x".split()
 
 TEMPLATES = {
     "tags": "<header><h1>Site</h1></header><nav>{menu}</nav><main><article><header>{title}</header>"
@@ -46,7 +47,7 @@ def made_page(template, n):
     blocks = [prose(chance.random(), size) for size in [5] + [n_words] * n_paragraphs]
     links = (f"<li><a href='/{i}'>{prose(chance.random(), 2)}</a>" for i in range(n % 4 + 3))
     remarks = (
-        f"<div><p><b>{prose(chance.random(), 1)}</b></p><div>{prose(chance.random(), 50)}</div></div>"
+        f"<div><p><b>{prose(chance.random(), 1)}</b><div>{prose(chance.random(), 50)}</div></div>"
         for _ in range(chance.randint(0, 9))
     )
     page = TEMPLATES[template].format(
@@ -85,13 +86,7 @@ def test_mismatches_become_slots_optionals_and_repeated_groups():
 
 
 @settings(deadline=None, max_examples=400)
-@given(
-    st.lists(
-        st.lists(st.sampled_from("<p> </p> <div> </div> <h2> </h2> <li> </li> x".split()), max_size=12),
-        min_size=2,
-        max_size=5,
-    )
-)
+@given(st.lists(st.lists(st.sampled_from(TOKENS), max_size=12), min_size=2, max_size=5))
 def test_merged_wrappers_match_every_page_they_came_from(token_lists):
     pages = ["".join(tokens) for tokens in token_lists]
     pattern = generalise(inferred(pages[::2]), inferred(pages[1::2])).pattern()
@@ -112,7 +107,8 @@ def test_a_page_without_the_usual_article_is_empty():
 
 
 def test_a_host_of_copies_keeps_its_article():
-    pages = [f"<div class=ad>{n}</div><div class=x><h1>T</h1><p class=y>Same.</div>" for n in range(9)]
+    article = "<div class=x><h1>T</h1><p class=y>Same.</div>"
+    pages = [f"<div class=ad>{n}</div>{article}" for n in range(9)]
     assert main_text(parse(pages[0]), inferred(pages)) == "T\nSame."
 
 
@@ -133,7 +129,7 @@ def test_structure_beyond_the_bound_of_a_wrapper_is_still_read():
         ("<p>a<script>x='</p>'</script><!-- <p>no -->b<style>p{}</style>", "ab"),
         ("<p>1 < 2 <p hidden>no<p style='display: none'>no<p>cut <a hre", "1 < 2\ncut"),
         ("<p>text<script>never closed", "text"),
-        ("<p>&#" + "9" * 5000 + ";", "�"),
+        ("<p>&#" + "9" * 5000 + ";", "\ufffd"),
         ("<div>" * 5000 + "deep", "deep"),
         ("just text", "just text"),
         ("<nav>only a menu</nav>", ""),
@@ -148,7 +144,8 @@ def test_hosts_are_learned_across_partitions_and_wrappers_can_be_reused(spark, a
     made = [(name, *made_page(name, n)) for name in TEMPLATES for n in range(12)]
     rows = [(i, f"https://{name}.example.org/{i}", page) for i, (name, page, _) in enumerate(made)]
     pages = frame(spark, rows, PAGES).repartition(9)
-    result = by_id(extract_main_text(pages, infer_wrappers(pages.where("page_id % 12 > 0"))), "page_id")
+    wrappers = infer_wrappers(pages.where("page_id % 12 > 0"))
+    result = by_id(extract_main_text(pages, wrappers), "page_id")
     assert [result[i].text for i in range(len(made))] == [article for *_, article in made]
 
 
@@ -165,7 +162,8 @@ def test_null_long_and_repeated_rows_clashing_columns_and_no_rows(spark):
     long = prose(1, 400_000)
     rows = [(None, None, None), (1, "no url", "<p>a"), (3, "http://h/", ""), (4, "//h", long)]
     rows += [(2, "http://user@H:80/x", "<p>b")] * 2
-    pages = frame(spark, [(*row, "old", "old") for row in rows], f"{PAGES}, text string, host string")
+    schema = f"{PAGES}, text string, host string"
+    pages = frame(spark, [(*row, "old", "old") for row in rows], schema)
     assert bag(extract_main_text(pages), "page_id", "host", "text", "n_chars") == {
         (None, "old", "", 0): 1,
         (1, "old", "a", 1): 1,

@@ -53,7 +53,9 @@ def plain_prediction(text):
     return best, 1 / sum(odds)
 
 
-@pytest.mark.parametrize("text", ["en", "Ri, EN!", "xxskolvarxx", "qçq", "ri zzz lamito-sk", "yøy en"])
+@pytest.mark.parametrize(
+    "text", ["en", "Ri, EN!", "xxskolvarxx", "qçq", "ri zzz lamito-sk", "yøy en"]
+)
 def test_scores_equal_the_plain_backoff(profiles, text):
     (lang,), (score,) = profiles.predict(pa.array([text]))
     assert (lang, pytest.approx(score, rel=1e-5)) == plain_prediction(text)

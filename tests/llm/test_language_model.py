@@ -75,7 +75,8 @@ def test_scores_match_the_plain_model(spark):
 def test_sample_documents_match_sql_and_beat_the_baseline_when_held_out(spark, data_dir):
     result = by_id(queries.text_likelihoods(spark, data_dir))
     docs = queries.read_table(spark, data_dir, "documents")
-    expected = sql_rows(sql.UNIGRAM_LIKELIHOODS, docs.withColumn("held_out", queries.in_first_fold(10)))
+    docs = docs.withColumn("held_out", queries.in_first_fold(10))
+    expected = sql_rows(sql.UNIGRAM_LIKELIHOODS, docs)
     assert len(result) == len(expected)
     for doc_id, *figures in expected:
         assert result[doc_id].held_out == (zlib.crc32(b"%d" % doc_id) % 10 == 0)

@@ -13,7 +13,7 @@ from tests.support import bag, frame
 
 def sized(spark, sizes_by_source):
     pairs = [(source, size) for source, sizes in sizes_by_source.items() for size in sizes]
-    rows = [(i, size and "w " * size or None, None, source) for i, (source, size) in enumerate(pairs)]
+    rows = [(i, "w " * size or None, None, source) for i, (source, size) in enumerate(pairs)]
     return frame(spark, rows, DOCUMENTS)
 
 
@@ -40,7 +40,8 @@ def assert_meets_targets(docs):
     targets, rows = plain_targets(sizes), queries.mixed(docs).taken().collect()
     assert len(rows) == docs.count()
     for row in rows:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert 0 <= row.taken <= 2 * row.size
         taken[row.source] += row.taken
     assert all(abs(taken[source] - targets[source]) <= 0.5 for source in sizes)
@@ -51,7 +52,8 @@ def test_sample_sources_meet_their_targets(spark, data_dir):
 
 
 def test_odd_sources_meet_their_targets(spark, at_scale):
-    sizes = {"": [5], "B": [0, 0], "a": [40_000, 3], "￿": [700] * 9, "\U00010000": [1], None: [9000]}
+    sizes = {"": [5], "B": [0, 0], "a": [40_000, 3], None: [9000]}
+    sizes |= {"\uffff": [700] * 9, "\U00010000": [1]}
     assert_meets_targets(sized(spark, sizes))
 
 
@@ -83,7 +85,7 @@ def test_the_mix_depends_on_the_seed_and_not_on_partitioning(spark):
 
 
 def test_documents_are_repeated_whole_with_all_their_columns(spark):
-    rows = [(1, "a b", "s", 7), (1, "a b", "s", 7), (1, "c", "s", 8), (None, "d", "s", 9), (2, None, "s", 0)]
+    rows = [(1, "a b", "s", 7)] * 2 + [(1, "c", "s", 8), (None, "d", "s", 9), (2, None, "s", 0)]
     docs = frame(spark, rows, "doc_id long, text string, source string, size int")
     result = mix_sources(docs, F.lit(1), budget=3, max_epochs=2).documents(docs)
     assert bag(result) == {rows[0]: 2, rows[2]: 2, rows[3]: 2}

@@ -14,7 +14,7 @@ from tests.support import bag, frame
 def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, data_dir):
     sample = read_table(spark, data_dir, "documents").drop("n_chars")
     labels = read_table(spark, data_dir, "labels")
-    clean = sample.join(labels.where("quality = 1 AND toxic = 0"), "doc_id").orderBy("doc_id").collect()
+    clean = sorted(sample.join(labels.where("quality = 1 AND toxic = 0"), "doc_id").collect())
     original = next(doc for doc in clean if len(doc.text) > 3000)
     # These rows are made up for the test.
     planted = {
@@ -42,10 +42,12 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, data_dir):
     assert ids["near_duplicates"][original.doc_id] == max(ids["near_duplicates"].values()) == 1
     assert set(ids["source_mixing"].values()) == {1, 2}
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, data_dir)
-    assert Counter(row.doc_id for row in pieces.where("start = 0").collect()) == ids["source_mixing"]
+    firsts = pieces.where("start = 0").collect()
+    assert Counter(row.doc_id for row in firsts) == ids["source_mixing"]
 
 
 def test_empty_tables_give_no_sequences(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
-    frame(spark, [], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    labels = frame(spark, [], "doc_id long, quality int, toxic int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

@@ -48,7 +48,7 @@ def test_held_out_junk_and_toxic_documents_go_and_clean_ones_stay(spark, large_d
     docs, labels = (queries.read_table(spark, large_dir, name) for name in ("documents", "labels"))
     graded = queries.graded(docs, labels.where(~queries.in_first_fold(3)))
     tested = graded.join(labels.where(queries.in_first_fold(3)), "doc_id")
-    kind = F.when(F.col("quality") == 0, "junk").when(F.col("toxic") == 1, "toxic").otherwise("clean")
+    kind = F.expr("CASE WHEN quality = 0 THEN 'junk' WHEN toxic = 1 THEN 'toxic' ELSE 'clean' END")
     kept = dict(tested.groupBy(kind).agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept["clean"] > 0.99 and kept["junk"] < 0.05 and kept["toxic"] < 0.05
 

@@ -32,7 +32,8 @@ def test_hand_counted_texts(spark):
 
 
 def test_sample_and_odd_documents_match_sql(spark, data_dir, tmp_path):
-    odd = documents(spark, [*ODD_TEXTS, prose(1, 100_000)]).withColumn("doc_id", -1 - F.col("doc_id"))
+    odd = documents(spark, [*ODD_TEXTS, prose(1, 100_000)])
+    odd = odd.withColumn("doc_id", -1 - F.col("doc_id"))
     docs = odd.union(queries.read_table(spark, data_dir, "documents").select(*odd.columns))
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     assert bag(queries.rule_verdicts(spark, tmp_path)) == as_bag(sql_rows(sql.RULE_VERDICTS, docs))
@@ -59,7 +60,8 @@ def test_ablations_count_what_each_rule_decides(spark):
 
 
 def test_null_and_repeated_rows_clashing_columns_and_no_rows(spark):
-    docs = frame(spark, [(None, None, 5, "x")] * 2, "doc_id long, text string, words int, kept string")
+    schema = "doc_id long, text string, words int, kept string"
+    docs = frame(spark, [(None, None, 5, "x")] * 2, schema)
     assert bag(apply_policy(build_ledger(docs)), "doc_id", "kept", "reasons") == {
         (None, False, "too_short"): 2
     }

@@ -16,8 +16,10 @@ from tests.llm.support import ODD_TEXTS, by_id, documents, prose
 from tests.support import bag, frame
 
 PIECES, BYTES, WORDS = "piece_bpe_32k.model", "byte_bpe_50k.json", "word_bpe_49k.json"
-SNIPPETS = [" ", "  ", "\n", "\r", "\t", "'s", "'", "the", " the", "ing", ".", ");", "1", "é", " ",
-            "▁", "　", "᠎", "<|endoftext|>", "<s>", "\U0001f600", "à"]
+SNIPPETS = [
+    *" \n\r\t\u00a0\u3000\u180e'.1éà▁\U0001f600",
+    *("  ", "'s", "the", " the", "ing", ");", "<|endoftext|>", "<s>"),
+]
 
 
 @cache

@@ -11,7 +11,7 @@ from tests.llm.support import ODD_TEXTS, words_of
 from tests.support import bag, frame
 
 
-@given(st.lists(st.text(" \t\n\x0b\x0c\r\x1c\x85 abé") | st.sampled_from(ODD_TEXTS[1:])))
+@given(st.lists(st.text(" \t\n\x0b\x0c\r\x1c\x85\u00a0abé") | st.sampled_from(ODD_TEXTS[1:])))
 def test_words_are_split_at_ascii_white_space_only(texts):
     lengths, codes, vocabulary = split_words(pa.array(["skipped", *texts], pa.string())[1:])
     assert lengths.tolist() == [len(words_of(text)) for text in texts]
