@@ -16,7 +16,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelflists.llm.arrays import owners, ranges, run_sums, scramble, starts, take_runs
-from shelflists.llm.words import Words, annotate, hash_strings, sliced, split_words, text_or_empty
+from shelflists.llm.words import (
+    Words,
+    annotate,
+    hash_strings,
+    sliced,
+    split_words,
+    text_or_empty,
+    utf8_bytes,
+)
 from shelflists.operators.joins import fits_broadcast, lookup
 from shelflists.sources.scratch import materialize, scratch_scope
 
@@ -45,9 +53,11 @@ def _features(words: pa.Array, level: int) -> tuple[np.ndarray, np.ndarray]:
     """The keys of the words' features of one level, and the word that each comes from."""
     if level == _WHOLE_WORD:
         return hash_strings(words).view(np.int64), np.arange(len(words))
-    padded = f" {'  '.join(words.to_numpy(zero_copy_only=False))} "
-    characters = np.frombuffer(padded.encode("utf-32-le"), "<u4")
-    sizes = pc.utf8_length(words).to_numpy() + 2
+    # Spaces mark a word's ends, but a space alone says nothing about its language.
+    space = " " if level > 1 else ""
+    padded = pc.binary_join_element_wise(space, words, space, "")
+    characters = np.frombuffer(utf8_bytes(padded)[0].tobytes().decode().encode("utf-32-le"), "<u4")
+    sizes = pc.utf8_length(padded).to_numpy()
     n_grams = np.maximum(sizes - level + 1, 0)
     firsts = ranges(starts(sizes), n_grams)
     keys = np.zeros(len(firsts), np.uint64)
@@ -113,14 +123,14 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, rows in _by_language(batch):
             _, codes, words = _letter_words(rows["text"])
             counts = np.bincount(codes, minlength=len(words))
-            yield pa.record_batch({"lang": pa.repeat(lang, len(words)), "word": words, "n": counts})
+            yield pa.record_batch({"lang": pa.repeat(lang, len(words)), "text": words, "n": counts})
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in sliced(batches):
         for lang, rows in _by_language(batch):
             for level in _LEVELS:
-                keys, source = _features(rows["word"], level)
+                keys, source = _features(rows["text"], level)
                 keys, codes = np.unique(keys, return_inverse=True)
                 counts = np.bincount(codes, rows["n"].to_numpy()[source]).astype(np.int64)
                 columns = [pa.repeat(lang, len(keys)), np.full(len(keys), level), keys, counts]
@@ -157,8 +167,8 @@ def learn_languages(docs: DataFrame, max_features: int = 600_000) -> LanguagePro
     labelled = docs.select(F.col("lang").cast("string"), text_or_empty().alias("text"))
     features = (
         labelled.where(F.col("lang").isNotNull())
-        .mapInArrow(_count_words, "lang string, word string, n long")
-        .groupBy("lang", "word")
+        .mapInArrow(_count_words, "lang string, text string, n long")
+        .groupBy("lang", "text")
         .agg(F.sum("n").alias("n"))
         .mapInArrow(_count_features, "lang string, level long, key long, n long")
         .groupBy("lang", "level", "key")

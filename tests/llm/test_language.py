@@ -28,7 +28,7 @@ def profiles(spark):
 
 
 def features(word, n):
-    padded = f" {word} "
+    padded = f" {word} " if n > 1 else word
     return [padded[i : i + n] for i in range(len(padded) - n + 1)] if n else [word]
 
 
