@@ -1,22 +1,24 @@
 """Reading a page's article through its host's wrapper.
 
-The wrapper tells which texts belong to the template, which slots hold links, and which hold the
-most prose on the host as a whole. So a short article still wins against a long advert beside it.
+The wrapper tells which texts belong to the template, which slots hold links or repeated records,
+and which hold the most prose on the host as a whole. So a short article still wins against a long
+advert beside it.
 """
 
 from dataclasses import dataclass
 from itertools import pairwise
 
-from shelflists.llm.markup import TEXT, Element
+from shelflists.llm.markup import TEXT, Element, tag_of
 from shelflists.llm.wrappers import Term, wrapper_of
 
 # Tags, and words in a class, id or role, that mark the furniture around an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments"
-    " complementary consent contentinfo cookie cookies copyright footer header hidden masthead menu"
-    " modal nav navbar navigation newsletter notice pagination popup promo related replies share"
-    " sidebar social sponsor sponsored subscribe widget".split()
+    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments"
+    " complementary consent contentinfo cookie cookies copyright disclaimer discussion foot footer"
+    " header hidden legal login masthead menu modal nav navbar navigation newsletter notice pager"
+    " pagination popup promo recommended related replies reply responses share sharing side sidebar"
+    " signup social sponsor sponsored subscribe toolbar topbar trending widget".split()
 )
 _HEADER_WORDS = frozenset(["banner", "header", "masthead"])
 
@@ -25,6 +27,7 @@ _LAYOUT_WORDS = frozenset(["has", "no", "with", "without"])
 
 # Elements that may hold an article, as opposed to those that it is written in.
 _CONTAINERS = frozenset("article center div form main section table tbody td tr".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # A text is the template's own once it was the same this many times.
 _TEMPLATE_MATCHES = 3
@@ -32,10 +35,13 @@ _TEMPLATE_MATCHES = 3
 # A part must outweigh another this many times for the other to be left out.
 _DOMINANCE = 3.0
 
+# A slot with fewer characters on average holds a name or a date rather than prose.
+_LABEL_CHARS = 40
 
-@dataclass(slots=True)
+
+@dataclass(slots=True, eq=False)
 class _Part:
-    """An element of a page and the term that it matches.
+    """An element of a page, the term that it matches, and the tags that it ``holds``.
 
     ``weight`` is the prose to be expected in it: the term's mean over the host, shared by their
     own ``prose`` among several matches.
@@ -45,6 +51,7 @@ class _Part:
     term: Term
     parts: list["_Part"]
     prose: int
+    links: int
     holds: set[str]
     weight: float = 0.0
 
@@ -52,6 +59,11 @@ class _Part:
     def tag(self) -> str:
         return self.element.tag
 
+    @property
+    def is_box(self) -> bool:
+        """Whether it is a container, other than a nameless one that stands for a paragraph."""
+        return self.tag in _CONTAINERS and not self.element.label.startswith(f"div:{TEXT}")
+
 
 def _expected_prose(term: Term) -> float:
     return term.prose_chars / term.matches
@@ -62,6 +74,14 @@ def _is_template(term: Term, parent: Term) -> bool:
     return term.is_constant and not parent.is_constant and term.matches >= _TEMPLATE_MATCHES
 
 
+def _is_record(term: Term) -> bool:
+    """Whether a term repeats, each time with a label and a text, as readers' comments do."""
+    if term.loop != 1 or len(term.terms) < 2 or tag_of(term.label) not in ("article", "div"):
+        return False
+    fields = [field for field in term.terms if tag_of(field.label) not in _HEADINGS]
+    return any(0 < field.chars < _LABEL_CHARS * field.matches for field in fields)
+
+
 def _furniture_marks(label: str) -> frozenset[str]:
     tag, *words = label.split(".")
     named = (word for before, word in pairwise([tag, *words]) if before not in _LAYOUT_WORDS)
@@ -76,12 +96,13 @@ def _is_furniture(part: _Part, parent: Term, in_article: bool) -> bool:
     if marks <= _HEADER_WORDS and not part.holds & {"main", "article"}:
         return not (in_article and has_title)
     holds_article = "main" in part.holds or (has_title and not _is_template(part.term, parent))
-    return not (part.tag in _CONTAINERS and holds_article)
+    return not (part.is_box and holds_article)
 
 
 def _match(element: Element, term: Term, in_article: bool) -> _Part:
     """Pair an element and all in it with the wrapper's terms, leaving out the marked furniture."""
-    whole = _Part(element, term, [], len(element.text) - element.link_chars, {element.tag})
+    links = element.link_chars
+    whole = _Part(element, term, [], len(element.text) - links, links, {element.tag})
     terms = {inner.label: inner for inner in term.terms}
     in_article = in_article or element.tag == "article"
     alike: dict[str, list[_Part]] = {}
@@ -90,6 +111,7 @@ def _match(element: Element, term: Term, in_article: bool) -> _Part:
         if child.tag == TEXT or not _is_furniture(part, term, in_article):
             whole.parts.append(part)
             whole.prose += part.prose
+            whole.links += part.links
             whole.holds |= part.holds
             alike.setdefault(child.label, []).append(part)
     for matches in alike.values():
@@ -102,62 +124,69 @@ def _match(element: Element, term: Term, in_article: bool) -> _Part:
 
 def _appeal(part: _Part) -> float:
     """A part's weight, raised by marks of an article and lowered if it is a list of records."""
-    records = [t for t in part.term.terms if t.loop == 1 and len(t.terms) > 1]
+    records = [part.term] if _is_record(part.term) else filter(_is_record, part.term.terms)
     share = sum(term.prose_chars for term in records) / max(part.term.prose_chars, 1)
     marks = len(part.holds & {"main", "article", "h1"})
     return part.weight * _DOMINANCE ** (marks - 2 * share * ("h1" not in part.holds))
 
 
-def _lacks_article(whole: _Part) -> bool:
-    """Whether the page has only what all pages have, beside the place where others have more."""
-    present = {part.element.label for part in whole.parts}
-    missing = [t for t in whole.term.terms if t.label not in present and not t.is_constant]
-    usual = [t for t in missing if 2 * t.matches > whole.term.matches and t.optional]
+def _lacks_article(page: _Part) -> bool:
+    """Whether a page has only what all pages have, beside the place where most have much more."""
+    present = {part.element.label for part in page.parts}
+    missing = [t for t in page.term.terms if t.label not in present and not t.is_constant]
+    usual = [t for t in missing if 2 * t.matches > page.term.matches and t.optional]
     most = max((_expected_prose(t) for t in usual if not _furniture_marks(t.label)), default=0)
-    has_own = any(part.term.optional and part.weight for part in whole.parts)
-    return not has_own and most > _DOMINANCE * sum(part.weight for part in whole.parts)
+    has_own = any(part.term.optional and part.weight for part in page.parts)
+    if has_own or page.holds & {"article", "h1"}:
+        return False
+    return most > _DOMINANCE * sum(part.weight for part in page.parts)
 
 
 def _article(whole: _Part) -> list[_Part]:
     """Narrow a part down to those in it that make up the article, in page order."""
-    if whole.tag == "article":
-        return [whole]
-    if not whole.holds & {"article", "h1"} and whole.tag == "html" and _lacks_article(whole):
-        return []
-    boxes = [part for part in whole.parts if part.tag in _CONTAINERS]
-    best = max(boxes, key=_appeal, default=None)
-    written = sum(part.weight for part in whole.parts if part.tag not in _CONTAINERS)
-    if best is None or not best.weight:
+    boxes = [part for part in whole.parts if part.is_box]
+    if whole.tag == "article" or not boxes:
         return [whole]
-    if {"article", "h1"} <= best.holds and sum("h1" in box.holds for box in boxes) == 1:
-        return _article(best)
-    if _DOMINANCE * written >= _appeal(best):
+    titled = [box for box in boxes if {"article", "h1"} <= box.holds]
+    if len(titled) == 1:
+        return _article(titled[0])
+    best = max(boxes, key=_appeal)
+    enough = _appeal(best) / _DOMINANCE
+    if sum(part.weight for part in whole.parts if not part.is_box) >= enough:
         return [whole]
 
     def belongs(part: _Part) -> bool:
         is_title = "h1" in part.holds and "h1" not in best.holds and part.weight > 0
-        return is_title or part.term is best.term or _DOMINANCE * _appeal(part) >= _appeal(best)
+        return is_title or part.term is best.term or _appeal(part) >= enough
+
+    places = [place for place, part in enumerate(whole.parts) if belongs(part)]
+    span = whole.parts[places[0] : places[-1] + 1]
+    return _article(best) if span == [best] else [p for p in span if belongs(p) or not p.is_box]
+
 
-    chosen = list(filter(belongs, whole.parts))
-    return _article(best) if len(chosen) == 1 else chosen
+def _is_insert(part: _Part, whole: _Part, after_prose: bool) -> bool:
+    """Whether a part of an article is the template's own, a box of links, or a later record."""
+    is_group = part.tag in _CONTAINERS or part.tag in ("ul", "ol")
+    stands_out = is_group or part.element.label != part.tag
+    return "h1" not in part.holds and (
+        (stands_out and _is_template(part.term, whole.term))
+        or (is_group and part.links > _DOMINANCE * part.prose)
+        or (after_prose and _is_record(part.term))
+    )
 
 
-def _blocks(whole: _Part) -> list[str]:
-    """The texts of an article, without the template's own and without boxes of links."""
-    if whole.tag == TEXT:
-        return [whole.element.text]
-    blocks = []
+def _blocks(whole: _Part, after_prose: bool = False) -> list[str]:
+    """The texts of an article without its inserts."""
+    blocks = [whole.element.text] if whole.tag == TEXT else []
     for part in whole.parts:
-        is_box = part.tag in _CONTAINERS or part.tag in ("ul", "ol")
-        is_menu = is_box and part.term.link_chars > _DOMINANCE * part.term.prose_chars
-        stands_out = is_box or part.element.label != part.tag
-        is_fixed = stands_out and _is_template(part.term, whole.term)
-        if "h1" in part.holds or not (is_menu or is_fixed):
-            blocks += _blocks(part)
+        if not _is_insert(part, whole, after_prose):
+            blocks += _blocks(part, after_prose)
+        after_prose = after_prose or part.tag == "p"
     return blocks
 
 
 def main_text(page: Element, wrapper: Term) -> str:
     """The blocks of a page's article, joined by line breaks; empty if it has none."""
-    parts = _article(_match(page, wrapper, in_article=False))
+    matched = _match(page, wrapper, in_article=False)
+    parts = [] if _lacks_article(matched) else _article(matched)
     return "\n".join(block for part in parts for block in _blocks(part))

@@ -59,6 +59,11 @@ class Element:
     link_chars: int = 0
 
 
+def tag_of(label: str) -> str:
+    """The tag that a label begins with."""
+    return label.partition(".")[0].partition(":")[0]
+
+
 def _label(tag: str, attributes: str) -> str:
     words = [tag]
     for name, value in _ATTRIBUTE.findall(attributes):

@@ -36,6 +36,7 @@ TEMPLATES = {
     "<tr><td>{notice}</table></form>",
     "apart": "<div class=t>{title}</div><div class=k>{menu}</div><div class=b>{body}</div>"
     "<div class=z>{notice}</div>",
+    "inside": "<div class=a>{title}{body}<div class=b>{comments}</div></div><div>{advert}</div>",
     "flat": "<div class=k>{menu}</div>{title}{body}<div class=z>{notice}</div>",
 }
 
@@ -133,8 +134,9 @@ def test_structure_beyond_the_bound_of_a_wrapper_is_still_read():
         ("<div>" * 5000 + "deep", "deep"),
         ("just text", "just text"),
         ("<nav>only a menu</nav>", ""),
+        ("<div>A long first one.</div><h2>Then</h2><div>b</div>", "A long first one.\nThen\nb"),
     ],
-    ids=range(9),
+    ids=range(10),
 )
 def test_odd_markup(page, text):
     assert alone(page) == text
