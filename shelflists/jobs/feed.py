@@ -62,5 +62,5 @@ def write_feed(entries: DataFrame, folder: str) -> DataFrame:
 
     bucket = F.substring_index("_metadata.file_name", ".", 1).cast("long").alias("bucket")
     entry = F.from_json(F.rtrim("value", F.lit(",")), fields).alias("entry")
-    lines = spark.read.text(folder).where(F.col("value").startswith('{"record"'))
+    lines = spark.read.text(folder).where(~F.col("value").rlike(r'^(\{"bucket"|\])'))
     return lines.select(bucket, entry).select("bucket", "entry.*")
