@@ -1,19 +1,22 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles.
 
 Candidates are the sets that share a PartEnum signature, and each is verified on the whole sets.
-A bucket's members are never all paired. A few pivots are compared with the rest, and the search
-goes on with more pivots only among members that are not yet connected. The groups are therefore
-exactly those of comparing all pairs, while a large group of near copies takes linear work.
+A bucket's members are never all paired. One pivot is compared with the rest, and the search goes
+on with more pivots only among members that are not yet connected. The groups are therefore exactly
+those of comparing all pairs, while a large group of near copies takes linear work. Texts that only
+just miss such a group must still meet all its members, but do so in teams, not pair by pair.
 """
 
 from collections.abc import Iterator, Mapping
 from fractions import Fraction
 from functools import partial
+from itertools import groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflists.llm.arrays import as_lists, owners, ranges, run_sums
@@ -25,9 +28,17 @@ from shelflists.llm.workspace import keeps_only_result
 from shelflists.operators.joins import fits_broadcast, lookup
 from shelflists.sources.scratch import materialize, materialize_counted, materialize_measured
 
-# After a first pass with one pivot, each pass takes this many times more pivots per bucket.
+# The first pass takes one pivot per bucket.
+_SECOND_PASS_PIVOTS = 1024
 _PIVOT_GROWTH = 32
 
+# About how many sets and shingles a team of pivots has at most, and the piece that it meets.
+_TEAM_SETS = 128
+_TEAM_SHINGLES = 1 << 16
+_PIECE_SHINGLES = 1 << 18
+
+_LINKS_PER_BATCH = 10_000
+
 _SETS = (
     "doc_id long, n_shingles long, n_shared long,"
     " fingerprint binary, shingles binary, signatures array<long>"
@@ -77,68 +88,110 @@ def _sign(width: int, scheme: PartEnum, batches: Iterator[pa.RecordBatch]):
         )
 
 
-def _intersection_sizes(one: pa.Array, other: pa.Array) -> pa.Array:
-    def common(*sets: pa.BinaryScalar) -> int:
-        elements = (np.frombuffer(content.as_buffer(), np.uint64) for content in sets)
-        return len(np.intersect1d(*elements, assume_unique=True))
-
-    return pa.array(map(common, one, other), pa.int64())
-
-
-def _reaches(common: Column, one: Column, other: Column, threshold: Fraction) -> Column:
+def _reaches(common, one, other, threshold: Fraction):
     """Whether sets of two sizes with so many common elements are similar, in exact arithmetic."""
     return common * threshold.denominator >= (one + other - common) * threshold.numerator
 
 
-def _verified(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of ``node`` and ``pivot`` whose whole sets are similar."""
-    sets = sets.select("node", "size", "shingles")
-    pivots = sets.toDF("pivot", "pivot_size", "pivot_shingles")
-    pairs = lookup(candidates, pivots, "pivot", small=False)
-    pairs = lookup(pairs, sets, "node", small=False, like=candidates)
-    common = F.arrow_udf(_intersection_sizes, "long")("shingles", "pivot_shingles")
-    similar = _reaches(common, F.col("size"), F.col("pivot_size"), threshold)
-    return pairs.where(similar).select("node", "pivot")
-
-
-def _open_buckets(members: DataFrame, stored: DataFrame, n_pivots: int) -> DataFrame:
+def _open_buckets(
+    members: DataFrame, stored: DataFrame, n_pivots: int, threshold: Fraction
+) -> DataFrame:
     """The members of buckets that span several components, with about ``n_pivots`` as pivots.
 
     Every pair across components has an end outside the bucket's largest component, so only such
     outsiders are pivots. The first of them always is; ``is_last`` says that all of them are.
+    A bucket's pivots form teams of bounded size, and its members meet a team in bounded pieces.
     """
-    draw = F.xxhash64("node") / 2.0**64 + 0.5
-    parts = members.groupBy("signature", "component").agg(F.count("*").alias("n"))
+    parts = members.groupBy("signature", "component").agg(
+        F.count("*").alias("n"), F.min("size").alias("least")
+    )
     rank = F.struct("n", F.xxhash64("component"))
     buckets = parts.groupBy("signature").agg(
         F.max_by("component", rank).alias("largest"),
         F.min_by("component", rank).alias("smallest"),
+        F.min("least").alias("least"),
+        F.sum("n").alias("total"),
         (F.sum("n") - F.max("n")).alias("outsiders"),
     )
-    buckets = buckets.where(F.col("outsiders") > 0)
-    is_drawn = draw * F.col("outsiders") <= n_pivots
+    outsiders, weight = F.col("outsiders"), F.greatest("least", F.lit(_TEAM_SHINGLES // _TEAM_SETS))
+    is_drawn = (F.xxhash64("node") / 2.0**64 + 0.5) * outsiders <= n_pivots
     is_first = F.col("node") == F.col("smallest")
-    return lookup(members, buckets, "signature", small=False, like=stored).select(
-        *members.columns,
-        ((F.col("component") != F.col("largest")) & (is_first | is_drawn)).alias("is_pivot"),
-        (F.col("outsiders") <= max(n_pivots, 1)).alias("is_last"),
+    n_teams = F.floor(F.least(outsiders, F.lit(n_pivots)) * weight / _TEAM_SHINGLES) + 1
+    team = F.struct(
+        "total",
+        F.xxhash64("signature", F.pmod(F.hash("node"), n_teams)).alias("name"),
+        F.ceil(F.col("total") * weight / _PIECE_SHINGLES).alias("pieces"),
+    )
+    is_pivot = (F.col("component") != F.col("largest")) & (is_first | is_drawn)
+    # A set that shares too little even for the bucket's smallest has no partner in it.
+    has_chance = _reaches(F.col("n_shared"), F.col("size"), F.col("least"), threshold)
+    return (
+        lookup(members, buckets.where(outsiders > 0), "signature", small=False, like=stored)
+        .where(has_chance)
+        .select(
+            *stored.columns,
+            F.when(is_pivot, team).alias("team"),
+            (outsiders <= max(n_pivots, 1)).alias("is_last"),
+        )
     )
 
 
-def _candidates(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each ``pivot`` with every ``node`` of another component that it could be similar to."""
-    pivots = members.where("is_pivot").select(
-        "signature", F.struct("node", "component", "size", "n_shared").alias("pivot")
-    )
-    most_common = F.least("n_shared", "pivot.n_shared")
-    return (
-        lookup(members, pivots, "signature", small=False)
-        .where(F.col("component") != F.col("pivot.component"))
-        .where(~F.col("is_pivot") | (F.col("node") > F.col("pivot.node")))
-        .where(_reaches(most_common, F.col("size"), F.col("pivot.size"), threshold))
-        .select("node", F.col("pivot.node").alias("pivot"))
-        .distinct()
+def _meetings(members: DataFrame) -> DataFrame:
+    """Each ``node`` with every ``team`` that has a pivot in one of its buckets, and each pivot.
+
+    A pivot stays in the team of its largest bucket only, so a group of near copies has few teams.
+    """
+    pivots = members.where(F.col("team").isNotNull())
+    homes = pivots.groupBy("node").agg(F.max("team").alias("team"), F.collect_set("signature"))
+    homes = homes.toDF("node", "team", "signatures")
+    hosted = homes.select(F.explode("signatures").alias("signature"), "team").groupBy("signature")
+    hosted = hosted.agg(F.sort_array(F.collect_set("team")).alias("teams"))
+    visits = (
+        lookup(members.drop("team"), hosted, "signature", small=False, like=members)
+        .groupBy("node")
+        .agg(F.explode(F.array_distinct(F.flatten(F.collect_set("teams")))).alias("team"))
+        .select("node", "team.name", F.pmod(F.xxhash64("node"), "team.pieces"), F.lit(False))
     )
+    every_piece = F.explode(F.sequence(F.lit(0), F.col("team.pieces") - 1))
+    seated = homes.select("node", "team.name", every_piece, F.lit(True))
+    return visits.union(seated).toDF("node", "team", "piece", "is_pivot")
+
+
+def _team_links(rows: Iterator[dict], threshold: Fraction) -> Iterator[tuple[int, int]]:
+    """Enough verified links to connect what all of them would. The team's pivots come first."""
+    pivots, holds = [], None
+    for row in rows:
+        shingles = np.frombuffer(row["shingles"], np.uint64)
+        if row["is_pivot"]:
+            pivots.append((row["node"], shingles))
+            continue
+        if holds is None:
+            roots, sizes = np.array([(node, len(each)) for node, each in pivots]).T
+            known, codes = np.unique(np.hstack([each for _, each in pivots]), return_inverse=True)
+            holds = np.zeros((len(known), len(pivots)), bool)
+            holds[codes, owners(sizes)] = True
+        at = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
+        common = holds[at[known[at] == shingles]].sum(axis=0)
+        reached = set(roots[_reaches(common, len(shingles), sizes, threshold)].tolist())
+        for root in reached:
+            roots[roots == root] = min(reached)
+            yield row["node"], root
+
+
+def _verified(meetings: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Compare the whole set of each node with those of a whole team at once."""
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        teams = groupby(rows, itemgetter("team", "piece"))
+        links = (link for _, team in teams for link in _team_links(team, threshold))
+        while found := list(islice(links, _LINKS_PER_BATCH)):
+            yield pa.record_batch(list(np.array(found).T), ["node", "other"])
+
+    seated = meetings.join(sets.select("node", "shingles"), "node").repartition("team", "piece")
+    # A full order makes a retried task choose the same links.
+    in_order = seated.sortWithinPartitions("team", "piece", F.desc("is_pivot"), "node")
+    return in_order.mapInArrow(verify, "node long, other long")
 
 
 def _components(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -150,20 +203,18 @@ def _components(sets: DataFrame, threshold: Fraction) -> DataFrame:
         labelled = lookup(members, labels, "node", "left", small=fits_broadcast(labels, n_labels))
         labelled = labelled.withColumn("component", F.coalesce("component", "node"))
         opened, found = materialize_measured(
-            _open_buckets(labelled, members, n_pivots),
+            _open_buckets(labelled, members, n_pivots, threshold),
             "open-buckets",
-            members=F.count("*"),
+            pivots=F.count("team"),
             waiting=F.count_if(~F.col("is_last")),
         )
-        if found["members"]:
-            candidates, n_candidates = materialize_counted(_candidates(opened, threshold), "pairs")
-            if n_candidates:
-                links = _verified(candidates, sets, threshold)
-                labels, n_labels = connected_components(links.union(labels))
+        if found["pivots"]:
+            links = _verified(_meetings(opened), sets, threshold)
+            labels, n_labels = connected_components(links.union(labels))
         if not found["waiting"]:
             return labels
-        members = opened.where(~F.col("is_pivot") & ~F.col("is_last")).select(*members.columns)
-        n_pivots = max(n_pivots, 1) * _PIVOT_GROWTH
+        members = opened.where(F.col("team").isNull() & ~F.col("is_last")).select(*members.columns)
+        n_pivots = n_pivots * _PIVOT_GROWTH or _SECOND_PASS_PIVOTS
 
 
 @keeps_only_result

@@ -23,10 +23,13 @@ def all_pairs_groups(texts, width, threshold):
         {tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, bool(words)))}
         for words in (words_of(text, lower=True) for text in texts)
     ]
+    bits = {shingle: place for place, shingle in enumerate(set().union(*sets))}
+    masks = [sum(1 << bits[shingle] for shingle in shingles) for shingles in sets]
+    percent = round(100 * threshold)
     links = [
         (i, j)
-        for (i, one), (j, other) in combinations(enumerate(sets), 2)
-        if one and len(one & other) >= Fraction(str(threshold)) * len(one | other)
+        for (i, one), (j, other) in combinations(enumerate(masks), 2)
+        if one and 100 * (one & other).bit_count() >= percent * (one | other).bit_count()
     ]
     components = smallest_reachable(range(len(texts)), links)
     return as_bag((i, len(shingles), components[i]) for i, shingles in enumerate(sets))
@@ -72,18 +75,23 @@ def test_chains_borderline_copies_and_odd_texts(spark, at_scale, width, threshol
     assert bag(result) == all_pairs_groups(texts, width, threshold)
 
 
-def test_a_large_group_of_near_copies_takes_linear_work(spark, monkeypatch):
+def test_a_large_group_with_borderline_members_is_not_expanded_into_pairs(spark, monkeypatch):
     chance, verified, verify = random.Random(0), [], jaccard._verified
-    monkeypatch.setattr(
-        jaccard, "_verified", lambda pairs, *rest: verified.append(pairs.count()) or verify(pairs, *rest)
-    )
+
+    def counting(meetings, *rest):
+        verified.append(meetings.count())
+        return verify(meetings, *rest)
+
+    monkeypatch.setattr(jaccard, "_verified", counting)
     texts = [edited(prose(0, 200), chance, 1, 10**6) for _ in range(1500)]
-    assert bag(near_duplicate_groups(documents(spark, texts)), "component_id") == {(0,): 1500}
+    texts += [edited(prose(0, 200), chance, 5, 1) for _ in range(300)]
+    assert bag(near_duplicate_groups(documents(spark, texts))) == all_pairs_groups(texts, 5, 0.8)
     assert sum(verified) < 20 * len(texts)
 
 
 def test_null_and_repeated_ids_and_clashing_columns(spark):
-    rows = [(None, "a", 0), (3, "a", 0), (3, "a", 0), (5, "A", 0), (5, "b", 0), (6, "b", 0), (7, None, 0)]
+    texts = [(None, "a"), (3, "a"), (3, "a"), (5, "A"), (5, "b"), (6, "b"), (7, None)]
+    rows = [(*row, 0) for row in texts]
     docs = frame(spark, rows, "doc_id long, text string, component_id int")
     assert bag(near_duplicate_groups(docs)) == {
         (None, 1, None): 1,
