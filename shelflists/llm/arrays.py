@@ -1,9 +1,31 @@
 """Array helpers for tasks. Many short runs are held as one flat array and the runs' lengths."""
 
+from collections.abc import Iterable, Iterator
+from typing import TypeVar
+
 import numpy as np
 import pyarrow as pa
 import zstandard
 
+T = TypeVar("T")
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system. Python processes live long, and would hold on to it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def with_working_memory(batches: Iterable[T]) -> Iterator[T]:
+    """A task's batches. Freed memory is reused between them, and given back after the last.
+
+    The C allocator keeps up to twice the largest block that was ever freed, if that is under 32 MB,
+    which saves faulting the same pages in for every slice.
+    """
+    np.empty(31 << 20, np.uint8)
+    yield from batches
+    release_memory()
+
 
 def starts(lengths: np.ndarray) -> np.ndarray:
     """Where each run begins in the flat array."""
@@ -22,7 +44,10 @@ def ranges(firsts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def take_runs(values: np.ndarray, lengths: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     """The chosen runs, one after the other."""
-    return values[ranges(starts(lengths)[chosen], lengths[chosen])]
+    edges = np.append(0, np.cumsum(lengths) * values.itemsize)
+    buffers = [None, pa.py_buffer(edges), pa.py_buffer(values)]
+    taken = pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers).take(chosen)
+    return np.frombuffer(taken.buffers()[2][: taken.total_values_length], values.dtype)
 
 
 def run_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -1,11 +1,15 @@
 """Exact corpus counts of word n-grams, looked up for every position without a broadcast.
 
 Texts are stored once as blocks of word codes. A block sends each of its distinct n-grams, with its
-own count, to the shard that owns the n-gram's hash, and gets the total back. So the most frequent
-n-gram costs one entry per block, and the answers, in the order of the questions, need no keys.
-N-grams are told apart by 64-bit hashes.
+own count, to the shard that owns the n-gram's 64-bit hash, and gets the total back. The answers
+are in the order of the questions, and so need no keys.
+
+No block talks to more than a few hundred shards. Where those would be too large, pools of
+questions are added up and passed on to finer shards in the same way. So messages stay long, and
+no task holds more than a bounded share of even the most frequent n-gram.
 """
 
+import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import reduce
 from itertools import pairwise
@@ -17,18 +21,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelflists.llm.arrays import as_lists, pack, scramble, starts, unpack
+from shelflists.llm.arrays import as_lists, pack, scramble, starts, unpack, with_working_memory
 from shelflists.llm.words import hash_strings, sliced, split_words, text_or_empty
 from shelflists.operators.joins import task_count
 from shelflists.sources.scratch import materialize, materialize_measured
 
-# A shard sums about this many entries at most.
+# A task adds up about this many entries at most at a time.
 _SHARD_ENTRIES = 1 << 20
 
-# Shards go to tasks by hash, so it takes several per task to load the tasks evenly.
-_SPARE_SHARDS_PER_TASK = 2
+# A shard owns the keys that begin with its number. Each hop adds at most this many bits to that.
+_BITS_PER_HOP = 9
 
 _BLOCK = "lengths binary, codes binary, hashes binary, n_docs long, n_words long"
+_QUESTIONS = "block long, shard long, keys binary, counts binary"
+_ANSWERS = "block long, shard long, totals binary, n_summed long, n_counted long"
 
 
 class Block(NamedTuple):
@@ -54,7 +60,7 @@ class Block(NamedTuple):
 
 def block_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     """The blocks of a task, one at a time."""
-    for batch in batches:
+    for batch in with_working_memory(batches):
         for index in range(len(batch)):
             yield batch[index : index + 1].to_pylist()[0]
 
@@ -101,19 +107,17 @@ class Corpus(NamedTuple):
         A row holds one ``shard``'s ``totals`` for one ``block``. Over all rows, ``n_summed`` adds
         up to the sum of all counts, and ``n_counted`` to the keys whose total is not zero.
         """
-        n_tasks = task_count(self.blocks.sparkSession)
-        n_shards = (self.n_words + self.n_docs) // _SHARD_ENTRIES + _SPARE_SHARDS_PER_TASK * n_tasks
+        n_shards = (self.n_words + self.n_docs) // _SHARD_ENTRIES + 1
+        enough_for_all_tasks = min(task_count(self.blocks.sparkSession).bit_length(), _BITS_PER_HOP)
+        bits = max(_next_hop(n_shards), enough_for_all_tasks)
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in block_rows(batches):
                 keys, counts = local_counts(row)
                 if len(keys):
-                    yield _questions(row["block"], keys, counts, n_shards)
+                    yield from _questions(row["block"], keys, counts, bits).to_batches()
 
-        asked = "block long, shard long, keys binary, counts binary"
-        questions = self.blocks.mapInArrow(ask, asked)
-        schema = "block long, shard long, totals binary, n_summed long, n_counted long"
-        return materialize(questions.groupBy("shard").applyInArrow(_answers, schema), "totals")
+        return _resolve(self.blocks.mapInArrow(ask, _QUESTIONS), bits, n_shards)
 
     def with_totals(self, *totals: DataFrame) -> DataFrame:
         """The blocks with the ``answers`` from some results of ``totals``, for ``totals_of``."""
@@ -130,12 +134,36 @@ def totals_of(row: Mapping, which: int = 0) -> np.ndarray:
     return np.concatenate([np.zeros(0, np.int64), *parts])
 
 
-def _questions(block: int, keys: np.ndarray, counts: np.ndarray, n_shards: int) -> pa.RecordBatch:
-    """A row per shard. Shards own ranges of keys, and sorted keys are sent as their gaps."""
-    shards = ((keys >> np.uint64(32)) * np.uint64(n_shards) >> np.uint64(32)).astype(np.int64)
+def _next_hop(n_parts: int) -> int:
+    """The bits of the first of as few and as equal hops as divide the keys into so many parts."""
+    bits = max((n_parts - 1).bit_length(), 1)
+    return math.ceil(bits / math.ceil(bits / _BITS_PER_HOP))
+
+
+def _resolve(questions: DataFrame, bits: int, n_shards: int) -> DataFrame:
+    """The stored answers to questions for shards of ``bits``, where ``n_shards`` are needed."""
+    n_pools = math.ceil(n_shards / (1 << bits))
+    if n_pools == 1:
+        return materialize(questions.groupBy("shard").applyInArrow(_answer, _ANSWERS), "totals")
+    hop = _next_hop(n_pools)
+
+    def pass_on(pool: pa.Table) -> pa.Table:
+        keys, sums, _ = _added_up(pool)
+        return _questions(pool["pool"][0].as_py(), keys, sums, bits + hop)
+
+    pooled = questions.withColumn("pool", F.pmod(F.xxhash64("block"), F.lit(n_pools)))
+    pools = materialize(pooled, "questions").groupBy("shard", "pool")
+    finer = _resolve(pools.applyInArrow(pass_on, _QUESTIONS), bits + hop, n_shards)
+    returned = finer.withColumn("origin", F.shiftright("shard", hop)).groupBy("origin", "block")
+    return materialize(pools.cogroup(returned).applyInArrow(_pass_back, _ANSWERS), "totals")
+
+
+def _questions(block: int, keys: np.ndarray, counts: np.ndarray, bits: int) -> pa.Table:
+    """A row per shard. The sorted keys are sent as their gaps."""
+    shards = (keys >> np.uint64(64 - bits)).astype(np.int64)
     firsts = np.flatnonzero(np.diff(shards, prepend=-1))
     spans = [slice(*ends) for ends in pairwise([*firsts.tolist(), len(keys)])]
-    return pa.record_batch(
+    return pa.table(
         {
             "block": np.full(len(spans), block),
             "shard": shards[firsts],
@@ -145,19 +173,36 @@ def _questions(block: int, keys: np.ndarray, counts: np.ndarray, n_shards: int)
     )
 
 
-def _answers(questions: pa.Table) -> pa.Table:
+def _added_up(questions: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The sorted distinct keys of some questions, their sums, and each question's places there."""
     asked = [np.cumsum(unpack(gaps, np.uint64)) for gaps in questions["keys"].to_pylist()]
     counts = np.concatenate([unpack(packed) for packed in questions["counts"].to_pylist()])
-    codes = np.unique(np.concatenate(asked), return_inverse=True)[1]
-    totals = np.bincount(codes, counts).astype(np.int64)
-    parts = np.split(totals[codes], np.cumsum([len(keys) for keys in asked])[:-1])
-    is_first = (np.arange(len(parts)) == 0).astype(np.int64)
+    keys, codes = np.unique(np.concatenate(asked), return_inverse=True)
+    places = np.split(codes, np.cumsum([len(each) for each in asked])[:-1])
+    return keys, np.bincount(codes, counts).astype(np.int64), places
+
+
+def _answer(questions: pa.Table) -> pa.Table:
+    _, totals, places = _added_up(questions)
+    return _answers(questions, totals, places, totals.sum(), np.count_nonzero(totals))
+
+
+def _pass_back(questions: pa.Table, answers: pa.Table) -> pa.Table:
+    totals = np.concatenate([*map(unpack, answers.sort_by("shard")["totals"].to_pylist())])
+    figures = (answers[name].to_numpy().sum() for name in ("n_summed", "n_counted"))
+    return _answers(questions, totals, _added_up(questions)[2], *figures)
+
+
+def _answers(
+    questions: pa.Table, totals: np.ndarray, places: list[np.ndarray], n_summed: int, n_counted: int
+) -> pa.Table:
+    is_first = (np.arange(len(places)) == 0).astype(np.int64)
     return pa.table(
         {
             "block": questions["block"],
             "shard": questions["shard"],
-            "totals": list(map(pack, parts)),
-            "n_summed": is_first * totals.sum(),
-            "n_counted": is_first * np.count_nonzero(totals),
+            "totals": [pack(totals[asked]) for asked in places],
+            "n_summed": is_first * n_summed,
+            "n_counted": is_first * n_counted,
         }
     )

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelflists.llm import queries, sql
+from shelflists.llm import blocks, queries, sql
 from shelflists.llm.language_model import fit_mixture, score_texts
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, sql_rows, words_of
 from tests.support import bag, frame
@@ -85,6 +85,14 @@ def test_sample_documents_match_sql_and_beat_the_baseline_when_held_out(spark, d
     assert sum(row.score for row in held_out) > sum(row.base_score for row in held_out)
 
 
+def test_counts_that_take_several_hops_are_the_same(spark, monkeypatch):
+    docs = documents(spark, [prose(i, 100) for i in range(60)]).repartition(6)
+    direct = bag(score_texts(docs, F.col("doc_id") < 9, order=1))
+    monkeypatch.setattr(blocks, "_SHARD_ENTRIES", 150)
+    monkeypatch.setattr(blocks, "_BITS_PER_HOP", 2)
+    assert bag(score_texts(docs, F.col("doc_id") < 9, order=1)) == direct
+
+
 def test_null_long_and_repeated_rows_and_clashing_columns(spark):
     rows = [(None, None, 0), (1, "a", 0), (1, "a", 0), (2, "A b " * 600_000, 0)]
     docs = frame(spark, rows, "doc_id long, text string, score int")
