@@ -22,7 +22,7 @@ def with_working_memory(batches: Iterable[T]) -> Iterator[T]:
     The C allocator keeps up to twice the largest block that was ever freed, if that is under 32 MB,
     which saves faulting the same pages in for every slice.
     """
-    np.empty(31 << 20, np.uint8)
+    np.empty(16 << 20, np.uint8)
     yield from batches
     release_memory()
 

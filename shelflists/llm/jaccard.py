@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelflists.llm.arrays import as_lists, owners, ranges, run_sums
+from shelflists.llm.arrays import as_lists, owners, ranges, run_sums, with_working_memory
 from shelflists.llm.blocks import Block, Corpus, block_rows, totals_of
 from shelflists.llm.components import connected_components
 from shelflists.llm.partenum import PartEnum
@@ -182,7 +182,7 @@ def _verified(meetings: DataFrame, sets: DataFrame, threshold: Fraction) -> Data
     """Compare the whole set of each node with those of a whole team at once."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
+        rows = (row for batch in with_working_memory(batches) for row in batch.to_pylist())
         teams = groupby(rows, itemgetter("team", "piece"))
         links = (link for _, team in teams for link in _team_links(team, threshold))
         while found := list(islice(links, _LINKS_PER_BATCH)):

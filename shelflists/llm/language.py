@@ -25,8 +25,9 @@ from shelflists.llm.words import (
     text_or_empty,
     utf8_bytes,
 )
+from shelflists.llm.workspace import keeps_only_model
 from shelflists.operators.joins import fits_broadcast, lookup
-from shelflists.sources.scratch import materialize, scratch_scope
+from shelflists.sources.scratch import materialize
 
 UNDETERMINED = "und"
 
@@ -158,6 +159,7 @@ def _most_frequent(features: DataFrame, max_features: int) -> DataFrame:
     return features.where(F.col("n") >= F.col("least")).drop("least")
 
 
+@keeps_only_model
 def learn_languages(docs: DataFrame, max_features: int = 600_000) -> LanguageProfiles:
     """Learn from the whole ``text`` of every row that has a ``lang``; repeated rows count again.
 
@@ -174,8 +176,7 @@ def learn_languages(docs: DataFrame, max_features: int = 600_000) -> LanguagePro
         .groupBy("lang", "level", "key")
         .agg(F.sum("n").alias("n"))
     )
-    with scratch_scope(docs.sparkSession):
-        kept = _most_frequent(materialize(features, "language-features"), max_features).toArrow()
+    kept = _most_frequent(materialize(features, "language-features"), max_features).toArrow()
 
     sizes = kept.group_by("lang").aggregate([("total", "max")])
     languages = sizes.sort_by([("total_max", "descending"), ("lang", "ascending")])["lang"]

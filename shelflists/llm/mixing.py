@@ -224,6 +224,6 @@ def mix_sources(
     )
     figures = targets.drop("source")
     sizes = lookup(sizes, figures, "source_key", small=fits_broadcast(figures, totals["sources"]))
-    slots = _schedule(targets, totals["sources"], totals["blocks"] or 1)
+    slots = materialize(_schedule(targets, totals["sources"], totals["blocks"] or 1), "mix-slots")
     pieces = slots.join(_shuffled_blocks(sizes, block_size, seed), ["source_key", "block"])
-    return Mix(sizes, targets.drop("source_key"), pieces.drop("source_key"))
+    return Mix(sizes, targets.drop("source_key"), materialize(pieces.drop("source_key"), "mix"))

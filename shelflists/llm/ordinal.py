@@ -38,8 +38,8 @@ def _gradient(rows: SparseRows, ranks: np.ndarray, weights: np.ndarray, free: np
     tails = tail_probabilities(rows.dot(weights), edges)
     reached, passed = tails[np.arange(len(ranks)), [ranks, ranks + 1]]
     squeeze = 1 / np.expm1(np.diff(edges))[ranks]
-    by_score = np.repeat(reached + passed - 1, rows.lengths)
-    by_weight = np.bincount(rows.columns, by_score * rows.values, len(weights))
+    by_entry = np.repeat(reached + passed - 1, rows.lengths) * rows.values
+    by_weight = np.bincount(rows.columns, by_entry, len(weights))
     by_edge = np.bincount(ranks, 1 - reached + squeeze, len(edges))
     by_edge -= np.bincount(ranks + 1, passed + squeeze, len(edges))
     by_free = np.cumsum(by_edge[-2:0:-1])[::-1] * np.append(1, np.exp(free[1:]))

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from shelflists.llm.arrays import as_lists, owners, run_sums, scramble, starts
 from shelflists.llm.ordinal import SparseRows, fit_ordinal, tail_probabilities
 from shelflists.llm.words import Words, annotate, hash_strings, split_words, utf8_bytes
+from shelflists.llm.workspace import keeps_only_model
 from shelflists.operators.joins import restrict
-from shelflists.sources.scratch import materialize, scratch_scope
+from shelflists.sources.scratch import materialize
 
 _HASH_BITS = 22
 _WORD, _STEM, _SHAPE, _REPETITION, _LENGTH = range(5)
@@ -134,6 +135,7 @@ def _training_sample(docs: DataFrame, ratings: DataFrame, max_rows: int, max_ent
     return sample.toArrow().sort_by("draw")
 
 
+@keeps_only_model
 def learn_quality(
     docs: DataFrame,
     ratings: DataFrame,
@@ -147,8 +149,7 @@ def learn_quality(
     ``max_entries`` feature values between them. Null ids and grades, and ratings of unknown
     documents, are ignored. An id counts once, with its lowest grade and last text by code point.
     """
-    with scratch_scope(docs.sparkSession):
-        sample = _training_sample(docs, ratings, max_rows, max_entries)
+    sample = _training_sample(docs, ratings, max_rows, max_entries)
     grades, ranks = np.unique(sample["grade"].to_numpy(), return_inverse=True)
     columns, values = (pc.list_flatten(sample[name]).to_numpy() for name in ("columns", "values"))
     # What a single document has could only be learned by heart.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from shelflists.llm.arrays import run_sums
+from shelflists.llm.arrays import run_sums, with_working_memory
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -82,7 +82,7 @@ def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
 
 def sliced(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batches of a task, cut so that each has about ``size`` bytes in its ``text`` column."""
-    for batch in batches:
+    for batch in with_working_memory(batches):
         for rows in text_slices(batch["text"], size):
             yield batch[rows]
 
@@ -97,7 +97,7 @@ def annotate(docs: DataFrame, columns: str, compute: Callable[[pa.Array], Sequen
 
     @F.arrow_udf(schema)
     def annotations(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in with_working_memory(batches):
             for rows in text_slices(texts):
                 values = zip(compute(texts[rows]), fields, strict=True)
                 arrays = [pa.array(column, field.type) for column, field in values]
