@@ -12,21 +12,23 @@ def balance(sizes: np.ndarray, n_windows: int) -> np.ndarray:
     merged again and again, the fullest window of one with the emptiest of the other. A partition
     lists its loads in rising order, without empty windows; a window is named by an item in it.
     """
+    # A window is one number, its load above its name, so that lists of them sort quickly.
+    shift = len(sizes).bit_length()
+    name = (1 << shift) - 1
     joined_to = np.arange(len(sizes))
-    heap = [(-size, i, sizes[i : i + 1], np.array([i])) for i, size in enumerate(sizes.tolist())]
+    heap = [(-size, i, [size << shift | i]) for i, size in enumerate(sizes.tolist())]
     heapq.heapify(heap)
     while len(heap) > 1:
-        _, first, loads, names = heapq.heappop(heap)
-        _, _, other_loads, other_names = heapq.heappop(heap)
-        shared = max(len(loads) + len(other_loads) - n_windows, 0)
-        loads = np.concatenate([loads, other_loads[shared:]])
-        names = np.concatenate([names, other_names[shared:]])
-        loads[:shared] += other_loads[:shared][::-1]
-        joined_to[other_names[:shared][::-1]] = names[:shared]
-        order = loads.argsort(kind="stable")
-        loads, names = loads[order], names[order]
-        emptiest = loads[0] if len(loads) == n_windows else 0
-        heapq.heappush(heap, (int(emptiest - loads[-1]), first, loads, names))
+        _, first, windows = heapq.heappop(heap)
+        others = heap[0][2]
+        shared = max(len(windows) + len(others) - n_windows, 0)
+        for place, other in enumerate(reversed(others[:shared])):
+            joined_to[other & name] = windows[place] & name
+            windows[place] += other & ~name
+        windows += others[shared:]
+        windows.sort()
+        emptiest = windows[0] >> shift if len(windows) == n_windows else 0
+        heapq.heapreplace(heap, (emptiest - (windows[-1] >> shift), first, windows))
     while not np.array_equal(further := joined_to[joined_to], joined_to):
         joined_to = further
     return np.unique(joined_to, return_inverse=True)[1]

@@ -21,6 +21,9 @@ _CUT = "doc_id long, start long, length long, ids binary, doc_tokens long"
 _PIECES = f"{_CUT}, sequence_id long, offset long"
 _SEQUENCES = "sequence_id long, n_tokens long, ids binary, doc_ids array<long>, lengths array<long>"
 
+# Every task merges each word that it meets once, so small partitions are joined up to this size.
+_TASK_BYTES = 128 << 20
+
 # To save padding, pieces are halved at most this many times.
 _MAX_HALVINGS = 5
 
@@ -111,11 +114,14 @@ class Packer:
                 yield from finish(placed).to_batches()
 
         texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-        most_pieces = F.sum(F.floor(F.octet_length("text") / self.capacity) + 1)
-        n_groups = (texts.select(most_pieces).first()[0] or 0) // self.group_size + 1
+        size = F.octet_length("text")
+        totals = texts.select(F.sum(size), F.sum(F.floor(size / self.capacity) + 1)).first()
+        n_bytes, most_pieces = (total or 0 for total in totals)
+        n_tasks = max(n_bytes // _TASK_BYTES, docs.sparkSession.sparkContext.defaultParallelism)
+        n_groups = most_pieces // self.group_size + 1
         group = F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(n_groups))
-        grouped = self._tokenized(texts).withColumn("group", group).groupBy("group")
-        return grouped.applyInArrow(pack_group, schema)
+        pieces = self._tokenized(texts.coalesce(n_tasks)).withColumn("group", group)
+        return pieces.groupBy("group").applyInArrow(pack_group, schema)
 
     def _tokenized(self, texts: DataFrame) -> DataFrame:
         encoder = Encoder(self.tokenizer_file)

@@ -14,6 +14,7 @@ from shelflists.llm.packing import Packer
 from shelflists.llm.quality_model import grade_quality, learn_quality
 from shelflists.llm.token_counts import count_tokens
 from shelflists.llm.tokenizer import tokenizer_path
+from shelflists.llm.workspace import keeps_only_result
 
 # The grades that the two flags of a label stand for.
 JUNK, TOXIC, CLEAN = 0, 1, 2
@@ -43,6 +44,7 @@ def mixed(docs: DataFrame) -> Mix:
     return mix_sources(docs, repeating_weights([3, 1, 2]), budget=1.5, max_epochs=2)
 
 
+@keeps_only_result
 def packed(docs: DataFrame) -> DataFrame:
     """Where each piece lies in sequences of 2048 tokens, with a checksum in place of its ids."""
     pieces = Packer(tokenizer_path("byte_bpe_50k.json"), end_id=1, capacity=2048).pieces(docs)

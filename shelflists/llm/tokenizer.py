@@ -2,7 +2,7 @@
 
 Two things are proved once per tokenizer file: between which bytes a text can be cut into
 pre-tokens without changing its ids, and which vocabulary strings encode alone as one token.
-Pre-tokens that are such a string need no merging. The library merges the rest, each once per task.
+Pre-tokens that are such a string need no merging. The rest are merged, each once per task.
 """
 
 import json
@@ -11,8 +11,7 @@ import re
 import string
 import sys
 from array import array
-from collections.abc import Iterable, Sequence
-from functools import partial
+from collections.abc import Iterable
 from itertools import pairwise
 from pathlib import Path
 
@@ -20,19 +19,23 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from shelflists.llm.arrays import run_sums, starts, take_runs
-from shelflists.llm.words import Words, utf8_bytes
+from shelflists.llm.arrays import ranges, run_sums, starts, take_runs
+from shelflists.llm.words import Words, hash_strings, utf8_bytes
 
 ID_BYTES = 4
 
 # A task forgets its merged pre-tokens when they take this much memory.
-_MEMO_BYTES = 96 << 20
-_MEMO_ENTRY_BYTES = 160
+_MEMO_BYTES = 32 << 20
 
-_PARTS_PER_CALL = 256
+# How byte-level tokenizers split a text before they merge.
+_BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+_PARTS_PER_CALL = 64
+_MAX_RANK_MERGER_CHARS = 4096
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _UTF8_CONTINUATIONS = slice(0x80, 0xC0)
 
@@ -51,8 +54,13 @@ def _neighbouring_bytes(strings: Iterable[str]) -> np.ndarray:
     return found
 
 
-def _as_bytes(ids: Iterable[int]) -> bytes:
-    return array("I", ids).tobytes()
+def _flat(encoded: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Lists of ids as one array, and their sizes."""
+    ids, sizes = array("I"), array("i")
+    for each in encoded:
+        ids.extend(each)
+        sizes.append(len(each))
+    return np.array(ids, np.uint32), np.array(sizes, np.int32)
 
 
 def _all_characters() -> str:
@@ -60,6 +68,26 @@ def _all_characters() -> str:
     return points.tobytes().decode("utf-32-le")
 
 
+def _rank_merger(tokenizer: Tokenizer, model: dict) -> Encoding | None:
+    """A much faster merger that goes by the ids of tokens, if it provably does what the file does.
+
+    If every token encodes alone as itself, two neighbours can only spell a token by being its
+    listed pair. If ids also rise with the list of pairs, both mergers choose the same at each step.
+    """
+    vocabulary = model["vocab"]
+    made = ["".join(pair).replace(" ", "") for pair in model.get("merges", [])]
+    ids = [vocabulary.get(token) for token in made]
+    alone = [[piece.id for piece in tokenizer.model.tokenize(token)] for token in made]
+    if not made or model.get("ignore_merges") or alone != [[i] for i in ids] or ids != sorted(ids):
+        return None
+    # Printable bytes stand for themselves, and the others in turn for the characters from 256 on.
+    alphabet = sorted(map(ord, ByteLevel.alphabet()))
+    as_byte = dict(enumerate(sorted(set(range(256)).difference(alphabet)), start=256))
+    tokens = [*map(chr, alphabet), *made]
+    ranks = {token.translate(as_byte).encode("latin-1"): vocabulary[token] for token in tokens}
+    return Encoding("merger", pat_str=_BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
 class _SentencePieceFile:
     """A ``.model`` file. No merge crosses two characters that no piece holds side by side."""
 
@@ -84,12 +112,12 @@ class _SentencePieceFile:
         spaced = pc.replace_substring(texts, _SPACE_MARK, " ")
         return pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(spaced, 0, 0, " "))
 
-    def merge(self, parts: Sequence[str]) -> list[bytes]:
+    def merge(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """A line break merges with nothing, so it shields a part from the model's own space."""
         shield = "\n" if self.can_cut else ""
         lead = len(self.processor.encode(shield))
-        encoded = self.processor.encode([shield + part for part in parts], num_threads=1)
-        return [_as_bytes(ids[lead:]) for ids in encoded]
+        shielded = [shield + part for part in parts.to_numpy(zero_copy_only=False)]
+        return _flat(ids[lead:] for ids in self.processor.encode(shielded, num_threads=1))
 
 
 class _TokenizersFile:
@@ -97,9 +125,8 @@ class _TokenizersFile:
     anything else, and where punctuation follows a letter."""
 
     def __init__(self, content: bytes) -> None:
-        self.tokenizer = tokenizer = Tokenizer.from_buffer(content)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        self.content, self.loaded = content, None
+        tokenizer = Tokenizer.from_buffer(content)
         ids = range(tokenizer.get_vocab_size())
         self.strings = [tokenizer.decode([i]) for i in ids]
         self.token_bytes = np.array([len(tokenizer.id_to_token(i) or "") for i in ids])
@@ -119,29 +146,79 @@ class _TokenizersFile:
         cuts[:, list(string.whitespace.encode())] = True
         cuts[[space.encode()[-1] for space in re.findall(r"\s", _all_characters())]] = False
         cuts[np.ix_(list(string.ascii_letters.encode()), list(string.punctuation.encode()))] = True
-        self.cuts = cuts & ~_neighbouring_bytes(token["content"] for token in added) & self.can_cut
+        contents = [token["content"] for token in added]
+        self.cuts = cuts & ~_neighbouring_bytes(contents) & self.can_cut
+        self.merger = _rank_merger(tokenizer, settings["model"]) if self.can_cut else None
+        # Added tokens, and characters whose class may depend on a library's version of Unicode.
+        self.delicate = re.compile("|".join([*map(re.escape, contents), "[^\0-\u04ff]"]))
+
+    def _ids(self, text: str) -> list[int]:
+        if self.merger and len(text) <= _MAX_RANK_MERGER_CHARS and not self.delicate.search(text):
+            return self.merger.encode_ordinary(text)
+        # The library's model is large, so only the tasks that need it load it.
+        if self.loaded is None:
+            self.loaded = Tokenizer.from_buffer(self.content)
+            self.loaded.no_truncation()
+            self.loaded.no_padding()
+        return self.loaded.encode(text, add_special_tokens=False).ids
+
+    def __getstate__(self) -> dict:
+        return vars(self) | {"loaded": None, "strings": []}
 
     def prepare(self, texts: pa.Array) -> pa.Array:
         return texts
 
-    def merge(self, parts: Sequence[str]) -> list[bytes]:
+    def merge(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """A call costs more than a word does, so parts that a cut would separate go in together.
 
         Their ids are told apart again by the number of bytes that each token stands for.
         """
-        data, sizes = utf8_bytes(pa.array(parts, pa.string()))
+        data, sizes = utf8_bytes(parts)
         seams = starts(sizes)[1:]
         is_apart = ~self.cuts[data[seams - 1], data[seams]]
         is_apart[::_PARTS_PER_CALL] = True
-        calls = pairwise([0, *(np.flatnonzero(is_apart) + 1).tolist(), len(parts)])
-        encode = partial(self.tokenizer.encode, add_special_tokens=False)
-        merged = [_as_bytes(encode("".join(parts[first:end])).ids) for first, end in calls]
-        if len(merged) == len(parts):
-            return merged
-        ids = b"".join(merged)
-        covered = np.cumsum(self.token_bytes[np.frombuffer(ids, np.uint32)])
-        ends = np.searchsorted(covered, np.cumsum(sizes), side="right") * ID_BYTES
-        return [ids[first:end] for first, end in pairwise([0, *ends.tolist()])]
+        calls = pairwise([0, *seams[is_apart].tolist(), len(data)])
+        ids, n_ids = _flat(self._ids(str(data[first:end], "utf-8")) for first, end in calls)
+        if len(n_ids) == len(parts):
+            return ids, n_ids
+        ends = np.searchsorted(np.cumsum(self.token_bytes[ids]), np.cumsum(sizes), side="right")
+        return ids, np.diff(ends, prepend=0)
+
+
+class _Memo:
+    """Pre-tokens with their ids. Arrays take a quarter of the memory that a dictionary would."""
+
+    def __init__(self) -> None:
+        self.parts = pa.array([], pa.string())
+        self.ids, self.edges = np.zeros(0, np.uint32), np.zeros(1, np.int32)
+        self.hashes, self.entries = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+
+    @property
+    def n_bytes(self) -> int:
+        return sum(values.nbytes for values in vars(self).values())
+
+    def find(self, parts: pa.Array, hashes: np.ndarray) -> np.ndarray:
+        """The entry of each part, or -1."""
+        order, entries = hashes.argsort(), np.empty(len(parts), np.int32)
+        entries[order] = self.entries.take(np.searchsorted(self.hashes, hashes[order]), mode="clip")
+        return np.where(pc.equal(self.parts.take(entries), parts), entries, -1)
+
+    def add(self, parts: pa.Array, hashes: np.ndarray, ids: np.ndarray, sizes: np.ndarray):
+        """Remember some parts, and return their entries."""
+        entries = len(self.parts) + np.arange(len(parts))
+        self.parts = pa.concat_arrays([self.parts, parts])
+        self.edges = np.append(self.edges, len(self.ids) + np.cumsum(sizes, dtype=np.int32))
+        self.ids = np.append(self.ids, ids)
+        order = hashes.argsort()
+        places = np.searchsorted(self.hashes, hashes[order])
+        self.hashes = np.insert(self.hashes, places, hashes[order])
+        self.entries = np.insert(self.entries, places, entries[order])
+        return entries
+
+    def read(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some entries as one array, and their sizes."""
+        sizes = self.edges[entries + 1] - self.edges[entries]
+        return self.ids[ranges(self.edges[entries], sizes)], sizes
 
 
 class Encoder:
@@ -157,43 +234,40 @@ class Encoder:
         if file.suffix not in formats:
             raise ValueError(f"a tokenizer file ends in .model or .json: {path}")
         self._library = formats[file.suffix](file.read_bytes())
-        strings = [text for text in self._library.strings if text]
-        alone = zip(strings, self._library.merge(strings), strict=True)
-        self.whole_tokens = {text: ids for text, ids in alone if len(ids) == ID_BYTES}
-        self._known: dict[str, bytes] = {}
-        self._memo_left = 0
+        strings = pa.array([text for text in self._library.strings if text]).unique()
+        ids, sizes = self._library.merge(strings)
+        self.whole_tokens = strings.filter(sizes == 1)
+        self._whole_ids = ids[starts(sizes)[sizes == 1]]
+        self._memo: _Memo | None = None
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each text."""
-        parts, sizes, _ = self._encode_distinct(texts)
-        return run_sums(sizes[parts.codes], parts.lengths)
+        lengths, codes, distinct = self._pre_tokens(texts)
+        return run_sums(self._encode_distinct(distinct)[1][codes], lengths)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts as one array, and the number of them in each text."""
-        parts, sizes, ids = self._encode_distinct(texts)
-        return take_runs(ids, sizes, parts.codes), run_sums(sizes[parts.codes], parts.lengths)
-
-    def _encode_distinct(self, texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
-        """The pre-tokens of the texts, with the size and the ids of each distinct one."""
-        if self._memo_left <= 0:
-            self._known, self._memo_left = dict(self.whole_tokens), _MEMO_BYTES
-        parts = self._pre_tokens(texts)
-        distinct = parts.vocabulary.to_numpy(zero_copy_only=False)
-        encoded = np.fromiter(map(self._known.get, distinct), object, len(distinct))
-        is_new = ~encoded.astype(bool)
-        rest = distinct[is_new]
-        merged = self._library.merge(rest)
-        encoded[is_new] = np.fromiter(merged, object, len(merged))
-        self._known.update(zip(rest, merged, strict=True))
-        self._memo_left -= len(rest) * _MEMO_ENTRY_BYTES + sum(map(len, [*rest, *merged]))
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID_BYTES
-        return parts, sizes, np.frombuffer(b"".join(encoded), np.uint32)
+        lengths, codes, distinct = self._pre_tokens(texts)
+        ids, sizes = self._encode_distinct(distinct)
+        return take_runs(ids, sizes, codes), run_sums(sizes[codes], lengths)
+
+    def _encode_distinct(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and sizes of pre-tokens. The memo starts out with the whole tokens."""
+        if self._memo is None or self._memo.n_bytes > _MEMO_BYTES:
+            self._memo, whole = _Memo(), self.whole_tokens
+            self._memo.add(whole, hash_strings(whole), self._whole_ids, np.ones(len(whole)))
+        hashes = hash_strings(parts)
+        entries = self._memo.find(parts, hashes)
+        if (is_new := entries < 0).any():
+            rest = parts.filter(is_new)
+            entries[is_new] = self._memo.add(rest, hashes[is_new], *self._library.merge(rest))
+        return self._memo.read(entries)
 
     def _pre_tokens(self, texts: pa.Array) -> Words:
         data, text_sizes = utf8_bytes(self._library.prepare(texts))
         text_edges = np.append(starts(text_sizes), len(data))
         is_edge = np.zeros(len(data) + 1, bool)
-        is_edge[1:-1] = self._library.cuts.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        is_edge[1:-1] = self._library.cuts.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_edge[text_edges] = True
         edges = np.flatnonzero(is_edge).astype(np.int32)
         parts = pa.StringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data))

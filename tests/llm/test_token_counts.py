@@ -8,6 +8,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from shelflists.llm import queries, tokenizer
 from shelflists.llm.token_counts import count_tokens
@@ -52,7 +54,6 @@ def test_any_texts_get_the_ids_of_the_library(name, texts):
 @pytest.mark.parametrize("name", [PIECES, BYTES, WORDS])
 def test_odd_texts_survive_a_full_memo(name, monkeypatch):
     monkeypatch.setattr(tokenizer, "_MEMO_BYTES", 1)
-    monkeypatch.setattr(encoder(name), "_memo_left", 0)
     for _ in range(2):
         assert_same_ids(name, ODD_TEXTS[1:])
 
@@ -60,9 +61,19 @@ def test_odd_texts_survive_a_full_memo(name, monkeypatch):
 def test_only_pre_tokens_that_are_no_whole_token_are_merged(monkeypatch):
     fresh, merged = Encoder(tokenizer_path(PIECES)), []
     merge = fresh._library.merge
-    monkeypatch.setattr(fresh._library, "merge", lambda parts: merged.extend(parts) or merge(parts))
+    monkeypatch.setattr(fresh._library, "merge", lambda parts: merged.append(parts) or merge(parts))
     fresh.count(pa.array(["the house, the thessinder and the thessinder."]))
-    assert merged == [" thessinder"]
+    assert merged == [pa.array([" thessinder"])]
+
+
+def test_a_vocabulary_string_that_does_not_encode_as_itself_is_no_shortcut(tmp_path):
+    merges = [("a", "b"), ("b", "c"), ("a", "bc")]
+    tokens = [*ByteLevel.alphabet(), *map("".join, merges)]
+    made_up = Tokenizer(BPE({token: i for i, token in enumerate(tokens)}, merges))
+    made_up.pre_tokenizer = ByteLevel(add_prefix_space=False)
+    made_up.save(f"{tmp_path}/made-up.json")
+    assert Encoder(f"{tmp_path}/made-up.json").count(pa.array(["abc", "ab"])).tolist() == [2, 1]
+    assert encoder(BYTES)._library.merger
 
 
 def test_sample_documents_are_counted_exactly(spark, data_dir):
