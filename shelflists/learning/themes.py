@@ -8,15 +8,16 @@ the work linear, since titles are never compared in pairs. K-means then cuts the
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer, StandardScaler, VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelflists.catalog import Catalog
 from shelflists.defaults import LIST_PLACES
 from shelflists.functions import marc
 from shelflists.functions.availability import is_real_record
+from shelflists.learning.tiles import TiledGraph, block_count
 from shelflists.operators.holdings import borrowed_titles
-from shelflists.operators.joins import bounded, hot_keys, salted_join
+from shelflists.operators.joins import bounded, fits_broadcast, hot_keys, salted_join
 from shelflists.operators.ranking import highest_first, salted_top_k, top_k
 from shelflists.sources.scratch import materialize, materialize_counted, materialize_measured
 
@@ -26,6 +27,10 @@ _LEAST_WEIGHT = 0.01
 _NAME_WORDS = 3
 
 
+def _borrowers() -> Column:
+    return F.count_if(F.col("word").isNull()).alias("borrowers")
+
+
 class _TraitGraph:
     """The links between titles and traits. ``word`` is null where the trait is a borrower."""
 
@@ -36,31 +41,43 @@ class _TraitGraph:
             borrowed_titles(catalog, catalog["circulation"]), allowMissingColumns=True
         )
         links = links.select("record", F.xxhash64("word", "usr").alias("trait"), "word")
-        titles = F.approx_count_distinct("record")
-        self.links, measured = materialize_measured(links, "traits", titles=titles)
-        self._titles = measured["titles"]
-        self._hot = {end: hot_keys(self.links, [end]) for end in ("record", "trait")}
+        self.links, self._sizes = materialize_measured(
+            links,
+            "traits",
+            links=F.count("*"),
+            titles=F.approx_count_distinct("record"),
+            traits=F.approx_count_distinct("trait"),
+        )
+        self._titles = self._sizes["titles"]
 
     def join(self, table: DataFrame, end: str) -> DataFrame:
         """The links with the columns of a table that has one row per title or per trait."""
-        return salted_join(self.links, table, [end], "inner", self._hot[end])
+        return salted_join(self.links, table, [end], "inner", hot_keys(self.links, [end]))
 
     def place_titles(self, seed: int) -> DataFrame:
         """Every title's final point, with its number of ``borrowers``."""
+        random_bits = F.xxhash64("record", F.lit(seed))
+        if fits_broadcast(self.links, self._sizes["links"]):
+            return self._average_by_joins(random_bits)
+        titles = self.links.groupBy("record").agg(F.count("*").alias("links"), _borrowers())
+        titles = titles.withColumn("start", F.pmod(random_bits, 2 ** len(_AXES)))
+        tiled = TiledGraph(self.links, titles, block_count(**self._sizes))
+        return tiled.averaged(_AXES, _AVERAGING_PASSES, self._titles, _LEAST_WEIGHT)
+
+    def _average_by_joins(self, random_bits: Column) -> DataFrame:
+        """The points of a small graph. Joins shuffle up to one point per link, twice a pass."""
         # At full weight, best-sellers and stop words would pull all themes together.
         title_weight = (1 / F.sqrt(F.count("*"))).alias("weight")
         rarity = F.log(F.lit(self._titles) / F.count("*"))
         trait_weight = F.greatest(rarity, F.lit(_LEAST_WEIGHT)).alias("weight")
         means = [(F.sum(F.col(x) * F.col("weight")) / F.sum("weight")).alias(x) for x in _AXES]
-        borrowers = F.count_if(F.col("word").isNull()).alias("borrowers")
-        random_bits = F.xxhash64("record", F.lit(seed))
         start = {axis: F.getbit(random_bits, F.lit(bit)) for bit, axis in enumerate(_AXES)}
 
         titles = self.links.groupBy("record").agg(title_weight).withColumns(start)
         for _ in range(_AVERAGING_PASSES):
             traits = self.join(titles, "record").groupBy("trait").agg(trait_weight, *means)
             placed = self.join(traits, "trait").groupBy("record")
-            titles = placed.agg(title_weight, borrowers, *means)
+            titles = placed.agg(title_weight, _borrowers(), *means)
         return titles
 
 
