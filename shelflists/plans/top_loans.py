@@ -3,27 +3,28 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflists.catalog import Catalog
 from shelflists.functions.times import started_within
 from shelflists.operators.holdings import eligible_copies, with_copy, with_record
 from shelflists.operators.ranking import highest_first, top_k
-from shelflists.plans.list_types import TopLoans
+from shelflists.plans.list_types import Level, TopLoans
 from shelflists.plans.scoping import (
+    EVERYWHERE,
     RANKING,
-    check_shelf_owner,
     fill_places,
-    for_each_scope,
-    for_each_type,
     most_places,
-    per_type,
+    type_names,
     with_acceptance,
 )
 
 COUNT_SCHEMA = "list_type string, scope_id long, record long, loans long"
 
+# What counting needs to know of a copy.
+COPY_FACTS = ("record", "shelf_lib", "accepted")
+
 
 def _accepted_copies(catalog: Catalog, types: Sequence[TopLoans]) -> DataFrame:
     tested = with_acceptance(catalog, eligible_copies(catalog), types)
@@ -40,13 +41,49 @@ def sum_counts(counts: DataFrame) -> DataFrame:
     return counts.groupBy(*RANKING, "record").agg(F.sum("loans").alias("loans"))
 
 
+def _sum_per_ranking(catalog: Catalog, types: Sequence[TopLoans], lent: DataFrame) -> DataFrame:
+    """Sum the copies' loans per scope and title. Types stay columns until the sums are done."""
+    scopes = F.array(F.lit(EVERYWHERE).cast("long"))
+    if any(list_type.scoped for list_type in types):
+        lent = catalog.tree.attach(lent, "circ_lib", scopes="scopes", is_system="is_system")
+        scopes = F.concat(scopes, F.coalesce("scopes", F.array()))
+    if any(list_type.scoped and list_type.own_shelves for list_type in types):
+        lent = catalog.tree.attach(lent, "shelf_lib", shelf_scopes="scopes")
+    scope_id = F.col("scope_id")
+
+    def counted(position: int, list_type: TopLoans) -> Column:
+        counts = F.col("accepted")[position] & ((F.col("place") > 0) == list_type.scoped)
+        if list_type.level == Level.SYSTEM:
+            counts &= (scope_id != F.col("circ_lib")) | F.col("is_system")
+        if list_type.scoped and list_type.own_shelves:
+            counts &= F.array_contains("shelf_scopes", scope_id)
+        return F.when(counts, F.col(f"loans_{list_type.days}")).otherwise(0)
+
+    by_type = {f"type_{position}": counted(position, each) for position, each in enumerate(types)}
+    return (
+        lent.select("*", F.posexplode(scopes).alias("place", "scope_id"))
+        .withColumns(by_type)
+        .where(sum(map(F.col, by_type)) > 0)
+        .groupBy("scope_id", "record")
+        .agg(*(F.sum(name).alias(name) for name in by_type))
+        .select("scope_id", "record", F.posexplode(F.array(*by_type)).alias("type", "loans"))
+        .where(F.col("loans") > 0)
+        .select(type_names(types)[F.col("type")].alias("list_type"), "scope_id", "record", "loans")
+    )
+
+
 def count_loans(
-    catalog: Catalog, types: Sequence[TopLoans], loans: DataFrame, as_of: datetime
+    catalog: Catalog,
+    types: Sequence[TopLoans],
+    loans: DataFrame,
+    as_of: datetime,
+    copies: DataFrame | None = None,
 ) -> DataFrame:
     """``loans`` per ranking and title. Loans of uncatalogued copies form one null title.
 
     The loans are read once for all windows, and counted per copy before they are joined. Only the
-    copies lent in the window look up their title, and titles are summed before scopes repeat them.
+    copies lent in the window look up their title. A caller who counts again and again can store
+    the ``counted_copies`` once instead, and pass them as ``copies``.
     """
     windows = {list_type.days for list_type in types}
     per_copy = (
@@ -54,19 +91,13 @@ def count_loans(
         .groupBy("target_copy", "circ_lib")
         .agg(*(F.count_if(started_within(days, as_of)).alias(f"loans_{days}") for days in windows))
     )
-    copies = _accepted_copies(catalog, types)
-    lent = with_copy(catalog, per_copy, copies, "call_number", "shelf_lib", "accepted")
-    titled = with_record(catalog, lent, "left")
-    if any(list_type.scoped for list_type in types):
-        totals = (F.sum(f"loans_{days}").alias(f"loans_{days}") for days in windows)
-        titled = titled.groupBy("record", "circ_lib", "shelf_lib", "accepted").agg(*totals)
-    typed = (
-        for_each_type(titled, types)
-        .withColumn("loans", per_type(types, lambda list_type: F.col(f"loans_{list_type.days}")))
-        .where(F.col("accepted") & (F.col("loans") > 0))
-    )
-    scoped = check_shelf_owner(catalog, for_each_scope(catalog, typed, types), types)
-    return sum_counts(scoped.where("accepted"))
+    if copies is None:
+        accepted = _accepted_copies(catalog, types)
+        lent = with_copy(catalog, per_copy, accepted, "call_number", "shelf_lib", "accepted")
+        titled = with_record(catalog, lent, "left")
+    else:
+        titled = with_copy(catalog, per_copy, copies, *COPY_FACTS)
+    return _sum_per_ranking(catalog, types, titled)
 
 
 def rank_counts(types: Sequence[TopLoans], counts: DataFrame) -> DataFrame:

@@ -1,23 +1,30 @@
 """The state from which a stream ranks titles, divided so that a batch touches only its part."""
 
 from collections.abc import Callable, Collection, Sequence
+from contextvars import Context
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflists.catalog import Catalog
 from shelflists.functions.times import started_within
+from shelflists.operators.ranking import contenders
 from shelflists.plans import top_loans
 from shelflists.plans.list_types import ListType, TopLoans
-from shelflists.sources.scratch import materialize_measured
+from shelflists.plans.scoping import RANKING, max_rankings, most_places
+from shelflists.sources.scratch import materialize, materialize_measured
 from shelflists.sources.versioned import Batch, VersionedTable
 
 Clock = Callable[[], datetime]
 
 _EPOCH = datetime(1970, 1, 1)
 
+# Batches take turns among a week's pieces, so each rewrites only a part of the week's loans.
+_PIECES_PER_WEEK = 4
+
 
 @dataclass(frozen=True)
 class Shards:
@@ -76,13 +83,25 @@ class LoanWindow:
         self._catalog = catalog
         self._days = max(list_type.days for list_type in types)
         schema = "target_copy long, circ_lib long, xact_start timestamp_ntz"
+        self.table = VersionedTable(catalog.spark, path, schema, part=self._piece(0))
+
+    @staticmethod
+    def _piece(batch_number: int) -> Column:
         week = F.floor(F.unix_date(F.to_date("xact_start")) / 7)
-        self.table = VersionedTable(catalog.spark, path, schema, part=week)
+        return F.concat_ws("_", week, F.lit(batch_number % _PIECES_PER_WEEK))
+
+    @cached_property
+    def _copies(self) -> DataFrame:
+        copies = top_loans.counted_copies(self._catalog, self.types)
+        # An empty context keeps the copies out of any scratch scope, which they must outlive.
+        return Context().run(materialize, copies.select("id", *top_loans.COPY_FACTS), "copies")
 
     def absorb(self, loans: DataFrame, batch: Batch) -> Collection[str]:
         """Take in a batch, unless that was done before. Rankings change when the clock is read."""
         counted = loans.where(started_within(self._days, self.clock()))
-        self.table.merge(counted, lambda rows: rows, batch)
+        piece = self._piece(batch.number)
+        table = VersionedTable(self.table.spark, self.table.path, self.table.schema, piece)
+        table.merge(counted, lambda rows: rows, batch)
         return []
 
     def titles(self, shards: Collection[str]) -> DataFrame:
@@ -92,7 +111,13 @@ class LoanWindow:
     def titles_at(self, as_of: datetime) -> DataFrame:
         """Forget the weeks that have left the longest window, and rank the titles."""
         first_week = (as_of - timedelta(days=self._days) - _EPOCH).days // 7
-        if expired := [week for week in self.table.manifest().parts if int(week) < first_week]:
+        pieces = self.table.manifest().parts
+        if expired := [piece for piece in pieces if int(piece.partition("_")[0]) < first_week]:
             self.table.replace(self.table.read(parts=[]), expired)
-        counts = top_loans.count_loans(self._catalog, self.types, self.table.read(), as_of)
+        loans = self.table.read()
+        counts = top_loans.count_loans(self._catalog, self.types, loans, as_of, self._copies)
+        if not self._catalog.is_small("item_copy"):
+            rankings = sum(max_rankings(self._catalog, list_type) for list_type in self.types)
+            counts = materialize(counts, "counts")
+            counts = contenders(counts, RANKING, "loans", most_places(self.types), rankings)
         return top_loans.rank_counts(self.types, counts)
